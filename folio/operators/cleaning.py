@@ -158,20 +158,22 @@ def null_below(df: DataFrame, column: str, minimum: float = 1, kind: str = "int"
     return df.withColumn(out or f"{column}_Clean", expr)
 
 
-def clean_bookings(raw: DataFrame) -> DataFrame:
+def clean_bookings(raw: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """The typed clean bookings: every raw row kept, repeats included, columns cleaned.
 
     Booking_ID stays as received; Hotel_ID has the sentinel relabelled; the name goes
     through the four name steps; date, nights and amount are typed with NULL for bad values.
+    ``keep`` names extra raw columns to pass through unchanged.
     """
     named = clean_names(raw).select(
-        "Booking_ID", "Hotel_ID", "Name_Clean", "Booking_Date",
+        "Booking_ID", *keep, "Hotel_ID", "Name_Clean", "Booking_Date",
         number_text(F.col("Nights")).alias("__nights"),
         number_text(F.col("Total_Amount")).alias("__amount"),
     )
     nights, amount = F.col("__nights"), F.col("__amount")
     typed = named.select(
         F.col("Booking_ID"),
+        *keep,
         F.when(F.col("Hotel_ID") == F.lit("H_UNK"), F.lit(UNKNOWN_HOTEL["H_UNK"])).otherwise(F.col("Hotel_ID")).alias("Hotel_ID"),
         F.col("Name_Clean").alias("Customer_Name"),
         iso_date(F.trim(F.col("Booking_Date"))).alias("Booking_Date"),

@@ -1,0 +1,6 @@
+SELECT b.Booking_ID, b.Customer_Name, t.Country, b.Booking_Date, b.Nights, h.Municipality, h.Type AS Hotel_Type,
+       h.Price_Range, b.Total_Amount AS Expected_Revenue, t.Transaction_ID, t.Payment_Method,
+       t.Status AS Transaction_Status, t.IP_Address
+FROM clean_bookings b
+JOIN hotel_master h ON b.Hotel_ID = h.Hotel_ID
+LEFT JOIN transactions_raw t ON b.Booking_ID = t.Booking_ID

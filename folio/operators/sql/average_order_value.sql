@@ -1,0 +1,4 @@
+SELECT Transaction_Status, CAST(count(*) AS BIGINT) AS Total_Bookings,
+  CASE WHEN (count(Expected_Revenue)) IS NULL OR (count(Expected_Revenue)) = 0 OR (sum(Expected_Revenue)) IS NULL THEN NULL ELSE CAST(sign(CAST((sum(Expected_Revenue)) * 100 AS HUGEINT)) * ((2 * 10 * abs(CAST((sum(Expected_Revenue)) * 100 AS HUGEINT)) + abs(CAST((count(Expected_Revenue)) * 100 AS HUGEINT))) // (2 * abs(CAST((count(Expected_Revenue)) * 100 AS HUGEINT)))) AS DOUBLE) / 10 END AS AOV,
+  CAST(round(sum(Expected_Revenue), 1) AS DOUBLE) AS Total_Expected_Revenue
+FROM analytics_view GROUP BY Transaction_Status

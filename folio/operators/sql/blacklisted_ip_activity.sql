@@ -1,0 +1 @@
+SELECT IP_Address, Customer_Name, Municipality, Booking_Date, Expected_Revenue, Transaction_Status FROM analytics_view WHERE IP_Address IN (SELECT IP_Address FROM analytics_view WHERE Municipality = 'Borgoluce' AND Transaction_Status = 'Chargeback') ORDER BY IP_Address, Booking_Date NULLS FIRST

@@ -1,0 +1 @@
+SELECT Booking_ID, Total_Amount, Total_Amount_Clean FROM booking_steps

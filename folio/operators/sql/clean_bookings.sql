@@ -1,0 +1,3 @@
+SELECT Booking_ID, Hotel_ID_Clean AS Hotel_ID, Name_Clean AS Customer_Name, Booking_Date_Clean AS Booking_Date,
+       Nights_Clean AS Nights, Total_Amount_Clean AS Total_Amount
+FROM booking_steps

@@ -1,0 +1 @@
+SELECT * FROM clean_bookings

@@ -1,0 +1 @@
+SELECT Booking_ID, Booking_Date, Booking_Date_Clean FROM booking_steps

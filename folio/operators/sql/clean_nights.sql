@@ -1,0 +1 @@
+SELECT Booking_ID, Nights, Nights_Clean FROM booking_steps

@@ -1,0 +1,3 @@
+SELECT Booking_ID, CAST(rn AS INTEGER) AS row_number
+FROM (SELECT Booking_ID, row_number() OVER (PARTITION BY Booking_ID ORDER BY Booking_Date DESC) AS rn FROM bookings_raw)
+WHERE rn > 1

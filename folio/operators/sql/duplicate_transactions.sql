@@ -1,0 +1,3 @@
+SELECT Transaction_ID, CAST(rn AS INTEGER) AS row_number
+FROM (SELECT Transaction_ID, row_number() OVER (PARTITION BY Transaction_ID) AS rn FROM transactions_raw)
+WHERE rn > 1

@@ -1,0 +1 @@
+SELECT Booking_ID, Customer_Name, Name_Clean FROM booking_steps

@@ -1,0 +1 @@
+SELECT DISTINCT IP_Address FROM analytics_view WHERE Municipality = 'Borgoluce' AND Transaction_Status = 'Chargeback'

@@ -1,0 +1 @@
+SELECT Booking_ID, Customer_Name, Name_Proper FROM booking_steps WHERE length(Name_Proper) - length(replace(Name_Proper, ' ', '')) >= 2

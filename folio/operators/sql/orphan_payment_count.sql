@@ -1,0 +1 @@
+SELECT CAST(count(*) AS BIGINT) AS Orphan_Count FROM transactions_raw WHERE Booking_ID NOT IN (SELECT Booking_ID FROM clean_bookings)

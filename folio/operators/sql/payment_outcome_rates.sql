@@ -1,0 +1,8 @@
+SELECT Municipality, false AS Is_Total, CAST(count(*) AS BIGINT) AS Rows,
+  CASE WHEN (count(*)) IS NULL OR (count(*)) = 0 OR (count(*) FILTER (WHERE Transaction_Status='Success')) IS NULL THEN NULL ELSE CAST(sign(CAST((count(*) FILTER (WHERE Transaction_Status='Success')) * 100 AS HUGEINT)) * ((2 * 10000 * abs(CAST((count(*) FILTER (WHERE Transaction_Status='Success')) * 100 AS HUGEINT)) + abs(CAST((count(*)) * 100 AS HUGEINT))) // (2 * abs(CAST((count(*)) * 100 AS HUGEINT)))) AS DOUBLE) / 100 END AS Success_Rate_Pct,
+  CASE WHEN (count(*)) IS NULL OR (count(*)) = 0 OR (count(*) FILTER (WHERE Transaction_Status IN ('Failed','Chargeback'))) IS NULL THEN NULL ELSE CAST(sign(CAST((count(*) FILTER (WHERE Transaction_Status IN ('Failed','Chargeback'))) * 100 AS HUGEINT)) * ((2 * 10000 * abs(CAST((count(*) FILTER (WHERE Transaction_Status IN ('Failed','Chargeback'))) * 100 AS HUGEINT)) + abs(CAST((count(*)) * 100 AS HUGEINT))) // (2 * abs(CAST((count(*)) * 100 AS HUGEINT)))) AS DOUBLE) / 100 END AS Risk_Count_Pct,
+  CASE WHEN (sum(Expected_Revenue)) IS NULL OR (sum(Expected_Revenue)) = 0 OR (sum(CASE WHEN Transaction_Status IN ('Failed','Chargeback') THEN Expected_Revenue ELSE 0 END)) IS NULL THEN NULL ELSE CAST(sign(CAST((sum(CASE WHEN Transaction_Status IN ('Failed','Chargeback') THEN Expected_Revenue ELSE 0 END)) * 100 AS HUGEINT)) * ((2 * 10000 * abs(CAST((sum(CASE WHEN Transaction_Status IN ('Failed','Chargeback') THEN Expected_Revenue ELSE 0 END)) * 100 AS HUGEINT)) + abs(CAST((sum(Expected_Revenue)) * 100 AS HUGEINT))) // (2 * abs(CAST((sum(Expected_Revenue)) * 100 AS HUGEINT)))) AS DOUBLE) / 100 END AS Risk_Value_Pct FROM analytics_view GROUP BY Municipality
+UNION ALL SELECT NULL, true, CAST(count(*) AS BIGINT) AS Rows,
+  CASE WHEN (count(*)) IS NULL OR (count(*)) = 0 OR (count(*) FILTER (WHERE Transaction_Status='Success')) IS NULL THEN NULL ELSE CAST(sign(CAST((count(*) FILTER (WHERE Transaction_Status='Success')) * 100 AS HUGEINT)) * ((2 * 10000 * abs(CAST((count(*) FILTER (WHERE Transaction_Status='Success')) * 100 AS HUGEINT)) + abs(CAST((count(*)) * 100 AS HUGEINT))) // (2 * abs(CAST((count(*)) * 100 AS HUGEINT)))) AS DOUBLE) / 100 END AS Success_Rate_Pct,
+  CASE WHEN (count(*)) IS NULL OR (count(*)) = 0 OR (count(*) FILTER (WHERE Transaction_Status IN ('Failed','Chargeback'))) IS NULL THEN NULL ELSE CAST(sign(CAST((count(*) FILTER (WHERE Transaction_Status IN ('Failed','Chargeback'))) * 100 AS HUGEINT)) * ((2 * 10000 * abs(CAST((count(*) FILTER (WHERE Transaction_Status IN ('Failed','Chargeback'))) * 100 AS HUGEINT)) + abs(CAST((count(*)) * 100 AS HUGEINT))) // (2 * abs(CAST((count(*)) * 100 AS HUGEINT)))) AS DOUBLE) / 100 END AS Risk_Count_Pct,
+  CASE WHEN (sum(Expected_Revenue)) IS NULL OR (sum(Expected_Revenue)) = 0 OR (sum(CASE WHEN Transaction_Status IN ('Failed','Chargeback') THEN Expected_Revenue ELSE 0 END)) IS NULL THEN NULL ELSE CAST(sign(CAST((sum(CASE WHEN Transaction_Status IN ('Failed','Chargeback') THEN Expected_Revenue ELSE 0 END)) * 100 AS HUGEINT)) * ((2 * 10000 * abs(CAST((sum(CASE WHEN Transaction_Status IN ('Failed','Chargeback') THEN Expected_Revenue ELSE 0 END)) * 100 AS HUGEINT)) + abs(CAST((sum(Expected_Revenue)) * 100 AS HUGEINT))) // (2 * abs(CAST((sum(Expected_Revenue)) * 100 AS HUGEINT)))) AS DOUBLE) / 100 END AS Risk_Value_Pct FROM analytics_view

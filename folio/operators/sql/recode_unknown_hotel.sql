@@ -1,0 +1 @@
+SELECT Booking_ID, Hotel_ID, Hotel_ID_Clean FROM booking_steps

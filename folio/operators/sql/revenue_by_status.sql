@@ -1,0 +1,5 @@
+SELECT CAST(sum(CASE WHEN Transaction_Status='Success' THEN Expected_Revenue ELSE 0 END) AS DECIMAL(20,2)) AS Revenue_Confirmed,
+  CAST(sum(CASE WHEN Transaction_Status='Failed' THEN Expected_Revenue ELSE 0 END) AS DECIMAL(20,2)) AS Revenue_Lost,
+  CAST(sum(CASE WHEN Transaction_Status='Chargeback' THEN Expected_Revenue ELSE 0 END) AS DECIMAL(20,2)) AS Revenue_At_Risk,
+  CAST(sum(CASE WHEN Transaction_Status IS NULL THEN Expected_Revenue ELSE 0 END) AS DECIMAL(20,2)) AS Revenue_Unpaid
+FROM analytics_view

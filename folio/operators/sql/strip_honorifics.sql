@@ -1,0 +1 @@
+SELECT Booking_ID, Customer_Name, Name_Stripped FROM booking_steps

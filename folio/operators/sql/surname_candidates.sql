@@ -1,0 +1 @@
+SELECT Name_Suffixed FROM booking_steps WHERE contains(translate(Name_Suffixed, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'), ' o')

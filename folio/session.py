@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+import tempfile
 
 from pyspark.sql import SparkSession
 
@@ -36,11 +37,14 @@ def work_dir(spark: SparkSession) -> str:
     executor or a restarted application finds them again. The setting is read from the
     session and never invented: a cluster names a shared folder, a test names its own.
     """
-    base = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
+    sc = spark.sparkContext
+    base = sc.getConf().get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
     if not base:
-        base = spark.sparkContext.getCheckpointDir()
-    if not base:
-        raise RuntimeError("spark.checkpoint.dir is not set; name a shared folder for job state")
+        if not sc.master.startswith("local"):
+            raise RuntimeError("spark.checkpoint.dir is not set; name a shared folder for job state")
+        # A local session (a test or a laptop) keeps its state in a folder of its own.
+        sc.setCheckpointDir(tempfile.mkdtemp(prefix="folio-"))
+        base = sc.getCheckpointDir()
     return base.rstrip("/")
 
 
