@@ -34,12 +34,25 @@ def blank(c: str | Column) -> Column:
     return c.isNull() | (c == F.lit(""))
 
 
+def _is_ascii(c: Column) -> Column:
+    """True when every character is one byte, which is cheaper to test than any pattern."""
+    return F.length(c) == F.octet_length(c)
+
+
 def ascii_upper(c: str | Column) -> Column:
-    return F.translate(col(c), ASCII_LOWER, ASCII_UPPER)
+    """Upper case for the letters a to z only; other characters are kept as they are.
+
+    Pure ASCII text takes ``upper``'s byte-wise fast path, which gives the same result there;
+    other text goes through ``translate`` so that accented letters keep their case.
+    """
+    c = col(c)
+    return F.when(_is_ascii(c), F.upper(c)).otherwise(F.translate(c, ASCII_LOWER, ASCII_UPPER))
 
 
 def ascii_lower(c: str | Column) -> Column:
-    return F.translate(col(c), ASCII_UPPER, ASCII_LOWER)
+    """Lower case for the letters A to Z only, as ``ascii_upper``."""
+    c = col(c)
+    return F.when(_is_ascii(c), F.lower(c)).otherwise(F.translate(c, ASCII_UPPER, ASCII_LOWER))
 
 
 def strip_whitespace(c: str | Column) -> Column:
