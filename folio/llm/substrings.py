@@ -18,6 +18,9 @@ match it:
    of the longest match that ends there; 20 or more is a repeat. Then the automaton takes it in.
 4. The repeats of a document are merged to spans, and the words in them are removed.
 
+A window that repeats within its own document is seen there by its hash and is not matched
+against others; the first one stands for it.
+
 An anchor that occurs very often, as in a passage that a large share of all documents hold, would
 give an automaton as large as the number of different texts around it. Such an anchor's windows
 are instead dealt out one by one, each under its own hash: then all contexts of a shard
@@ -38,7 +41,7 @@ from folio.llm.tables import encoded, table
 WINDOW = 20
 ANCHOR = 6
 # Occurrences beyond which the windows of an anchor are matched one by one.
-COMMON_ANCHOR = 500
+COMMON_ANCHOR = 4000
 
 # Odd multipliers of the polynomial hashes over bytes and over words, modulo 2^64.
 BYTE_BASE, WORD_BASE = 0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F
@@ -93,16 +96,27 @@ def gram_hashes(words: np.ndarray, size: int) -> np.ndarray:
     return _ranges(words, starts, starts + size, _WORDS)
 
 
-def anchors(words: np.ndarray, window: int = WINDOW, anchor: int = ANCHOR) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """(hash, first window, last window) of each run of windows with the same anchor. Of equal
-    grams in a window the first counts."""
-    if len(words) < window:
+def repeats_within(words: np.ndarray) -> np.ndarray:
+    """For each window of one document, whether its words already started further up in it."""
+    again = np.ones(max(0, len(words) - WINDOW + 1), bool)
+    if len(again):
+        again[np.unique(gram_hashes(words, WINDOW), return_index=True)[1]] = False
+    return again
+
+
+def anchors(words: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """(hash, first window, number of windows) of each run of windows with the same anchor. Of
+    equal grams in a window the first counts. Windows that repeat within the document are left out."""
+    again = repeats_within(words)
+    if not len(again):
         return np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, np.int64)
-    grams = gram_hashes(words, anchor)
-    width = window - anchor + 1
-    at = np.lib.stride_tricks.sliding_window_view(grams, width).argmin(axis=1) + np.arange(len(words) - window + 1)
-    first = np.nonzero(np.diff(at, prepend=-1))[0]
-    return grams[at[first]], first, np.append(first[1:], len(at)) - 1
+    grams = gram_hashes(words, ANCHOR)
+    at = np.lib.stride_tricks.sliding_window_view(grams, WINDOW - ANCHOR + 1).argmin(axis=1) + np.arange(len(again))
+    at[again] = -1
+    first = np.nonzero(np.diff(at, prepend=-2))[0]
+    size = np.diff(first, append=len(at))
+    new = at[first] >= 0
+    return grams[at[first[new]]], first[new], size[new]
 
 
 class SuffixAutomaton:
@@ -169,16 +183,20 @@ class SuffixAutomaton:
         return out
 
 
+# A context's place is its first window, and in the low bits the number of windows less one,
+# which is under WINDOW - ANCHOR + 1.
+SIZE_BITS = 4
+
+
 def _anchor_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    kinds = (np.int64, np.int64, np.int64, np.int32, np.int32)
     for batch in batches:
         parts = []
         for doc, version, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), encoded(batch.column(2))):
-            gram, first, last = anchors(word_hashes(text, *word_places(text))) if text else anchors(np.zeros(0, np.uint64))
-            parts.append((gram.view(np.int64), np.full(len(gram), doc), np.full(len(gram), version), first, last))
+            gram, first, size = anchors(word_hashes(text, *word_places(text)) if text else np.zeros(0, np.uint64))
+            parts.append((gram.view(np.int64), np.full(len(gram), doc), np.full(len(gram), version), first << SIZE_BITS | size - 1))
         for k in range(0, len(parts), 500):
-            columns = [np.concatenate(x).astype(kind) for x, kind in zip(zip(*parts[k : k + 500]), kinds)]
-            yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=["gram", "doc", "version", "first", "last"])
+            columns = [np.concatenate(x).astype(np.int64) for x in zip(*parts[k : k + 500])]
+            yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=["gram", "doc", "version", "place"])
 
 
 def _cut_contexts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -187,11 +205,13 @@ def _cut_contexts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         rows: list[tuple] = []
         for doc, version, text, places in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), encoded(batch.column(2)), batch.column(3)):
             starts, ends = word_places(text)
-            for gram, first, last, common in sorted({tuple(x.values()) for x in places.as_py()}):
+            for gram, place, common in sorted({tuple(x.values()) for x in places.as_py()}):
+                first, size = place >> SIZE_BITS, (place & (1 << SIZE_BITS) - 1) + 1
+                after = first + size + WINDOW - 1
                 if not common:
-                    rows.append((gram, doc, version, first, text[starts[first] : ends[last + WINDOW - 1]]))
+                    rows.append((gram, doc, version, first, text[starts[first] : ends[after - 1]]))
                     continue
-                words = word_hashes(text, starts[first : last + WINDOW], ends[first : last + WINDOW])
+                words = word_hashes(text, starts[first:after], ends[first:after])
                 for i, own in enumerate(gram_hashes(words, WINDOW).view(np.int64).tolist(), first):
                     rows.append((own, doc, version, i, text[starts[i] : ends[i + WINDOW - 1]]))
             if len(rows) > 20_000:
@@ -245,20 +265,22 @@ def _match_shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
 
 
 def _numbered(docs: DataFrame, doc_id: str, text: str) -> DataFrame:
-    """Adds what places a row: its id, NULL after all others, and a hash of its text, so that
-    rows that share an id by mistake are still apart."""
-    return docs.withColumns({"__doc": F.coalesce(F.col(doc_id).cast("long"), F.lit((1 << 63) - 1)), "__version": F.xxhash64(text)})
-
-
-def repeated_spans(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", common: int = COMMON_ANCHOR) -> DataFrame:
-    """(__doc, __version, spans): for each document with repeats, the runs of words (first, and
-    after the last) that lie in a window whose words also start earlier."""
-    rows = _numbered(docs, doc_id, text).select(F.col("__doc").alias("doc"), F.col("__version").alias("version"), F.col(text).alias("text"))
-    placed = rows.mapInArrow(_anchor_rows, "gram long, doc long, version long, first int, last int")
+    """Adds what places a row: its id, NULL after all others, and where ids are not unique, a hash
+    of the text, so that rows that share an id are still apart."""
+    doc = F.coalesce(F.col(doc_id).cast("long"), F.lit((1 << 63) - 1))
+    unique = docs.groupBy(doc.alias("doc")).count().filter("count > 1").isEmpty()
+    return docs.withColumns({"__doc": doc, "__version": F.lit(0).cast("long") if unique else F.xxhash64(text)})
+
+
+def repeated_spans(numbered: DataFrame, text: str = "text", common: int = COMMON_ANCHOR) -> DataFrame:
+    """(__doc, __version, __spans): for each document with text that stands in an earlier document,
+    the runs of words (first, and after the last) that lie in a window which starts there."""
+    rows = numbered.select(F.col("__doc").alias("doc"), F.col("__version").alias("version"), F.col(text).alias("text"))
+    placed = rows.mapInArrow(_anchor_rows, "gram long, doc long, version long, place long")
     again = placed.groupBy("gram").count().filter("count > 1").select("gram", (F.col("count") > common).alias("common"))
     by_document = (
         placed.join(again, "gram")
-        .groupBy("doc", "version").agg(F.collect_list(F.struct("gram", "first", "last", "common")).alias("places"))
+        .groupBy("doc", "version").agg(F.collect_list(F.struct("gram", "place", "common")).alias("places"))
     )
     contexts = rows.join(by_document, ["doc", "version"]).mapInArrow(_cut_contexts, "shard long, doc long, version long, first int, context binary")
     repeats = contexts.repartition("shard").sortWithinPartitions("shard", "doc", "version", "first").mapInArrow(_match_shards, "doc long, version long, start int, end int")
@@ -266,11 +288,16 @@ def repeated_spans(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
 
 
 def _kept_words(text: bytes | None, spans: list[dict] | None) -> tuple[int, list[bytes]]:
+    """(number of words, the words outside the spans and outside repeats within the text)."""
     words = text.split() if text else []
-    if not spans:
+    runs = [(s["start"], s["end"]) for s in spans or ()]
+    if len(words) > WINDOW:
+        again = np.nonzero(np.diff(repeats_within(word_hashes(text, *word_places(text))), prepend=False, append=False))[0]
+        runs += zip(again[::2].tolist(), (again[1::2] + WINDOW - 1).tolist())
+    if not runs:
         return len(words), words
     keep, reach = [], 0
-    for start, end in sorted((s["start"], s["end"]) for s in spans):
+    for start, end in sorted(runs):
         keep += words[reach:start]
         reach = max(reach, end)
     return len(words), keep + words[reach:]
@@ -280,8 +307,8 @@ def remove_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text")
     """Every document with its own columns, plus n_words, n_removed and kept, the words that stay
     joined by single blanks. A NULL text has no words. Rows that repeat both id and text count as
     one document; with a NULL id, a document comes after all others."""
-    spans = repeated_spans(docs, doc_id, text)
-    joined = _numbered(docs, doc_id, text).join(spans, ["__doc", "__version"], "left").select(*docs.columns, F.col(text).alias("__text"), "__spans")
+    numbered = _numbered(docs, doc_id, text)
+    joined = numbered.join(repeated_spans(numbered, text), ["__doc", "__version"], "left").select(*docs.columns, F.col(text).alias("__text"), "__spans")
     n = len(docs.columns)
 
     def rewrite(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
