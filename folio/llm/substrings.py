@@ -29,7 +29,7 @@ are equal, whatever their number, and its automaton holds 20 words.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -196,28 +196,36 @@ def _anchor_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             parts.append((gram.view(np.int64), np.full(len(gram), doc), np.full(len(gram), version), first << SIZE_BITS | size - 1))
         for k in range(0, len(parts), 500):
             columns = [np.concatenate(x).astype(np.int64) for x in zip(*parts[k : k + 500])]
-            yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=["gram", "doc", "version", "place"])
+            yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=["gram", "__doc", "__version", "place"])
 
 
-def _cut_contexts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _cut_contexts(text: str) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     """The text around each recurring anchor; windows of a common one each go under their own hash."""
-    for batch in batches:
-        rows: list[tuple] = []
-        for doc, version, text, places in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), encoded(batch.column(2)), batch.column(3)):
-            starts, ends = word_places(text)
-            for gram, place, common in sorted({tuple(x.values()) for x in places.as_py()}):
-                first, size = place >> SIZE_BITS, (place & (1 << SIZE_BITS) - 1) + 1
-                after = first + size + WINDOW - 1
-                if not common:
-                    rows.append((gram, doc, version, first, text[starts[first] : ends[after - 1]]))
-                    continue
-                words = word_hashes(text, starts[first:after], ends[first:after])
-                for i, own in enumerate(gram_hashes(words, WINDOW).view(np.int64).tolist(), first):
-                    rows.append((own, doc, version, i, text[starts[i] : ends[i + WINDOW - 1]]))
-            if len(rows) > 20_000:
-                yield _context_batch(rows)
-                rows = []
-        yield _context_batch(rows)
+
+    def rows_of(doc: int, version: int, words: bytes, places: list[dict]) -> Iterator[tuple]:
+        starts, ends = word_places(words)
+        for gram, place, common in sorted({tuple(x.values()) for x in places}):
+            first, size = place >> SIZE_BITS, (place & (1 << SIZE_BITS) - 1) + 1
+            after = first + size + WINDOW - 1
+            if common:
+                hashes = gram_hashes(word_hashes(words, starts[first:after], ends[first:after]), WINDOW)
+                for i, own in enumerate(hashes.view(np.int64).tolist(), first):
+                    yield own, doc, version, i, words[starts[i] : ends[i + WINDOW - 1]]
+            else:
+                yield gram, doc, version, first, words[starts[first] : ends[after - 1]]
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows: list[tuple] = []
+            docs, versions, places = (batch.column(name) for name in ("__doc", "__version", "__places"))
+            for doc, version, words, own in zip(docs.to_pylist(), versions.to_pylist(), encoded(batch.column(text)), places):
+                rows += rows_of(doc, version, words, own.as_py())
+                if len(rows) > 20_000:
+                    yield _context_batch(rows)
+                    rows = []
+            yield _context_batch(rows)
+
+    return cut
 
 
 def _context_batch(rows: list[tuple]) -> pa.RecordBatch:
@@ -261,30 +269,33 @@ def _match_shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
                 found.append((place[0], place[1], place[2] + start, place[2] + len(words)))
         columns = list(zip(*found)) or [()] * 4
         yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, (pa.int64(), pa.int64(), pa.int32(), pa.int32()))],
-                                         names=["doc", "version", "start", "end"])
+                                         names=["__doc", "__version", "start", "end"])
 
 
 def _numbered(docs: DataFrame, doc_id: str, text: str) -> DataFrame:
-    """Adds what places a row: its id, NULL after all others, and where ids are not unique, a hash
-    of the text, so that rows that share an id are still apart."""
+    """Adds what places a row: its id, NULL after all others, and where ids are not
+    unique, a hash of the text, so that rows that share an id are still apart."""
     doc = F.coalesce(F.col(doc_id).cast("long"), F.lit((1 << 63) - 1))
     unique = docs.groupBy(doc.alias("doc")).count().filter("count > 1").isEmpty()
-    return docs.withColumns({"__doc": doc, "__version": F.lit(0).cast("long") if unique else F.xxhash64(text)})
+    # The zero is computed: were it a literal, Spark would drop it from the joins' keys, and what
+    # is grouped by both columns would be shuffled once more.
+    return docs.withColumns({"__doc": doc, "__version": doc - doc if unique else F.xxhash64(text)})
 
 
-def repeated_spans(numbered: DataFrame, text: str = "text", common: int = COMMON_ANCHOR) -> DataFrame:
+def repeated_spans(numbered: DataFrame, text: str, common: int = COMMON_ANCHOR) -> DataFrame:
     """(__doc, __version, __spans): for each document with text that stands in an earlier document,
     the runs of words (first, and after the last) that lie in a window which starts there."""
-    rows = numbered.select(F.col("__doc").alias("doc"), F.col("__version").alias("version"), F.col(text).alias("text"))
-    placed = rows.mapInArrow(_anchor_rows, "gram long, doc long, version long, place long")
+    placed = numbered.select("__doc", "__version", text).mapInArrow(_anchor_rows, "gram long, __doc long, __version long, place long")
     again = placed.groupBy("gram").count().filter("count > 1").select("gram", (F.col("count") > common).alias("common"))
     by_document = (
         placed.join(again, "gram")
-        .groupBy("doc", "version").agg(F.collect_list(F.struct("gram", "place", "common")).alias("places"))
+        .groupBy("__doc", "__version").agg(F.collect_list(F.struct("gram", "place", "common")).alias("__places"))
     )
-    contexts = rows.join(by_document, ["doc", "version"]).mapInArrow(_cut_contexts, "shard long, doc long, version long, first int, context binary")
-    repeats = contexts.repartition("shard").sortWithinPartitions("shard", "doc", "version", "first").mapInArrow(_match_shards, "doc long, version long, start int, end int")
-    return repeats.groupBy(F.col("doc").alias("__doc"), F.col("version").alias("__version")).agg(F.collect_list(F.struct("start", "end")).alias("__spans"))
+    # All columns stay, though only the text is needed: so this shuffle of the documents is the
+    # same as the one that later meets the spans, and Spark runs it once.
+    contexts = numbered.join(by_document, ["__doc", "__version"]).mapInArrow(_cut_contexts(text), "shard long, doc long, version long, first int, context binary")
+    repeats = contexts.repartition("shard").sortWithinPartitions("shard", "doc", "version", "first").mapInArrow(_match_shards, "__doc long, __version long, start int, end int")
+    return repeats.groupBy("__doc", "__version").agg(F.collect_list(F.struct("start", "end")).alias("__spans"))
 
 
 def _kept_words(text: bytes | None, spans: list[dict] | None) -> tuple[int, list[bytes]]:
@@ -308,23 +319,23 @@ def remove_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text")
     joined by single blanks. A NULL text has no words. Rows that repeat both id and text count as
     one document; with a NULL id, a document comes after all others."""
     numbered = _numbered(docs, doc_id, text)
-    joined = numbered.join(repeated_spans(numbered, text), ["__doc", "__version"], "left").select(*docs.columns, F.col(text).alias("__text"), "__spans")
-    n = len(docs.columns)
+    names = docs.columns
+    joined = numbered.join(repeated_spans(numbered, text), ["__doc", "__version"], "left")
 
     def rewrite(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             totals, removed, texts = [], [], []
-            for words, found in zip(encoded(batch.column(n)), batch.column(n + 1)):
+            for words, found in zip(encoded(batch.column(text)), batch.column("__spans")):
                 total, kept = _kept_words(words, found.as_py())
                 totals.append(total)
                 removed.append(total - len(kept))
                 texts.append(b" ".join(kept))
             yield pa.RecordBatch.from_arrays(
-                [*batch.columns[:n], pa.array(totals, pa.int64()), pa.array(removed, pa.int64()), pa.array(texts, pa.binary()).cast(pa.string())],
-                names=[*batch.schema.names[:n], "n_words", "n_removed", "kept"],
+                [*(batch.column(2 + i) for i in range(len(names))), pa.array(totals, pa.int64()), pa.array(removed, pa.int64()), pa.array(texts, pa.binary()).cast(pa.string())],
+                names=[*names, "n_words", "n_removed", "kept"],
             )
 
-    schema = joined.select(*docs.columns, F.lit(0).cast("long").alias("n_words"), F.lit(0).cast("long").alias("n_removed"), F.lit("").alias("kept")).schema
+    schema = docs.select(*docs.columns, F.lit(0).cast("long").alias("n_words"), F.lit(0).cast("long").alias("n_removed"), F.lit("").alias("kept")).schema
     return joined.mapInArrow(rewrite, schema)
 
 
