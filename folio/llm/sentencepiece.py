@@ -26,6 +26,7 @@ import re
 from collections import Counter
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -38,13 +39,13 @@ from folio.llm.tables import table
 MODEL = "piece_bpe_32k.model"
 WORD = re.compile(r" ?[^ \n]+|[ \n]")
 # Words of the lexicon, and the longest that it takes in.
-LEXICON_SIZE, LONGEST = 100_000, 24
+LEXICON_SIZE, LONGEST = 200_000, 24
 # A word must occur this often in one batch of documents to be counted for the lexicon.
 LEAST = 3
 # More than the ranks of any word's pieces add up to.
 RANK_WEIGHT = 1e7
 # Paths of rare words that a task remembers before it starts afresh.
-REMEMBERED = 200_000
+REMEMBERED = 400_000
 
 
 @dataclass(frozen=True)
@@ -55,11 +56,16 @@ class Vocabulary:
     byte_ids: list[int]
     content: list[bytes]
 
-    @property
+    @cached_property
     def longest(self) -> int:
         return max(map(len, self.pieces))
 
-    @property
+    @cached_property
+    def prefixes(self) -> frozenset[str]:
+        """What some piece begins with: a substring that is not among them can't grow into a piece."""
+        return frozenset(piece[:i] for piece in self.pieces for i in range(1, len(piece) + 1))
+
+    @cached_property
     def byte_score(self) -> float:
         return min(score for score, _ in self.pieces.values()) - 10
 
@@ -84,25 +90,30 @@ def read_vocabulary(model_file: str) -> Vocabulary:
     return Vocabulary(pieces, byte_ids, content)
 
 
-def best_path(word: str, vocabulary: Vocabulary, longest: int, byte_score: float) -> list[int]:
+def best_path(word: str, vocabulary: Vocabulary) -> list[int]:
     """The ids of the best path through a word's lattice."""
-    pieces = vocabulary.pieces
-    best: list[tuple[float, int, int]] = [(0.0, 0, -1)]
-    for end in range(1, len(word) + 1):
-        top = None
-        for start in range(max(0, end - longest), end):
-            edge = pieces.get(word[start:end])
+    pieces, prefixes, n = vocabulary.pieces, vocabulary.prefixes, len(word)
+    scores, before, last = [0.0] + [-np.inf] * n, [0] * (n + 1), [-1] * (n + 1)
+    for start in range(n):
+        so_far = scores[start]
+        if word[start] not in pieces:
+            spelled = so_far + vocabulary.byte_score
+            if spelled >= scores[start + 1]:
+                scores[start + 1], before[start + 1], last[start + 1] = spelled, start, -1
+        for end in range(start + 1, n + 1):
+            part = word[start:end]
+            edge = pieces.get(part)
             if edge is not None:
-                score = best[start][0] + edge[0]
-                if top is None or score >= top[0]:
-                    top = (score, start, edge[1])
-        best.append(top if word[end - 1] in pieces or top and top[1] < end - 1 and top[0] >= best[end - 1][0] + byte_score else (best[end - 1][0] + byte_score, end - 1, -1))
+                score = so_far + edge[0]
+                if score >= scores[end]:
+                    scores[end], before[end], last[end] = score, start, edge[1]
+            elif part not in prefixes:
+                break
     ids: list[int] = []
-    end = len(word)
-    while end:
-        _, start, piece = best[end]
-        ids += [piece] if piece >= 0 else [vocabulary.byte_ids[b] for b in reversed(word[start:end].encode("utf-8", "surrogatepass"))]
-        end = start
+    while n:
+        start = before[n]
+        ids += [last[n]] if last[n] >= 0 else [vocabulary.byte_ids[b] for b in reversed(word[start:n].encode("utf-8", "surrogatepass"))]
+        n = start
     return ids[::-1]
 
 
@@ -157,7 +168,6 @@ class Encoder:
     def __init__(self, vocabulary: Vocabulary, lexicon: dict[str, list[int]]):
         self.vocabulary, self.lexicon = vocabulary, lexicon
         self.rare: dict[str, list[int]] = {}
-        self.limits = vocabulary.longest, vocabulary.byte_score
 
     def encode(self, text: str | None) -> list[int]:
         if not text:
@@ -169,7 +179,7 @@ class Encoder:
             if path is None:
                 if len(rare) >= REMEMBERED:
                     rare.clear()
-                path = best_path(word, self.vocabulary, *self.limits)
+                path = best_path(word, self.vocabulary)
                 if len(word) <= LONGEST:
                     rare[word] = path
             ids += path

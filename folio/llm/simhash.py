@@ -154,5 +154,5 @@ def document_groups(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """The documents, of each near-duplicate group only the one with the smallest doc_id."""
-    groups = near_duplicate_groups(docs)
+    groups = near_duplicate_groups(docs, shingle=3, max_bits=2)
     return keep_documents(docs, groups.filter("doc_id != component_id"))
