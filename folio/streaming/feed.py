@@ -1,28 +1,22 @@
 """Structured Streaming jobs over the payment status feed.
 
-The feed is read as a file stream with a declared schema. Redelivered events (same
-Event_ID, a later Received_At, minutes apart) are dropped with a watermark on Received_At,
-which keeps the de-duplication state bounded to the redelivery horizon. Stateful
-aggregations run in update mode and every micro-batch upserts its changed keys into a
-merge-on-read table; the checkpoint plus per-batch folders make a restart resume without
-loss or double counting. Each job runs until the available input is consumed and returns
-the resulting table as a batch DataFrame.
+The feed is read as a file stream with a declared schema. Delivery is at least once and may be
+weeks late, so every micro-batch goes to an event log as it is, and the first received copy of
+each event is picked when the log is read. The checkpoint plus per-batch folders make a restart
+resume without loss or double counting. Each job runs until the available input is consumed
+and returns its result as a batch DataFrame.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampType, DateType
 
 from folio.functions.expressions import MICROS_PER_HOUR, MICROS_PER_SECOND, utc_date, whole_units_between
-from folio.operators.feed import canonical_status, first_received, is_status
+from folio.operators.feed import current_status, first_received, is_status
 from folio.sources.schemas import PAYMENT_EVENTS_SCHEMA
-from folio.streaming.tables import init_table, read_all, read_latest, write_batch
+from folio.streaming.tables import BATCH, init_table, read_all, write_batch
 
-# How long after an event its redelivered copies may still arrive.
-REDELIVERY_HORIZON = "1 day"
-REDELIVERY_HORIZON_DAYS = 1
 # Events later than this (Received_At minus Event_Time) count as late.
 LATE_LIMIT_MICROS = MICROS_PER_HOUR
 
@@ -41,77 +35,36 @@ def read_feed(spark: SparkSession, path: str, max_files_per_trigger: int | None
     return reader.parquet(stream_path(path))
 
 
-def deduplicated(events: DataFrame, horizon: str = REDELIVERY_HORIZON) -> DataFrame:
-    """Drop redelivered copies of an Event_ID arriving within the horizon."""
-    return events.withWatermark("Received_At", horizon).dropDuplicatesWithinWatermark(["Event_ID"])
+def received_events(spark: SparkSession, feed_path: str, state_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """All events that the feed has delivered so far, each by its first received copy.
 
-
-def _run(query_df: DataFrame, mode: str, batch_fn, checkpoint: str) -> None:
-    q = (
-        query_df.writeStream.outputMode(mode)
-        .foreachBatch(batch_fn)
-        .option("checkpointLocation", checkpoint)
+    Takes in the files that arrived since the last call. Each micro-batch logs its earliest copy
+    of every event, and reading the log picks the earliest of all batches. So neither the order
+    of files nor how late a copy comes makes a difference, and nothing is held in stream state."""
+    log = f"{state_dir}/events"
+    init_table(spark, log, PAYMENT_EVENTS_SCHEMA)
+    query = (
+        read_feed(spark, feed_path, max_files_per_trigger).writeStream
+        .foreachBatch(lambda events, batch: write_batch(first_received(events), log, batch))
+        .option("checkpointLocation", f"{state_dir}/checkpoint")
         .trigger(availableNow=True)
         .start()
     )
-    q.awaitTermination()
-
-
-STATUS_TABLE = StructType(
-    [
-        StructField("Transaction_ID", StringType()),
-        StructField("Status", StringType()),
-        StructField("Event_Time", TimestampType()),
-        StructField("First_Event_Time", TimestampType()),
-        StructField("Events", LongType()),
-    ]
-)
+    query.awaitTermination()
+    return first_received(read_all(spark, log, PAYMENT_EVENTS_SCHEMA).drop(BATCH))
 
 
 def payment_status_stream(spark: SparkSession, feed_path: str, state_dir: str) -> DataFrame:
     """Current status of every payment from the feed: latest event by event time (ties to
     the greater Event_ID), first event time and number of distinct events."""
-    table = f"{state_dir}/table"
-    init_table(spark, table, STATUS_TABLE)
-    events = deduplicated(read_feed(spark, feed_path)).filter(F.col("Event_Time").isNotNull())
-    current = events.withColumn("Status", canonical_status("Status")).groupBy("Transaction_ID").agg(
-        F.max(F.struct("Event_Time", "Event_ID", "Status")).alias("last"),
-        F.min("Event_Time").alias("First_Event_Time"),
-        F.count(F.lit(1)).alias("Events"),
-    )
-    rows = current.select(
-        "Transaction_ID", F.col("last.Status").alias("Status"), F.col("last.Event_Time").alias("Event_Time"),
-        "First_Event_Time", "Events",
-    )
-    _run(rows, "update", lambda df, bid: write_batch(df, table, bid), f"{state_dir}/checkpoint")
-    return read_latest(spark, table, STATUS_TABLE, ["Transaction_ID"])
-
-
-DAY_PAYMENT_TABLE = StructType(
-    [StructField("Day", DateType()), StructField("Transaction_ID", StringType()), StructField("Chargebacks", LongType())]
-)
+    return current_status(received_events(spark, feed_path, state_dir))
 
 
 def chargebacks_per_day_stream(spark: SparkSession, feed_path: str, state_dir: str) -> DataFrame:
-    """Chargeback events and distinct charged-back payments per UTC day of event time.
-
-    State is kept per (day, payment), so the distinct payment count of a day is exact and a
-    late event updates its own day whenever it arrives.
-    """
-    table = f"{state_dir}/table"
-    init_table(spark, table, DAY_PAYMENT_TABLE)
-    events = deduplicated(read_feed(spark, feed_path)).filter(F.col("Event_Time").isNotNull() & is_status("Status", "Chargeback"))
-    per = events.groupBy(utc_date("Event_Time").alias("Day"), "Transaction_ID").agg(F.count(F.lit(1)).alias("Chargebacks"))
-    _run(per, "update", lambda df, bid: write_batch(df, table, bid), f"{state_dir}/checkpoint")
-    latest = read_latest(spark, table, DAY_PAYMENT_TABLE, ["Day", "Transaction_ID"])
-    return latest.groupBy("Day").agg(
-        F.sum("Chargebacks").cast("long").alias("Chargebacks"), F.count(F.lit(1)).alias("Payments")
-    )
-
-
-BLACKLIST_TABLE = StructType(
-    [StructField("IP_Address", StringType()), StructField("First_Chargeback", TimestampType()), StructField("Chargebacks", LongType())]
-)
+    """Chargeback events and distinct charged-back payments per UTC day of event time."""
+    events = received_events(spark, feed_path, state_dir).filter(F.col("Event_Time").isNotNull() & is_status("Status", "Chargeback"))
+    return events.groupBy(utc_date("Event_Time").alias("Day")).agg(
+        F.count(F.lit(1)).alias("Chargebacks"), F.countDistinct("Transaction_ID").alias("Payments"))
 
 
 def payment_addresses(payments: DataFrame) -> DataFrame:
@@ -128,13 +81,9 @@ def payment_addresses(payments: DataFrame) -> DataFrame:
 def dynamic_ip_blacklist_stream(spark: SparkSession, feed_path: str, payments: DataFrame, state_dir: str) -> DataFrame:
     """Addresses of charged-back payments, growing as chargebacks arrive: first chargeback
     time and number of distinct chargeback events per address."""
-    table = f"{state_dir}/table"
-    init_table(spark, table, BLACKLIST_TABLE)
-    events = deduplicated(read_feed(spark, feed_path)).filter(is_status("Status", "Chargeback"))
-    hits = events.join(payment_addresses(payments), "Transaction_ID")
-    per_ip = hits.groupBy("IP_Address").agg(F.min("Event_Time").alias("First_Chargeback"), F.count(F.lit(1)).alias("Chargebacks"))
-    _run(per_ip, "update", lambda df, bid: write_batch(df, table, bid), f"{state_dir}/checkpoint")
-    return read_latest(spark, table, BLACKLIST_TABLE, ["IP_Address"])
+    events = received_events(spark, feed_path, state_dir).filter(is_status("Status", "Chargeback"))
+    return events.join(payment_addresses(payments), "Transaction_ID").groupBy("IP_Address").agg(
+        F.min("Event_Time").alias("First_Chargeback"), F.count(F.lit(1)).alias("Chargebacks"))
 
 
 def alert_context(payments: DataFrame, v: DataFrame) -> DataFrame:
@@ -153,67 +102,19 @@ def alert_context(payments: DataFrame, v: DataFrame) -> DataFrame:
 
 
 def chargeback_alert_stream(spark: SparkSession, feed_path: str, payments: DataFrame, v: DataFrame, state_dir: str) -> DataFrame:
-    """One alert per chargeback event (per matching view or payment row), appended exactly
-    once to a Parquet sink."""
-    sink = f"{state_dir}/alerts"
-    events = deduplicated(read_feed(spark, feed_path)).filter(is_status("Status", "Chargeback"))
-    alerts = events.join(alert_context(payments, v), "Transaction_ID", "left").select(
-        "Event_ID", "Transaction_ID", "Event_Time", "Booking_ID", "IP_Address", "Country", "Municipality", "Expected_Revenue"
-    )
-    q = (
-        alerts.writeStream.outputMode("append").format("parquet")
-        .option("path", sink).option("checkpointLocation", f"{state_dir}/checkpoint")
-        .trigger(availableNow=True).start()
-    )
-    q.awaitTermination()
-    return spark.read.parquet(sink)
+    """One alert per chargeback event (per matching view or payment row)."""
+    events = received_events(spark, feed_path, state_dir).filter(is_status("Status", "Chargeback"))
+    return events.join(alert_context(payments, v), "Transaction_ID", "left").select(
+        "Event_ID", "Transaction_ID", "Event_Time", "Booking_ID", "IP_Address", "Country", "Municipality", "Expected_Revenue")
 
 
-LOG_TABLE = StructType(
-    [StructField("Event_ID", LongType()), StructField("Received_At", TimestampType()), StructField("Event_Time", TimestampType()),
-     StructField("recv_day", DateType())]
-)
-LATENESS_TABLE = StructType(
-    [StructField("Day", DateType()), StructField("Events", LongType()), StructField("Late_Events", LongType()),
-     StructField("Max_Delay_Seconds", LongType())]
-)
-
-
-def event_lateness_stream(spark: SparkSession, feed_path: str, state_dir: str, late_micros: int = LATE_LIMIT_MICROS,
-                          horizon_days: int = REDELIVERY_HORIZON_DAYS) -> DataFrame:
+def event_lateness_stream(spark: SparkSession, feed_path: str, state_dir: str, late_micros: int = LATE_LIMIT_MICROS) -> DataFrame:
     """Per UTC day of event time: distinct events, events more than the limit late, and the
-    largest delay in whole seconds, counting each event by its first received copy.
-
-    The delay depends on which copy is kept, so de-duplication is exact here: each batch
-    keeps the earliest copy of each Event_ID and drops IDs already logged by earlier batches
-    within the horizon (the log is partitioned by day received, so only recent days are
-    read). Per-day partial aggregates of the new events are written per batch and combined
-    on read.
-    """
-    log = f"{state_dir}/events"
-    parts = f"{state_dir}/days"
-    init_table(spark, log, LOG_TABLE)
-    init_table(spark, parts, LATENESS_TABLE)
-
-    def batch(df: DataFrame, bid: int) -> None:
-        first = first_received(df).select("Event_ID", "Received_At", "Event_Time").withColumn("recv_day", utc_date("Received_At"))
-        start = first.agg(F.min("recv_day")).scalar()
-        seen = read_all(spark, log, LOG_TABLE).filter(
-            (F.col("batch") != F.lit(bid)) & (F.col("recv_day") >= F.date_sub(start, horizon_days))
-        ).select("Event_ID")
-        new = first.join(seen, "Event_ID", "left_anti")
-        write_batch(new, log, bid)
-        delay = F.unix_micros("Received_At") - F.unix_micros("Event_Time")
-        partial = new.filter(F.col("Event_Time").isNotNull()).groupBy(utc_date("Event_Time").alias("Day")).agg(
-            F.count(F.lit(1)).alias("Events"),
-            F.count_if(delay > F.lit(late_micros)).cast("long").alias("Late_Events"),
-            F.max(whole_units_between("Event_Time", "Received_At", MICROS_PER_SECOND)).alias("Max_Delay_Seconds"),
-        )
-        write_batch(partial, parts, bid)
-
-    _run(read_feed(spark, feed_path), "append", batch, f"{state_dir}/checkpoint")
-    return read_all(spark, parts, LATENESS_TABLE).groupBy("Day").agg(
-        F.sum("Events").cast("long").alias("Events"),
-        F.sum("Late_Events").cast("long").alias("Late_Events"),
-        F.max("Max_Delay_Seconds").cast("long").alias("Max_Delay_Seconds"),
+    largest delay in whole seconds, counting each event by its first received copy."""
+    delay = F.unix_micros("Received_At") - F.unix_micros("Event_Time")
+    events = received_events(spark, feed_path, state_dir).filter(F.col("Event_Time").isNotNull())
+    return events.groupBy(utc_date("Event_Time").alias("Day")).agg(
+        F.count(F.lit(1)).alias("Events"),
+        F.count_if(delay > F.lit(late_micros)).cast("long").alias("Late_Events"),
+        F.max(whole_units_between("Event_Time", "Received_At", MICROS_PER_SECOND)).cast("long").alias("Max_Delay_Seconds"),
     )

@@ -2,8 +2,7 @@
 
 Each micro-batch writes its updated rows into its own folder ``batch=<id>``; a replayed
 batch (after a restart) rewrites the same folder, so a replay cannot double count. Readers
-take, per key, the row of the latest batch (for current values) or combine the rows of
-all batches (for mergeable partial aggregates such as counts, minima and maxima).
+combine the rows of all batches.
 """
 
 from __future__ import annotations
@@ -11,8 +10,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType, LongType, StructField, StructType
+from pyspark.sql.types import LongType, StructField, StructType
 
 BATCH = "batch"
 
@@ -33,18 +31,3 @@ def init_table(spark: SparkSession, path: str, schema: StructType) -> None:
 def read_all(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     full = StructType(list(schema.fields) + [StructField(BATCH, LongType(), True)])
     return spark.read.schema(full).parquet(path)
-
-
-def read_latest(spark: SparkSession, path: str, schema: StructType, keys: Sequence[str]) -> DataFrame:
-    """Per key, the values written by the latest batch."""
-    values = [f.name for f in schema.fields if f.name not in keys]
-    rows = read_all(spark, path, schema)
-    latest = rows.groupBy(*keys).agg(F.max_by(F.struct(*values), F.col(BATCH)).alias("__v"))
-    return latest.select(*keys, *[F.col(f"__v.{v}").alias(v) for v in values])
-
-
-def batch_schema(*fields: StructField) -> StructType:
-    return StructType(list(fields))
-
-
-__all__ = ["write_batch", "init_table", "read_all", "read_latest", "batch_schema", "IntegerType"]
