@@ -52,7 +52,7 @@ def parse_quotes(messages: DataFrame, message_id: str, sent: str, text: str) ->
         messages.select(F.col(message_id).alias("message_id"), F.col(sent).alias("sent"), _lines(text).alias("lines"))
         .withColumn("levels", levels)
         .select(
-            "message_id", "sent", F.trim(_level("lines", F.lit(0))).alias("body"), _digest(F.slice("levels", 1, 1)).alias("own"), _digest(F.col("levels")).alias("whole"),
+            "message_id", "sent", F.regexp_replace(_level("lines", F.lit(0)), r"^\s+|\s+$", "").alias("body"), _digest(F.slice("levels", 1, 1)).alias("own"), _digest(F.col("levels")).alias("whole"),
             F.when(F.size("levels") > 1, _digest(F.slice("levels", F.lit(2), F.size("levels")))).alias("quoted"), _digest(F.slice("levels", 2, 1)).alias("quoted_first"),
         )
     )
