@@ -1,40 +1,34 @@
 """Reference SQL (DuckDB) that states what a query returns, used to test the Spark plans.
 
-The files live beside the operators in ``folio/operators/sql``. Reports are written against
-the names ``booking_steps``, ``clean_bookings`` and ``analytics_view``; ``compose`` puts the
-definitions of those names in front so each statement reads only the raw tables.
+The files live beside the operators in ``folio/operators/sql``. Reports are written against the
+names ``clean_bookings``, the cleaned bookings as a table, and ``analytics_view``, whose definition
+``compose`` puts in front.
 """
 
 from __future__ import annotations
 
 from importlib import resources
 
-BASES = ("booking_steps", "clean_bookings", "analytics_view")
+CLEANED, VIEW = "clean_bookings", "analytics_view"
 
 
 def _text(name: str) -> str:
-    return resources.files("folio.operators").joinpath("sql", f"{name}.sql").read_text().strip()
+    body = resources.files("folio.operators").joinpath("sql", f"{name}.sql").read_text()
+    return "\n".join(line for line in body.strip().splitlines() if not line.lstrip().startswith("--"))
 
 
 def available() -> list[str]:
     folder = resources.files("folio.operators").joinpath("sql")
-    return sorted(p.name[:-4] for p in folder.iterdir() if p.name.endswith(".sql") and p.name[:-4] not in ("booking_steps", "clean_bookings"))
+    return sorted(p.name[:-4] for p in folder.iterdir() if p.name.endswith(".sql"))
 
 
 def compose(name: str) -> str:
-    """The full statement for ``name`` over the raw tables."""
+    """The full statement for ``name`` over the raw tables and ``clean_bookings``."""
     body = _text(name)
-    lines = [ln for ln in body.splitlines() if not ln.lstrip().startswith("--")]
-    body = "\n".join(lines)
-    ctes = [f"{b} AS ({_strip(_text(b))})" for b in BASES if b != name]
-    if name in BASES:
-        ctes = ctes[: BASES.index(name)]
-    return (f"WITH {', '.join(ctes)}\n" if ctes else "") + body
+    return f"WITH {VIEW} AS ({_text(VIEW)})\n{body}" if name != VIEW and VIEW in body else body
 
 
-def _strip(sql: str) -> str:
-    return "\n".join(ln for ln in sql.splitlines() if not ln.lstrip().startswith("--"))
-
-
-def reference_queries() -> dict[str, str]:
-    return {name: compose(name) for name in available()}
+def reference_queries(cleaned: bool = True) -> dict[str, str]:
+    """Statements by query name; without ``cleaned``, only those that read nothing but raw tables."""
+    found = {name: compose(name) for name in available()}
+    return found if cleaned else {name: sql for name, sql in found.items() if CLEANED not in sql}

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterable
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -61,10 +62,14 @@ MERGED_COLUMNS = ("Booking_ID", "Hotel_ID", "Customer_Name", "Booking_Date", "Ni
 
 
 def _exists(spark: SparkSession, path: str) -> bool:
+    """Whether a table was written; any error but a missing path stops the job, since taking an
+    unreadable table for an absent one would start it anew."""
     try:
-        spark.read.parquet(path).limit(0).collect()
+        spark.read.parquet(path)
         return True
-    except Exception:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return False
 
 
@@ -99,7 +104,7 @@ def merge_bookings_batch(spark: SparkSession, batch: DataFrame, batch_id: str, t
         return read_merged(spark, table_dir)
     version = 0 if log is None else int(log.agg(F.max("version")).first()[0]) + 1
     keyed = batch.filter(~blank("Booking_ID"))
-    T.save_table(batch.filter(blank("Booking_ID")).withColumn("batch_id", F.lit(batch_id)), f"{table_dir}/_set_aside/batch_id={batch_id}")
+    T.save_table(batch.filter(blank("Booking_ID")).withColumn("batch_id", F.lit(batch_id)), f"{table_dir}/set_aside/version={version}")
     incoming = _versions(keyed)
     if version > 0:
         previous = spark.read.parquet(f"{table_dir}/v={version - 1}")
@@ -109,6 +114,20 @@ def merge_bookings_batch(spark: SparkSession, batch: DataFrame, batch_id: str, t
     return read_merged(spark, table_dir)
 
 
+def merge_new_files(spark: SparkSession, path: str, table_dir: str) -> DataFrame:
+    """Upsert what was added to a raw bookings table since the last merge. A batch is known by
+    its files and their sizes and times, so added and rewritten files are merged and no file twice."""
+    stamp = F.concat_ws("|", "_metadata.file_path", "_metadata.file_size", F.unix_micros("_metadata.file_modification_time"))
+    log_path = f"{table_dir}/_log"
+    log = spark.read.parquet(log_path).select("batch_id").collect() if _exists(spark, log_path) else []
+    merged = {file for r in log for file in r.batch_id.split("\n")}
+    added = sorted({r[0] for r in spark.read.parquet(path).select(stamp).distinct().collect()} - merged)
+    if log and not added:
+        return read_merged(spark, table_dir)
+    rows = spark.read.parquet(*(file.rsplit("|", 2)[0] for file in added)) if added else spark.read.parquet(path)
+    return merge_bookings_batch(spark, rows.select([F.col(f.name).cast(f.dataType) for f in BOOKINGS_RAW_SCHEMA]), "\n".join(added), table_dir)
+
+
 def read_merged(spark: SparkSession, table_dir: str) -> DataFrame:
     """The latest committed snapshot of the merged table."""
     version = spark.read.parquet(f"{table_dir}/_log").agg(F.max("version")).first()[0]

@@ -39,10 +39,9 @@ def merge_payment_status(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def incremental_bookings_merge(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Merge the raw bookings table as one batch, identified by its path."""
+    """Merge the files of the raw bookings table that no earlier run has merged, as one batch."""
     path = T.table_path(base_dir, "bookings_raw")
-    out = state_path(spark, "incremental_bookings_merge", base_dir)
-    return jobs.merge_bookings_batch(spark, T.bookings_raw(spark, base_dir), path, f"{out}/bookings")
+    return jobs.merge_new_files(spark, path, f"{state_path(spark, 'incremental_bookings_merge', base_dir)}/bookings")
 
 
 def nightly_reports_run(spark: SparkSession, base_dir: str) -> DataFrame:

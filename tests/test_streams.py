@@ -80,3 +80,13 @@ def test_chargebacks_per_day_and_blacklist(spark):
     ips = {r.IP_Address: r for r in S.dynamic_ip_blacklist_stream(spark, f"{feed}/*", payments, tempfile.mkdtemp(prefix="run-", dir="/tmp")).collect()}
     assert set(ips) == {"10.0.0.1", "10.0.0.3"}
     assert ips["10.0.0.1"].Chargebacks == 1 and ips["10.0.0.3"].First_Chargeback is None
+
+
+def test_late_files_and_differing_copies(spark):
+    feed, state = (tempfile.mkdtemp(prefix="run-", dir="/tmp") for _ in range(2))
+    write(spark, feed, "part1", [(1, "TR_A", "Chargeback", t(0), t(60)), (2, "TR_B", "Success", t(90000), t(90000))])
+    assert [r.Chargebacks for r in S.chargebacks_per_day_stream(spark, f"{feed}/*", state).collect()] == [1]
+    # The first copy of event 1 comes in a later file and was no chargeback; event 3 is two months late.
+    write(spark, feed, "part2", [(1, "TR_A", "Success", t(0), t(1)), (3, "TR_C", "Chargeback", t(5), t(6))])
+    days = S.chargebacks_per_day_stream(spark, f"{feed}/*", state).collect()
+    assert [(r.Day, r.Chargebacks, r.Payments) for r in days] == [(dt.date(2025, 10, 1), 1, 1)]
