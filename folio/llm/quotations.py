@@ -79,12 +79,17 @@ def link_quotations(messages: DataFrame, message_id: str = "message_id", sent: s
         parsed.join(first_with("whole", "quoted"), "quoted", "left").join(first_with("own", "quoted_first"), "quoted_first", "left")
         .select("message_id", "sent", "body", F.coalesce(earlier("quoted_of"), earlier("quoted_first_of")).alias("parent_id"))
     )
-    # Every round a message looks as far again towards the first as in the round before.
-    up = links.select("message_id", F.col("parent_id").alias("above"), F.when(F.col("parent_id").isNotNull(), 1).otherwise(0).alias("depth")).dropna(subset=["message_id"]).dropDuplicates(["message_id"]).checkpoint()
-    while True:
-        next_up = up.select(F.col("message_id").alias("above"), F.col("above").alias("further"), F.col("depth").alias("more"))
-        if up.join(next_up.dropna(subset=["further"]), "above", "left_semi").isEmpty():
-            break
-        up = up.join(next_up, "above", "left").select("message_id", F.coalesce("further", "above").alias("above"), (F.col("depth") + F.coalesce("more", F.lit(0))).alias("depth")).checkpoint()
+    # Every round a message looks as far again towards the first as in the round before; those that
+    # have reached it rest, so only long conversations take part in later rounds.
+    answers = F.col("parent_id").isNotNull()
+    up = (
+        links.select("message_id", F.col("parent_id").alias("above"), answers.cast("int").alias("depth"), (~answers).alias("done"))
+        .dropna(subset=["message_id"]).dropDuplicates(["message_id"]).checkpoint()
+    )
+    while not up.filter("not done").isEmpty():
+        known = up.select(F.col("message_id").alias("above"), F.col("above").alias("further"), F.col("depth").alias("more"))
+        moved = up.filter("not done").join(known, "above", "left").select(
+            "message_id", F.coalesce("further", "above").alias("above"), (F.col("depth") + F.coalesce("more", F.lit(0))).alias("depth"), F.col("further").isNull().alias("done"))
+        up = up.filter("done").unionByName(moved).checkpoint()
     return links.join(up, "message_id", "left").select(
         "message_id", "parent_id", F.coalesce("above", "message_id").alias("root_id"), F.coalesce("depth", F.lit(0)).alias("depth"), "sent", "body")
