@@ -33,6 +33,8 @@ SUFFIX_DROP = (" phd", " dvm", " dds", " md")
 SUFFIX_ENDINGS = ("iii", "jr.", "md", "dds", "dvm", "phd")
 # Known surname misspellings and their correction.
 SURNAME_FIXES = {"Oconnor": "O'Connor"}
+# The columns that cleaning changes.
+CLEANED = ("Hotel_ID", "Customer_Name", "Booking_Date", "Nights", "Total_Amount")
 
 
 def recode(df: DataFrame, column: str, mapping: Mapping[str, str] = UNKNOWN_HOTEL, out: str | None = None) -> DataFrame:
@@ -69,16 +71,6 @@ def _capitalised(part: Column) -> Column:
     return F.concat(ascii_upper(F.substring(part, 1, 1)), ascii_lower(F.substring(part, F.lit(2), F.lit(1 << 30))))
 
 
-def proper_cased(name: Column) -> Column:
-    """Trimmed, split at the first space, each half capitalised with the rest lower-cased.
-    A name without a space becomes NULL. Only ASCII letters change case."""
-    t = F.trim(name)
-    pos = F.instr(t, " ")
-    head = F.substring(t, F.lit(1), pos - 1)
-    tail = F.substring(t, pos + 1, F.lit(1 << 30))
-    return F.when(pos > 0, F.concat(_capitalised(head), F.lit(" "), _capitalised(tail)))
-
-
 def proper_case(df: DataFrame, column: str = "Name_Stripped", out: str = "Name_Proper") -> DataFrame:
     """Proper case in small projections (trim and split point first) so each intermediate
     value is computed once and the generated code stays small."""
@@ -158,26 +150,28 @@ def null_below(df: DataFrame, column: str, minimum: float = 1, kind: str = "int"
     return df.withColumn(out or f"{column}_Clean", expr)
 
 
-def clean_bookings(raw: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+def clean_bookings(raw: DataFrame, keep: tuple[str, ...] = (), columns: Sequence[str] = CLEANED) -> DataFrame:
     """The typed clean bookings: every raw row kept, repeats included, columns cleaned.
 
     Booking_ID stays as received; Hotel_ID has the sentinel relabelled; the name goes
     through the four name steps; date, nights and amount are typed with NULL for bad values.
-    ``keep`` names extra raw columns to pass through unchanged.
+    ``columns`` names the cleaned columns that the caller needs; the others are neither read nor
+    cleaned. ``keep`` names extra raw columns to pass through unchanged.
     """
-    named = clean_names(raw).select(
-        "Booking_ID", *keep, "Hotel_ID", "Name_Clean", "Booking_Date",
-        number_text(F.col("Nights")).alias("__nights"),
-        number_text(F.col("Total_Amount")).alias("__amount"),
-    )
-    nights, amount = F.col("__nights"), F.col("__amount")
-    typed = named.select(
-        F.col("Booking_ID"),
-        *keep,
-        F.when(F.col("Hotel_ID") == F.lit("H_UNK"), F.lit(UNKNOWN_HOTEL["H_UNK"])).otherwise(F.col("Hotel_ID")).alias("Hotel_ID"),
-        F.col("Name_Clean").alias("Customer_Name"),
-        iso_date(F.trim(F.col("Booking_Date"))).alias("Booking_Date"),
-        F.when(text_at_least(nights, 1), F.floor(nights.try_cast("decimal(38,18)")).try_cast("int")).alias("Nights"),
-        F.when(text_at_least(amount, 1), F.round(amount.try_cast("decimal(38,18)"), 2).try_cast("decimal(10,2)")).alias("Total_Amount"),
-    )
-    return fence(typed, ["Hotel_ID", "Customer_Name", "Booking_Date", "Nights", "Total_Amount"])
+    columns = [c for c in CLEANED if c in columns]
+    if not columns:
+        return raw.select("Booking_ID", *keep)
+    if "Customer_Name" in columns:
+        raw = clean_names(raw)
+    numbers = [number_text(F.col(c)).alias(f"__{c}") for c in ("Nights", "Total_Amount") if c in columns]
+    texts = [c for c in ("Hotel_ID", "Booking_Date") if c in columns]
+    named = raw.select("Booking_ID", *keep, *texts, *(["Name_Clean"] if "Customer_Name" in columns else []), *numbers)
+    nights, amount = F.col("__Nights"), F.col("__Total_Amount")
+    typed = {
+        "Hotel_ID": F.when(F.col("Hotel_ID") == F.lit("H_UNK"), F.lit(UNKNOWN_HOTEL["H_UNK"])).otherwise(F.col("Hotel_ID")),
+        "Customer_Name": F.col("Name_Clean"),
+        "Booking_Date": iso_date(F.trim(F.col("Booking_Date"))),
+        "Nights": F.when(text_at_least(nights, 1), F.floor(nights.try_cast("decimal(38,18)")).try_cast("int")),
+        "Total_Amount": F.when(text_at_least(amount, 1), F.round(amount.try_cast("decimal(38,18)"), 2).try_cast("decimal(10,2)")),
+    }
+    return fence(named.select("Booking_ID", *keep, *(typed[c].alias(c) for c in columns)), columns)

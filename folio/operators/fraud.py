@@ -50,24 +50,39 @@ def ip_blacklist(v: DataFrame, place: str = FOCUS_PLACE, status: str = FOCUS_STA
     return blacklist(v, (F.col("Municipality") == F.lit(place)) & (F.col(STATUS) == F.lit(status)))
 
 
-def linked_activity(v: DataFrame, listed: DataFrame, key: str = "IP_Address") -> DataFrame:
-    """Every view row whose key is on the list (NULL never matches), ordered by key and date.
+def payments_from(payments: DataFrame, listed: DataFrame, key: str = "IP_Address") -> DataFrame:
+    """The payments from listed addresses (NULL never matches).
 
     The list is broadcast when its size check passes; a larger list falls back to a
     shuffled semi join, which adaptive execution splits if one address is very common.
     """
-    hits = v.join(broadcast_if_small(listed.filter(F.col(key).isNotNull())), key, "left_semi")
-    return hits.select(key, "Customer_Name", "Municipality", "Booking_Date", REV, STATUS).orderBy(
+    return payments.join(broadcast_if_small(listed.filter(F.col(key).isNotNull())), key, "left_semi")
+
+
+def linked_activity(v: DataFrame, key: str = "IP_Address") -> DataFrame:
+    """Every row of a view over listed payments, ordered by address and date."""
+    return v.filter(F.col(key).isNotNull()).select(key, "Customer_Name", "Municipality", "Booking_Date", REV, STATUS).orderBy(
         F.asc(key), F.asc_nulls_first("Booking_Date")
     )
 
 
-def high_value_alerts(v: DataFrame, place: str = FOCUS_PLACE, above: float = ALERT_ABOVE,
-                      methods: Sequence[str] = ALERT_METHODS) -> DataFrame:
-    """Bookings at the focus town above the threshold paid by the screened methods, any status."""
-    return v.filter(
-        (F.col("Municipality") == F.lit(place)) & (F.col(REV) > F.lit(above)) & F.col("Payment_Method").isin(list(methods))
-    ).select("Booking_ID", "Customer_Name", REV)
+def is_high_value(place: str = FOCUS_PLACE, above: float = ALERT_ABOVE, methods: Sequence[str] = ALERT_METHODS) -> Column:
+    """At the focus town, above the threshold and paid by a screened method."""
+    return (F.col("Municipality") == F.lit(place)) & (F.col(REV) > F.lit(above)) & F.col("Payment_Method").isin(list(methods))
+
+
+def needs_strong_auth(hotel_type: str = STRONG_AUTH_TYPE, amount: float = STRONG_AUTH_AMOUNT, nights: int = STRONG_AUTH_NIGHTS) -> Column:
+    """Of the hotel type, and above the amount or longer than the stay limit."""
+    return (F.col("Hotel_Type") == F.lit(hotel_type)) & ((F.col(REV) > F.lit(amount)) | (F.col("Nights") > F.lit(nights)))
+
+
+def is_high_risk_origin(hotel_type: str = STRONG_AUTH_TYPE, countries: Sequence[str] = HIGH_RISK_COUNTRIES) -> Column:
+    return (F.col("Hotel_Type") == F.lit(hotel_type)) & F.col("Country").isin(list(countries))
+
+
+def high_value_alerts(v: DataFrame) -> DataFrame:
+    """High-value bookings of any status."""
+    return v.filter(is_high_value()).select("Booking_ID", "Customer_Name", REV)
 
 
 def unit_revenue(v: DataFrame, place: str = FOCUS_PLACE, status: str = FOCUS_STATUS) -> DataFrame:
@@ -105,19 +120,15 @@ def identity_reuse(activity: DataFrame, key: str = "IP_Address") -> DataFrame:
     return g.withColumn("Reused", (F.col("Distinct_Names") >= 2) & (F.col("Distinct_Municipalities") >= 2))
 
 
-def step_up(v: DataFrame, hotel_type: str = STRONG_AUTH_TYPE, amount: float = STRONG_AUTH_AMOUNT,
-            nights: int = STRONG_AUTH_NIGHTS) -> DataFrame:
-    """Bookings of the hotel type above the amount or longer than the stay limit."""
-    return v.filter(
-        (F.col("Hotel_Type") == F.lit(hotel_type)) & ((F.col(REV) > F.lit(amount)) | (F.col("Nights") > F.lit(nights)))
-    ).select("Booking_ID", "Customer_Name", "Municipality", "Nights", REV, "Payment_Method", STATUS)
+def step_up(v: DataFrame) -> DataFrame:
+    """Bookings that should need strong authentication."""
+    return v.filter(needs_strong_auth()).select("Booking_ID", "Customer_Name", "Municipality", "Nights", REV, "Payment_Method", STATUS)
 
 
-def high_risk_origins(v: DataFrame, hotel_type: str = STRONG_AUTH_TYPE,
-                      countries: Sequence[str] = HIGH_RISK_COUNTRIES) -> DataFrame:
+def high_risk_origins(v: DataFrame) -> DataFrame:
     """Distinct addresses paying for bookings of the hotel type from the listed countries."""
     return (
-        v.filter((F.col("Hotel_Type") == F.lit(hotel_type)) & F.col("Country").isin(list(countries)) & F.col("IP_Address").isNotNull())
+        v.filter(is_high_risk_origin() & F.col("IP_Address").isNotNull())
         .groupBy("IP_Address")
         .agg(F.count(F.lit(1)).alias("Bookings"))
     )

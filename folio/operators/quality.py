@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from folio.functions.expressions import ascii_lower, at_least, blank, id_is_valid, iso_date
 from folio.operators.cleaning import UNKNOWN_HOTEL, clean_names
+from folio.operators.view import join_spread_nulls
 from folio.sources.schemas import BOOKING_COLUMNS, PAYMENT_COLUMNS
 
 # The last booking date the project accepts, compared as text.
@@ -164,7 +165,7 @@ def orphan_count(children: DataFrame, parents: DataFrame, key: str = "Booking_ID
     parents. Instead of a null-aware anti join (which broadcasts the parents) this uses a
     plain anti join and a one-row summary of the parents, both computed in one aggregate.
     """
-    unmatched = children.select(key).join(parents.select(key).filter(F.col(key).isNotNull()), key, "left_anti")
+    unmatched = join_spread_nulls(children.select(key), parents.select(key), key, how="left_anti")
     tagged = unmatched.select(F.lit(False).alias("p"), F.col(key).isNull().alias("n")).unionByName(
         parents.select(F.lit(True).alias("p"), F.col(key).isNull().alias("n"))
     )
@@ -307,7 +308,3 @@ def payment_issues(payments: DataFrame, bookings: DataFrame, prefix: str = "TR",
         "Transaction_ID", F.lit("orphan").alias("Check"), F.col("Booking_ID").alias("Value")
     )
     return per_row.unionByName(_duplicate_issues(payments, "Transaction_ID")).unionByName(orphans)
-
-
-RAW_BOOKING_COLUMNS = list(BOOKING_COLUMNS)
-RAW_PAYMENT_COLUMNS = list(PAYMENT_COLUMNS)

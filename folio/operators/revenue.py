@@ -2,7 +2,8 @@
 
 Payments carry no amount: all revenue is the booking's expected revenue, classified by the
 payment status. Every report is a single aggregation (partial on the map side, final after
-one shuffle on its group keys); money stays exact decimal until the last projection.
+one shuffle on its group keys); money stays exact decimal until the last projection. The reports
+take the view with counted payments, as ``enrich_counted`` makes it.
 """
 
 from __future__ import annotations
@@ -11,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from folio.functions.expressions import round_ratio
-from folio.operators.view import broadcast_if_small, join_spread_nulls, join_payments
+from folio.operators.view import PAYMENTS, broadcast_if_small, join_spread_nulls
 
 REV = "Expected_Revenue"
 STATUS = "Transaction_Status"
@@ -25,18 +26,28 @@ def status_is(value: str) -> Column:
     return F.col(STATUS) == F.lit(value)
 
 
-def revenue_where(cond: Column, else_zero: bool = True) -> Column:
-    """Revenue of matching rows; non-matching rows add 0 (or nothing)."""
-    c = F.when(cond, F.col(REV))
-    return F.sum(c.otherwise(zero()) if else_zero else c)
+def rows(cond: Column | None = None) -> Column:
+    """Matching rows of the view, counting each for the payments it stands for."""
+    n = F.col(PAYMENTS)
+    return F.coalesce(F.sum(n if cond is None else F.when(cond, n)), F.lit(0)).cast("long")
+
+
+def total() -> Column:
+    """Revenue of all rows; NULL when no row has an amount."""
+    return F.sum(F.col(REV) * F.col(PAYMENTS)).cast("decimal(20,2)")
+
+
+def revenue_where(cond: Column) -> Column:
+    """Revenue of matching rows; the others add 0."""
+    return F.sum(F.when(cond, F.col(REV) * F.col(PAYMENTS)).otherwise(zero())).cast("decimal(20,2)")
 
 
 def _buckets() -> list[Column]:
     return [
-        revenue_where(status_is("Success")).cast("decimal(20,2)").alias("Revenue_Confirmed"),
-        revenue_where(status_is("Failed")).cast("decimal(20,2)").alias("Revenue_Lost"),
-        revenue_where(status_is("Chargeback")).cast("decimal(20,2)").alias("Revenue_At_Risk"),
-        revenue_where(F.col(STATUS).isNull()).cast("decimal(20,2)").alias("Revenue_Unpaid"),
+        revenue_where(status_is("Success")).alias("Revenue_Confirmed"),
+        revenue_where(status_is("Failed")).alias("Revenue_Lost"),
+        revenue_where(status_is("Chargeback")).alias("Revenue_At_Risk"),
+        revenue_where(F.col(STATUS).isNull()).alias("Revenue_Unpaid"),
     ]
 
 
@@ -60,13 +71,13 @@ def segment_risk(v: DataFrame, by: tuple[str, ...] = ("Municipality", "Hotel_Typ
     """Per group: counts and revenue by outcome and the share of revenue failed or charged
     back out of all the group's revenue, highest share first, NULL last."""
     g = v.groupBy(*by).agg(
-        F.count_if(status_is("Success")).cast("long").alias("Total_Bookings_Success"),
-        revenue_where(status_is("Success")).cast("decimal(20,2)").alias("Revenue_Confirmed"),
-        F.count_if(status_is("Failed")).cast("long").alias("Total_Bookings_Failed"),
-        revenue_where(status_is("Failed")).cast("decimal(20,2)").alias("Revenue_Lost"),
-        F.count_if(status_is("Chargeback")).cast("long").alias("Total_Bookings_Chargeback"),
-        revenue_where(status_is("Chargeback")).cast("decimal(20,2)").alias("Revenue_At_Risk"),
-        F.sum(REV).alias("__total"),
+        rows(status_is("Success")).alias("Total_Bookings_Success"),
+        revenue_where(status_is("Success")).alias("Revenue_Confirmed"),
+        rows(status_is("Failed")).alias("Total_Bookings_Failed"),
+        revenue_where(status_is("Failed")).alias("Revenue_Lost"),
+        rows(status_is("Chargeback")).alias("Total_Bookings_Chargeback"),
+        revenue_where(status_is("Chargeback")).alias("Revenue_At_Risk"),
+        total().alias("__total"),
     )
     rate = round_ratio(F.col("Revenue_Lost") + F.col("Revenue_At_Risk"), F.col("__total"), 2, factor=100)
     return g.withColumn("Risk_Rate_Percentage", rate).drop("__total").orderBy(F.desc_nulls_last("Risk_Rate_Percentage"))
@@ -75,9 +86,9 @@ def segment_risk(v: DataFrame, by: tuple[str, ...] = ("Municipality", "Hotel_Typ
 def order_value(v: DataFrame, by: str = STATUS) -> DataFrame:
     """Per group: all rows, mean of the non-NULL amounts and their total, both to 1 place."""
     return v.groupBy(by).agg(
-        F.count(F.lit(1)).alias("Total_Bookings"),
-        round_ratio(F.sum(REV), F.count(REV), 1).alias("AOV"),
-        F.round(F.sum(REV), 1).cast("double").alias("Total_Expected_Revenue"),
+        rows().alias("Total_Bookings"),
+        round_ratio(total(), rows(F.col(REV).isNotNull()), 1).alias("AOV"),
+        F.round(total(), 1).cast("double").alias("Total_Expected_Revenue"),
     )
 
 
@@ -89,12 +100,12 @@ def funnel(v: DataFrame, net: str = "subtract_chargebacks") -> DataFrame:
     """
     s, c = status_is("Success"), status_is("Chargeback")
     a = v.agg(
-        F.count(F.lit(1)).alias("n"),
-        F.sum(REV).alias("vol"),
-        F.count_if(s).alias("ns"),
-        F.round(F.sum(F.when(s, F.col(REV))), 1).alias("vs"),
-        F.count_if(c).alias("nc"),
-        F.round(F.sum(F.when(c, F.col(REV))), 1).alias("vc"),
+        rows().alias("n"),
+        total().alias("vol"),
+        rows(s).alias("ns"),
+        F.round(F.sum(F.when(s, F.col(REV) * F.col(PAYMENTS))).cast("decimal(20,2)"), 1).alias("vs"),
+        rows(c).alias("nc"),
+        F.round(F.sum(F.when(c, F.col(REV) * F.col(PAYMENTS))).cast("decimal(20,2)"), 1).alias("vc"),
     )
     if net == "success_only":
         net_n, net_v = F.col("ns"), F.col("vs")
@@ -118,10 +129,11 @@ def funnel(v: DataFrame, net: str = "subtract_chargebacks") -> DataFrame:
 def join_loss(bookings: DataFrame, hotels: DataFrame, payments: DataFrame) -> DataFrame:
     """Per hotel code that matches no hotel: the view rows and revenue an inner join drops."""
     lost = bookings.join(broadcast_if_small(hotels.select("Hotel_ID").distinct()), "Hotel_ID", "left_anti")
-    rows = join_payments(lost.select("Booking_ID", "Hotel_ID", "Total_Amount"), payments)
-    return rows.groupBy("Hotel_ID").agg(
-        F.count(F.lit(1)).alias("Lost_Rows"),
-        F.sum("Total_Amount").cast("decimal(20,2)").alias("Lost_Revenue"),
+    counted = join_spread_nulls(lost.select("Booking_ID", "Hotel_ID", "Total_Amount"), payments_per_booking(payments), "Booking_ID", "__ref")
+    n = F.coalesce("__payments", F.lit(1))
+    return counted.groupBy("Hotel_ID").agg(
+        F.sum(n).alias("Lost_Rows"),
+        F.sum(F.col("Total_Amount") * n).cast("decimal(20,2)").alias("Lost_Revenue"),
     )
 
 
@@ -134,11 +146,11 @@ def outcome_rates(v: DataFrame, by: str = "Municipality") -> DataFrame:
     risky = status_is("Failed") | status_is("Chargeback")
     g = v.rollup(by).agg(
         F.grouping(by).alias("__g"),
-        F.count(F.lit(1)).alias("Rows"),
-        F.count_if(status_is("Success")).alias("__s"),
-        F.count_if(risky).alias("__r"),
+        rows().alias("Rows"),
+        rows(status_is("Success")).alias("__s"),
+        rows(risky).alias("__r"),
         revenue_where(risky).alias("__rv"),
-        F.sum(REV).alias("__tv"),
+        total().alias("__tv"),
     )
     return g.select(
         F.col(by),
@@ -153,14 +165,15 @@ def outcome_rates(v: DataFrame, by: str = "Municipality") -> DataFrame:
 def order_value_lift(v: DataFrame, baseline: str = "Success") -> DataFrame:
     """Each status's average order value against the baseline status's, as a lift in %.
 
-    The baseline's sum and count are scalar subqueries; the lift is computed exactly as
-    100 * (sum_g * n_b - sum_b * n_g) / (n_g * sum_b) and rounded once.
+    The baseline is found among the few rows that are left after grouping; the lift is computed
+    exactly as 100 * (sum_g * n_b - sum_b * n_g) / (n_g * sum_b) and rounded once.
     """
-    base = v.filter(status_is(baseline))
-    sb = base.agg(F.sum(REV)).scalar()
-    nb = base.agg(F.count(REV)).scalar()
-    g = v.groupBy(STATUS).agg(F.sum(REV).alias("__s"), F.count(REV).alias("__n"))
-    g = g.withColumn("__sb", sb).withColumn("__nb", nb)
+    g = v.groupBy(STATUS).agg(total().alias("__s"), rows(F.col(REV).isNotNull()).alias("__n"))
+    everywhere = Window.partitionBy(F.lit(0))
+    g = g.withColumns({
+        "__sb": F.max(F.when(status_is(baseline), F.col("__s"))).over(everywhere),
+        "__nb": F.coalesce(F.max(F.when(status_is(baseline), F.col("__n"))).over(everywhere), F.lit(0)),
+    })
     lift = round_ratio(F.col("__s") * F.col("__nb") - F.col("__sb") * F.col("__n"), F.col("__n") * F.col("__sb"), 1, 100)
     return g.select(
         STATUS,
@@ -174,9 +187,9 @@ def revenue_rollup(v: DataFrame) -> DataFrame:
     """Revenue by outcome per (hotel type, town), per type and in total, with a Level."""
     g = v.rollup("Hotel_Type", "Municipality").agg(
         F.grouping_id("Hotel_Type", "Municipality").alias("__gid"),
-        F.count(F.lit(1)).alias("Rows"),
+        rows().alias("Rows"),
         *[c for c in _buckets()[:3]],
-        F.sum(REV).cast("decimal(20,2)").alias("Revenue_Total"),
+        total().alias("Revenue_Total"),
     )
     level = F.when(F.col("__gid") == 0, 2).when(F.col("__gid") == 1, 1).otherwise(0).cast("int")
     return g.select(
@@ -194,7 +207,7 @@ def monthly_confirmed(v: DataFrame, by: str = "Municipality") -> DataFrame:
     m = (
         v.filter(F.col("Booking_Date").isNotNull())
         .groupBy(by, F.trunc("Booking_Date", "month").alias("Month"))
-        .agg(F.count(F.lit(1)).alias("Bookings"), revenue_where(status_is("Success")).cast("decimal(20,2)").alias("Revenue_Confirmed"))
+        .agg(rows().alias("Bookings"), revenue_where(status_is("Success")).alias("Revenue_Confirmed"))
     )
     w = Window.partitionBy(by).orderBy("Month").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     return m.withColumn("Running_Confirmed", F.sum("Revenue_Confirmed").over(w).cast("decimal(30,2)"))

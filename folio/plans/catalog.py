@@ -1,13 +1,15 @@
-"""The reports exported by the nightly run, each a function of the view, the clean
-bookings, the hotel dimension and the raw payments."""
+"""The reports exported by the nightly run, each a function of its ``Sources``."""
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
-from folio.operators import fraud, quality, revenue
+from folio.operators import fraud, quality, revenue, review
+from folio.operators.view import PAYMENTS
 
 
 def csv_ready(df: DataFrame) -> DataFrame:
@@ -16,40 +18,77 @@ def csv_ready(df: DataFrame) -> DataFrame:
                        for f in df.schema.fields])
 
 
+@dataclass(frozen=True)
+class Sources:
+    """What reports are made from: the analytical view, its form with counted payments for totals,
+    clean bookings, hotels, raw payments and raw bookings."""
+
+    view: DataFrame
+    totals: DataFrame
+    bookings: DataFrame
+    hotels: DataFrame
+    payments: DataFrame
+    raw: DataFrame
+
+
 def _activity(v: DataFrame) -> DataFrame:
-    return fraud.linked_activity(v, fraud.ip_blacklist(v))
-
-
-VIEW_REPORTS = {
-    "revenue_by_status": lambda v, b, h, p: revenue.revenue_buckets(v),
-    "financial_reconciliation": lambda v, b, h, p: revenue.reconcile(v, b),
-    "location_risk": lambda v, b, h, p: revenue.segment_risk(v),
-    "average_order_value": lambda v, b, h, p: revenue.order_value(v),
-    "payment_funnel": lambda v, b, h, p: revenue.funnel(v),
-    "join_loss_audit": lambda v, b, h, p: revenue.join_loss(b, h, p),
-    "payment_outcome_rates": lambda v, b, h, p: revenue.outcome_rates(v),
-    "order_value_lift": lambda v, b, h, p: revenue.order_value_lift(v),
-    "revenue_rollup": lambda v, b, h, p: revenue.revenue_rollup(v),
-    "monthly_revenue_by_town": lambda v, b, h, p: revenue.monthly_confirmed(v),
-    "daily_booking_volume": lambda v, b, h, p: revenue.daily_volume(b),
-    "room_nights_by_hotel_month": lambda v, b, h, p: revenue.room_nights(b),
-    "payment_coverage_by_hotel": lambda v, b, h, p: revenue.payment_coverage(b, p),
-    "unpaid_bookings": lambda v, b, h, p: revenue.unpaid(b, p),
-    "guest_risk": lambda v, b, h, p: fraud.guest_risk(v),
-    "ip_blacklist": lambda v, b, h, p: fraud.ip_blacklist(v),
-    "blacklisted_ip_activity": lambda v, b, h, p: _activity(v),
-    "high_value_alerts": lambda v, b, h, p: fraud.high_value_alerts(v),
-    "revenue_per_night": lambda v, b, h, p: fraud.unit_revenue(v),
-    "chargeback_profile": lambda v, b, h, p: fraud.risk_profile(v),
-    "chargeback_cadence": lambda v, b, h, p: fraud.cadence(v),
-    "ip_identity_reuse": lambda v, b, h, p: fraud.identity_reuse(_activity(v)),
-    "strong_auth_candidates": lambda v, b, h, p: fraud.step_up(v),
-    "high_risk_origin_ips": lambda v, b, h, p: fraud.high_risk_origins(v),
-    "country_method_risk": lambda v, b, h, p: fraud.country_method_risk(v),
-    "guest_booking_history": lambda v, b, h, p: fraud.guest_history(v),
-    "top_shared_ips": lambda v, b, h, p: fraud.top_shared_ips(p, b),
-    "hotel_master_duplicates": lambda v, b, h, p: csv_ready(quality.listed_twice(h)),
-    "double_paid_bookings": lambda v, b, h, p: csv_ready(quality.double_paid(p)),
-    "retry_recovery": lambda v, b, h, p: quality.retry_recovery(p),
-    "orphan_payment_count": lambda v, b, h, p: quality.orphan_count(p, b),
+    return fraud.linked_activity(fraud.payments_from(v, fraud.ip_blacklist(v)))
+
+
+REPORTS = {
+    "analytics_view": lambda s: s.view,
+    "revenue_by_status": lambda s: revenue.revenue_buckets(s.totals),
+    "financial_reconciliation": lambda s: revenue.reconcile(s.totals, s.bookings),
+    "location_risk": lambda s: revenue.segment_risk(s.totals),
+    "average_order_value": lambda s: revenue.order_value(s.totals),
+    "payment_funnel": lambda s: revenue.funnel(s.totals),
+    "join_loss_audit": lambda s: revenue.join_loss(s.bookings, s.hotels, s.payments),
+    "payment_outcome_rates": lambda s: revenue.outcome_rates(s.totals),
+    "order_value_lift": lambda s: revenue.order_value_lift(s.totals),
+    "revenue_rollup": lambda s: revenue.revenue_rollup(s.totals),
+    "monthly_revenue_by_town": lambda s: revenue.monthly_confirmed(s.totals),
+    "daily_booking_volume": lambda s: revenue.daily_volume(s.bookings),
+    "room_nights_by_hotel_month": lambda s: revenue.room_nights(s.bookings),
+    "payment_coverage_by_hotel": lambda s: revenue.payment_coverage(s.bookings, s.payments),
+    "unpaid_bookings": lambda s: revenue.unpaid(s.bookings, s.payments),
+    "guest_risk": lambda s: fraud.guest_risk(s.view),
+    "ip_blacklist": lambda s: fraud.ip_blacklist(s.view),
+    "blacklisted_ip_activity": lambda s: _activity(s.view),
+    "high_value_alerts": lambda s: fraud.high_value_alerts(s.view),
+    "revenue_per_night": lambda s: fraud.unit_revenue(s.view),
+    "chargeback_profile": lambda s: fraud.risk_profile(s.view),
+    "chargeback_cadence": lambda s: fraud.cadence(s.view),
+    "ip_identity_reuse": lambda s: fraud.identity_reuse(_activity(s.view)),
+    "strong_auth_candidates": lambda s: fraud.step_up(s.view),
+    "high_risk_origin_ips": lambda s: fraud.high_risk_origins(s.view),
+    "country_method_risk": lambda s: fraud.country_method_risk(s.view),
+    "guest_booking_history": lambda s: fraud.guest_history(s.view),
+    "top_shared_ips": lambda s: fraud.top_shared_ips(s.payments, s.bookings),
+    "hotel_master_duplicates": lambda s: quality.listed_twice(s.hotels),
+    "double_paid_bookings": lambda s: quality.double_paid(s.payments),
+    "retry_recovery": lambda s: quality.retry_recovery(s.payments),
+    "orphan_payment_count": lambda s: quality.orphan_count(s.payments, s.raw),
+    "approx_distinct_guests": lambda s: fraud.approx_guests(s.view),
+    "amount_quantiles": lambda s: fraud.amount_quantiles(s.view),
+    "price_band_check": lambda s: review.outside_price_band(s.bookings, s.hotels),
+    "fraud_rule_backtest": lambda s: review.rule_backtest(s.view.withColumn(PAYMENTS, F.lit(1))),
+    "payer_country_mix": lambda s: review.payer_mix(s.view.filter("Country IS NOT NULL").withColumn(PAYMENTS, F.lit(1))),
+    "name_cleaning_changes": lambda s: review.name_changes(s.raw),
+    "orphan_payment_repair": lambda s: review.repair_orphans(s.payments, s.raw),
+    "raw_bookings_profile": lambda s: quality.column_profile(s.raw),
+    "distinct_values": lambda s: quality.distinct_values(s.raw, s.payments),
+    "unknown_hotel_count": lambda s: quality.unknown_hotel_count(s.raw),
+    "missing_name_count": lambda s: quality.missing_name_count(s.raw),
+    "multi_token_names": lambda s: quality.multi_token_names(s.raw),
+    "surname_candidates": lambda s: quality.surname_candidates(s.raw),
+    "unparseable_dates": lambda s: quality.unparseable_dates(s.raw),
+    "malformed_dates": lambda s: quality.malformed_dates(s.raw),
+    "invalid_nights": lambda s: quality.invalid_numbers(s.raw, "Nights", 1),
+    "invalid_amounts": lambda s: quality.invalid_numbers(s.raw, "Total_Amount", 1, reject_comma=True),
+    "invalid_booking_ids": lambda s: quality.invalid_ids(s.raw, "Booking_ID", "BK", 11),
+    "invalid_transaction_ids": lambda s: quality.invalid_ids(s.payments, "Transaction_ID", "TR", 11),
+    "invalid_payment_booking_ids": lambda s: quality.invalid_ids(s.payments, "Booking_ID", "BK", 11),
+    "invalid_ips": lambda s: quality.invalid_ips(s.payments),
+    "duplicate_bookings": lambda s: quality.duplicates(s.raw, "Booking_ID"),
+    "duplicate_transactions": lambda s: quality.duplicates(s.payments, "Transaction_ID"),
 }

@@ -10,12 +10,14 @@ from __future__ import annotations
 from collections.abc import Callable, Iterable
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from folio.functions.expressions import blank
 from folio.operators import cleaning, quality, view
 from folio.operators.feed import merge_status
+from folio.operators.review import settle
+from folio.plans.catalog import REPORTS, Sources, csv_ready
 from folio.sources import tables as T
 from folio.sources.schemas import BOOKINGS_RAW_SCHEMA
 
@@ -24,10 +26,13 @@ class RowCountMismatch(RuntimeError):
     pass
 
 
-def clean_bookings_job(spark: SparkSession, raw_path: str, out_path: str) -> DataFrame:
-    """Read raw bookings as text, clean every column, publish the typed table as Parquet
+class TotalMismatch(RuntimeError):
+    pass
+
+
+def clean_bookings_job(spark: SparkSession, raw: DataFrame, out_path: str) -> DataFrame:
+    """Take raw bookings as text, clean every column, publish the typed table as Parquet
     (replacing an earlier version) and check that no row was lost or added."""
-    raw = T.read_raw(spark, raw_path, BOOKINGS_RAW_SCHEMA)
     T.save_table(cleaning.clean_bookings(raw), out_path, mode="overwrite")
     published = spark.read.parquet(out_path)
     raw_rows, clean_rows = raw.count(), published.count()
@@ -57,7 +62,7 @@ def merge_payment_status_job(spark: SparkSession, payments: DataFrame, events: D
 
 # ----- incremental upsert of booking batches ---------------------------------------------
 
-MERGE_ORDER = ("Booking_Date", "Total_Amount", "__raw_name", "__raw_nights")
+MERGE_ORDER = ("Booking_Date", "Total_Amount", "__raw_name", "__raw_nights", "__raw_hotel")
 MERGED_COLUMNS = ("Booking_ID", "Hotel_ID", "Customer_Name", "Booking_Date", "Nights", "Total_Amount", "Versions")
 
 
@@ -75,14 +80,14 @@ def _exists(spark: SparkSession, path: str) -> bool:
 
 def _versions(raw: DataFrame) -> DataFrame:
     """Clean rows with the raw name and nights kept for ordering, one row per Booking_ID."""
-    with_raw = raw.withColumn("__raw_name", F.col("Customer_Name")).withColumn("__raw_nights", F.col("Nights"))
-    cleaned = cleaning.clean_bookings(with_raw, keep=("__raw_name", "__raw_nights"))
+    with_raw = raw.withColumns({"__raw_name": F.col("Customer_Name"), "__raw_nights": F.col("Nights"), "__raw_hotel": F.col("Hotel_ID")})
+    cleaned = cleaning.clean_bookings(with_raw, keep=("__raw_name", "__raw_nights", "__raw_hotel"))
     return _best(cleaned.withColumn("Versions", F.lit(1).cast("long")))
 
 
 def _best(rows: DataFrame) -> DataFrame:
-    """Per Booking_ID the kept version (latest date, then greatest amount, raw name and raw
-    nights; NULL lowest) and the number of raw rows merged. A partial aggregation, so a
+    """Per Booking_ID the kept version (latest date, then greatest amount, raw name, raw
+    nights and raw hotel; NULL lowest) and the number of raw rows merged. A partial aggregation, so a
     Booking_ID repeated very often is combined map-side."""
     others = [c for c in ("Hotel_ID", "Customer_Name", "Nights") if c in rows.columns]
     best = rows.groupBy("Booking_ID").agg(
@@ -141,22 +146,51 @@ def merge_bookings(spark: SparkSession, batches: Iterable[tuple[str, DataFrame]]
     return result
 
 
+# ----- ledger and intake -------------------------------------------------------------------
+
+def settled_bookings_job(spark: SparkSession, raw: DataFrame, payments: DataFrame, events: DataFrame, out_dir: str) -> DataFrame:
+    """Write the ledger of bookings, each once in its latest version with its final payment outcome,
+    and check that its total is that of the bookings."""
+    T.save_table(_versions(raw.filter(~blank("Booking_ID"))), f"{out_dir}/bookings")
+    bookings = spark.read.parquet(f"{out_dir}/bookings")
+    T.save_table(settle(bookings, payments, events), f"{out_dir}/ledger")
+    ledger = spark.read.parquet(f"{out_dir}/ledger")
+    booked, settled = (t.agg(F.sum("Total_Amount")).first()[0] for t in (bookings, ledger))
+    if booked != settled:
+        raise TotalMismatch(f"the ledger adds up to {settled}, the bookings to {booked}")
+    return ledger
+
+
+def csv_intake_job(spark: SparkSession, csv_paths: dict[str, str], out_dir: str) -> DataFrame:
+    """Load headered CSV files by table name and publish them as tables that every report can read.
+
+    Malformed records are set aside with their text in ``malformed``, whose rows are their count. Returns
+    every loaded record as its table's name and its values."""
+    loaded = None
+    for name, path in csv_paths.items():
+        schema = T.TABLE_SCHEMAS[name]
+        T.save_table(T.read_raw(spark, path, schema, "csv"), T.table_path(out_dir, name))
+        T.save_table(T.malformed_records(spark, path, schema), f"{out_dir}/malformed/Table_Name={name}")
+        records = T.load_table(spark, out_dir, name).select(F.lit(name).alias("Table_Name"), F.array(*schema.names).alias("Fields"))
+        loaded = records if loaded is None else loaded.unionByName(records)
+    return loaded
+
+
 # ----- nightly run ------------------------------------------------------------------------
 
 def nightly_reports_run(spark: SparkSession, base_dir: str, out_dir: str,
-                        reports: dict[str, Callable[[DataFrame, DataFrame, DataFrame, DataFrame], DataFrame]] | None = None) -> DataFrame:
-    """Clean, publish the clean table, build the view over it and export every report as
-    headered CSV under ``out_dir/<report>``. Returns the manifest (report, rows written),
-    counted from the exported files."""
-    from folio.plans.catalog import VIEW_REPORTS
-
-    clean_path = f"{out_dir}/bookings_clean"
-    bookings = clean_bookings_job(spark, T.table_path(base_dir, "bookings_raw"), clean_path)
-    hotels = T.hotels(spark, base_dir)
-    payments = T.transactions_raw(spark, base_dir)
-    v = T.register_view(view.enrich(bookings, hotels, payments), "analytics_view")
-    for name, build in (reports or VIEW_REPORTS).items():
-        T.write_csv(build(v, bookings, hotels, payments), f"{out_dir}/reports/{name}")
-    exported = spark.read.option("header", True).csv(f"{out_dir}/reports/*").withColumn("__file", F.input_file_name())
-    report = F.regexp_extract(F.col("__file"), r"/reports/([^/]+)/", 1)
-    return exported.groupBy(report.alias("Report")).agg(F.count(F.lit(1)).alias("Rows"))
+                        reports: dict[str, Callable[[Sources], DataFrame]] = REPORTS) -> DataFrame:
+    """Clean the bookings, build the view once, and export every report as headered CSV under
+    ``out_dir/reports/<report>``. Returns the manifest (report, rows written), empty reports included."""
+    raw, hotels, payments = (T.load_table(spark, base_dir, name) for name in ("bookings_raw", "hotel_master", "transactions_raw"))
+    bookings = clean_bookings_job(spark, raw, f"{out_dir}/bookings_clean")
+    T.save_table(view.enrich(bookings, hotels, payments), f"{out_dir}/analytics_view")
+    T.save_table(view.enrich_counted(bookings, hotels, payments), f"{out_dir}/totals")
+    v = T.register_view(spark.read.parquet(f"{out_dir}/analytics_view"), "analytics_view")
+    sources = Sources(v, spark.read.parquet(f"{out_dir}/totals"), bookings, hotels, payments, raw)
+    manifest = []
+    for name, build in reports.items():
+        written = Observation(name)
+        T.write_csv(csv_ready(build(sources)).observe(written, F.count(F.lit(1)).alias("rows")), f"{out_dir}/reports/{name}")
+        manifest.append((name, written.get["rows"]))
+    return spark.createDataFrame(manifest, "Report string, Rows long")

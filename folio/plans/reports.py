@@ -10,33 +10,50 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from folio.operators import cleaning, fraud, quality, revenue, view
+from folio.operators import cleaning, fraud, quality, revenue, review, view
 from folio.operators.feed import chargeback_lag, current_status, pending_aging, status_mismatches
 from folio.operators.graph import ip_clusters
 from folio.operators.model import chargeback_risk
 from folio.operators.synthetic import synthetic_bookings, synthetic_payments
+from folio.session import work_dir
 from folio.sources import tables as T
 
 
 # ----- shared building blocks -----------------------------------------------------------
 
-def clean(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The clean bookings, computed from the raw table."""
-    return cleaning.clean_bookings(T.bookings_raw(spark, base_dir))
+def clean(spark: SparkSession, base_dir: str, *columns: str) -> DataFrame:
+    """The clean bookings, computed from the raw table: Booking_ID and the named columns, or all."""
+    return cleaning.clean_bookings(T.bookings_raw(spark, base_dir), columns=columns or cleaning.CLEANED)
 
 
 def analytics_view(spark: SparkSession, base_dir: str) -> DataFrame:
     """The analytical view, registered as ``analytics_view`` for SQL reports."""
-    v = view.enrich(clean(spark, base_dir), T.hotels(spark, base_dir), T.transactions_raw(spark, base_dir))
-    return T.register_view(v, "analytics_view")
+    return T.register_view(_view(spark, base_dir), "analytics_view")
 
 
 def analytics_view_known_hotels(spark: SparkSession, base_dir: str) -> DataFrame:
     return view.enrich(clean(spark, base_dir), T.hotels(spark, base_dir), T.transactions_raw(spark, base_dir), hotel_join="inner")
 
 
-def _view(spark: SparkSession, base_dir: str) -> DataFrame:
-    return view.enrich(clean(spark, base_dir), T.hotels(spark, base_dir), T.transactions_raw(spark, base_dir))
+def _view(spark: SparkSession, base_dir: str, *columns: str) -> DataFrame:
+    """The view with the named booking columns, or all; hotels and payments are always joined."""
+    bookings = clean(spark, base_dir, *(("Hotel_ID", *columns) if columns else ()))
+    return view.enrich(bookings, T.hotels(spark, base_dir), T.transactions_raw(spark, base_dir))
+
+
+def _totals(spark: SparkSession, base_dir: str, *columns: str) -> DataFrame:
+    """The view for totals of revenue, with counted payments."""
+    bookings = clean(spark, base_dir, "Hotel_ID", "Total_Amount", *columns)
+    return view.enrich_counted(bookings, T.hotels(spark, base_dir), T.transactions_raw(spark, base_dir))
+
+
+def _listed_activity(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Bookings paid from blacklisted addresses. The blacklist is written once and then read twice."""
+    work_dir(spark)
+    listed = ip_blacklist(spark, base_dir).checkpoint()
+    payments = fraud.payments_from(T.transactions_raw(spark, base_dir), listed)
+    bookings = clean(spark, base_dir, "Hotel_ID", "Customer_Name", "Booking_Date", "Total_Amount")
+    return fraud.linked_activity(view.enrich(bookings, T.hotels(spark, base_dir), payments))
 
 
 # ----- cleaning steps -------------------------------------------------------------------
@@ -142,7 +159,7 @@ def missing_name_count(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def orphan_payment_count(spark: SparkSession, base_dir: str) -> DataFrame:
-    return quality.orphan_count(T.transactions_raw(spark, base_dir), clean(spark, base_dir))
+    return quality.orphan_count(T.transactions_raw(spark, base_dir), T.bookings_raw(spark, base_dir))
 
 
 def raw_bookings_profile(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -164,59 +181,59 @@ def retry_recovery(spark: SparkSession, base_dir: str) -> DataFrame:
 # ----- revenue --------------------------------------------------------------------------
 
 def revenue_by_status(spark: SparkSession, base_dir: str) -> DataFrame:
-    return revenue.revenue_buckets(_view(spark, base_dir))
+    return revenue.revenue_buckets(_totals(spark, base_dir))
 
 
 def financial_reconciliation(spark: SparkSession, base_dir: str) -> DataFrame:
-    return revenue.reconcile(_view(spark, base_dir), clean(spark, base_dir))
+    return revenue.reconcile(_totals(spark, base_dir), clean(spark, base_dir, "Total_Amount"))
 
 
 def location_risk(spark: SparkSession, base_dir: str) -> DataFrame:
-    return revenue.segment_risk(_view(spark, base_dir))
+    return revenue.segment_risk(_totals(spark, base_dir))
 
 
 def average_order_value(spark: SparkSession, base_dir: str) -> DataFrame:
-    return revenue.order_value(_view(spark, base_dir))
+    return revenue.order_value(_totals(spark, base_dir))
 
 
 def payment_funnel(spark: SparkSession, base_dir: str) -> DataFrame:
-    return revenue.funnel(_view(spark, base_dir))
+    return revenue.funnel(_totals(spark, base_dir))
 
 
 def join_loss_audit(spark: SparkSession, base_dir: str) -> DataFrame:
-    return revenue.join_loss(clean(spark, base_dir), T.hotels(spark, base_dir), T.transactions_raw(spark, base_dir))
+    return revenue.join_loss(clean(spark, base_dir, "Hotel_ID", "Total_Amount"), T.hotels(spark, base_dir), T.transactions_raw(spark, base_dir))
 
 
 def payment_outcome_rates(spark: SparkSession, base_dir: str) -> DataFrame:
-    return revenue.outcome_rates(_view(spark, base_dir))
+    return revenue.outcome_rates(_totals(spark, base_dir))
 
 
 def order_value_lift(spark: SparkSession, base_dir: str) -> DataFrame:
-    return revenue.order_value_lift(_view(spark, base_dir))
+    return revenue.order_value_lift(_totals(spark, base_dir))
 
 
 def revenue_rollup(spark: SparkSession, base_dir: str) -> DataFrame:
-    return revenue.revenue_rollup(_view(spark, base_dir))
+    return revenue.revenue_rollup(_totals(spark, base_dir))
 
 
 def monthly_revenue_by_town(spark: SparkSession, base_dir: str) -> DataFrame:
-    return revenue.monthly_confirmed(_view(spark, base_dir))
+    return revenue.monthly_confirmed(_totals(spark, base_dir, "Booking_Date"))
 
 
 def daily_booking_volume(spark: SparkSession, base_dir: str) -> DataFrame:
-    return revenue.daily_volume(clean(spark, base_dir))
+    return revenue.daily_volume(clean(spark, base_dir, "Booking_Date", "Total_Amount"))
 
 
 def room_nights_by_hotel_month(spark: SparkSession, base_dir: str) -> DataFrame:
-    return revenue.room_nights(clean(spark, base_dir))
+    return revenue.room_nights(clean(spark, base_dir, "Hotel_ID", "Booking_Date", "Nights"))
 
 
 def payment_coverage_by_hotel(spark: SparkSession, base_dir: str) -> DataFrame:
-    return revenue.payment_coverage(clean(spark, base_dir), T.transactions_raw(spark, base_dir))
+    return revenue.payment_coverage(clean(spark, base_dir, "Hotel_ID", "Total_Amount"), T.transactions_raw(spark, base_dir))
 
 
 def unpaid_bookings(spark: SparkSession, base_dir: str) -> DataFrame:
-    return revenue.unpaid(clean(spark, base_dir), T.transactions_raw(spark, base_dir))
+    return revenue.unpaid(clean(spark, base_dir, "Hotel_ID", "Booking_Date", "Total_Amount"), T.transactions_raw(spark, base_dir))
 
 
 # ----- fraud ----------------------------------------------------------------------------
@@ -226,61 +243,59 @@ def guest_risk(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def ip_blacklist(spark: SparkSession, base_dir: str) -> DataFrame:
-    return fraud.ip_blacklist(_view(spark, base_dir))
+    return fraud.ip_blacklist(_view(spark, base_dir, "Hotel_ID"))
 
 
 def blacklisted_ip_activity(spark: SparkSession, base_dir: str) -> DataFrame:
-    v = _view(spark, base_dir)
-    return fraud.linked_activity(v, fraud.ip_blacklist(v))
+    return _listed_activity(spark, base_dir)
 
 
 def high_value_alerts(spark: SparkSession, base_dir: str) -> DataFrame:
-    return fraud.high_value_alerts(_view(spark, base_dir))
+    return fraud.high_value_alerts(_view(spark, base_dir, "Customer_Name", "Total_Amount"))
 
 
 def revenue_per_night(spark: SparkSession, base_dir: str) -> DataFrame:
-    return fraud.unit_revenue(_view(spark, base_dir))
+    return fraud.unit_revenue(_view(spark, base_dir, "Nights", "Total_Amount"))
 
 
 def chargeback_profile(spark: SparkSession, base_dir: str) -> DataFrame:
-    return fraud.risk_profile(_view(spark, base_dir))
+    return fraud.risk_profile(_view(spark, base_dir, "Nights", "Total_Amount"))
 
 
 def chargeback_cadence(spark: SparkSession, base_dir: str) -> DataFrame:
-    return fraud.cadence(_view(spark, base_dir))
+    return fraud.cadence(_view(spark, base_dir, "Booking_Date", "Total_Amount"))
 
 
 def ip_identity_reuse(spark: SparkSession, base_dir: str) -> DataFrame:
-    v = _view(spark, base_dir)
-    return fraud.identity_reuse(fraud.linked_activity(v, fraud.ip_blacklist(v)))
+    return fraud.identity_reuse(_listed_activity(spark, base_dir))
 
 
 def strong_auth_candidates(spark: SparkSession, base_dir: str) -> DataFrame:
-    return fraud.step_up(_view(spark, base_dir))
+    return fraud.step_up(_view(spark, base_dir, "Customer_Name", "Nights", "Total_Amount"))
 
 
 def high_risk_origin_ips(spark: SparkSession, base_dir: str) -> DataFrame:
-    return fraud.high_risk_origins(_view(spark, base_dir))
+    return fraud.high_risk_origins(_view(spark, base_dir, "Hotel_ID"))
 
 
 def country_method_risk(spark: SparkSession, base_dir: str) -> DataFrame:
-    return fraud.country_method_risk(_view(spark, base_dir))
+    return fraud.country_method_risk(_view(spark, base_dir, "Hotel_ID"))
 
 
 def guest_booking_history(spark: SparkSession, base_dir: str) -> DataFrame:
-    return fraud.guest_history(_view(spark, base_dir))
+    return fraud.guest_history(_view(spark, base_dir, "Customer_Name", "Booking_Date", "Total_Amount"))
 
 
 def top_shared_ips(spark: SparkSession, base_dir: str) -> DataFrame:
-    return fraud.top_shared_ips(T.transactions_raw(spark, base_dir), clean(spark, base_dir))
+    return fraud.top_shared_ips(T.transactions_raw(spark, base_dir), clean(spark, base_dir, "Customer_Name"))
 
 
 def approx_distinct_guests(spark: SparkSession, base_dir: str) -> DataFrame:
-    return fraud.approx_guests(_view(spark, base_dir))
+    return fraud.approx_guests(_view(spark, base_dir, "Customer_Name"))
 
 
 def amount_quantiles(spark: SparkSession, base_dir: str) -> DataFrame:
-    return fraud.amount_quantiles(_view(spark, base_dir))
+    return fraud.amount_quantiles(_view(spark, base_dir, "Total_Amount"))
 
 
 def ip_booking_clusters(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -291,6 +306,43 @@ def chargeback_risk_model(spark: SparkSession, base_dir: str) -> DataFrame:
     return chargeback_risk(_view(spark, base_dir))
 
 
+# ----- reviews --------------------------------------------------------------------------
+
+def price_band_check(spark: SparkSession, base_dir: str) -> DataFrame:
+    return review.outside_price_band(clean(spark, base_dir, "Hotel_ID", "Nights", "Total_Amount"), T.hotels(spark, base_dir))
+
+
+def payer_country_mix(spark: SparkSession, base_dir: str) -> DataFrame:
+    bookings = clean(spark, base_dir, "Hotel_ID", "Total_Amount")
+    return review.payer_mix(view.enrich_counted(bookings, T.hotels(spark, base_dir), T.transactions_raw(spark, base_dir), by=("Country",)))
+
+
+def name_cleaning_changes(spark: SparkSession, base_dir: str) -> DataFrame:
+    return review.name_changes(T.bookings_raw(spark, base_dir).select("Customer_Name"))
+
+
+def blacklist_hits_by_day(spark: SparkSession, base_dir: str) -> DataFrame:
+    return review.blacklist_hits(T.payment_events(spark, base_dir), T.transactions_raw(spark, base_dir), clean(spark, base_dir, "Booking_Date"))
+
+
+def fraud_rule_backtest(spark: SparkSession, base_dir: str) -> DataFrame:
+    bookings = clean(spark, base_dir, "Hotel_ID", "Nights", "Total_Amount")
+    kinds = ("Transaction_Status", "Country", "Payment_Method")
+    return review.rule_backtest(view.enrich_counted(bookings, T.hotels(spark, base_dir), T.transactions_raw(spark, base_dir), by=kinds))
+
+
+def booking_lead_time(spark: SparkSession, base_dir: str) -> DataFrame:
+    return review.lead_times(clean(spark, base_dir, "Hotel_ID"), T.hotels(spark, base_dir), T.transactions_raw(spark, base_dir), T.reservations(spark, base_dir))
+
+
+def ip_payment_velocity(spark: SparkSession, base_dir: str) -> DataFrame:
+    return review.payment_velocity(T.transactions_raw(spark, base_dir), T.payment_events(spark, base_dir))
+
+
+def orphan_payment_repair(spark: SparkSession, base_dir: str) -> DataFrame:
+    return review.repair_orphans(T.transactions_raw(spark, base_dir), T.bookings_raw(spark, base_dir))
+
+
 # ----- payment feed (batch) -------------------------------------------------------------
 
 def current_payment_status(spark: SparkSession, base_dir: str) -> DataFrame:

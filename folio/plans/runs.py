@@ -20,7 +20,7 @@ from folio.streaming import feed as S
 
 def clean_bookings_job(spark: SparkSession, base_dir: str) -> DataFrame:
     out = state_path(spark, "clean_bookings", base_dir)
-    return jobs.clean_bookings_job(spark, T.table_path(base_dir, "bookings_raw"), f"{out}/bookings_clean")
+    return jobs.clean_bookings_job(spark, T.bookings_raw(spark, base_dir), f"{out}/bookings_clean")
 
 
 def audit_bookings_job(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -44,6 +44,20 @@ def incremental_bookings_merge(spark: SparkSession, base_dir: str) -> DataFrame:
     return jobs.merge_new_files(spark, path, f"{state_path(spark, 'incremental_bookings_merge', base_dir)}/bookings")
 
 
+def settled_bookings_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    sources = (T.bookings_raw(spark, base_dir), T.transactions_raw(spark, base_dir), T.payment_events(spark, base_dir))
+    return jobs.settled_bookings_job(spark, *sources, state_path(spark, "settled_bookings", base_dir))
+
+
+def csv_intake_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Write the base tables as CSV, take them in again and publish them under the work folder."""
+    out = state_path(spark, "csv_intake", base_dir)
+    paths = {name: T.table_path(f"{out}/csv", name, "csv") for name in ("hotel_master", "bookings_raw", "transactions_raw")}
+    for name, path in paths.items():
+        T.write_csv(T.load_table(spark, base_dir, name), path)
+    return jobs.csv_intake_job(spark, paths, f"{out}/tables")
+
+
 def nightly_reports_run(spark: SparkSession, base_dir: str) -> DataFrame:
     return jobs.nightly_reports_run(spark, base_dir, state_path(spark, "nightly_reports", base_dir))
 

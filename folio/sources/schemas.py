@@ -37,6 +37,15 @@ PAYMENT_EVENTS_SCHEMA = StructType(
     ]
 )
 
+RESERVATIONS_SCHEMA = StructType(
+    [
+        StructField("Booking_ID", StringType(), True),
+        StructField("Created_At", TimestampType(), True),
+        StructField("Changed_At", TimestampType(), True),
+        StructField("Check_In", DateType(), True),
+        StructField("Check_Out", DateType(), True),
+    ]
+)
 AMOUNT = DecimalType(10, 2)
 
 BOOKINGS_CLEAN_SCHEMA = StructType(

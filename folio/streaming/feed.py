@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from folio.functions.expressions import MICROS_PER_HOUR, MICROS_PER_SECOND, utc_date, whole_units_between
-from folio.operators.feed import current_status, first_received, is_status
+from folio.operators.feed import current_status, first_received, is_status, payment_addresses
 from folio.sources.schemas import PAYMENT_EVENTS_SCHEMA
 from folio.streaming.tables import BATCH, init_table, read_all, write_batch
 
@@ -67,17 +67,6 @@ def chargebacks_per_day_stream(spark: SparkSession, feed_path: str, state_dir: s
         F.count(F.lit(1)).alias("Chargebacks"), F.countDistinct("Transaction_ID").alias("Payments"))
 
 
-def payment_addresses(payments: DataFrame) -> DataFrame:
-    """Distinct (payment, trimmed address) pairs with a usable address."""
-    ip = F.trim(F.col("IP_Address"))
-    return (
-        payments.select("Transaction_ID", ip.alias("IP_Address"))
-        .filter(F.col("Transaction_ID").isNotNull() & F.col("IP_Address").isNotNull() & (F.col("IP_Address") != F.lit(""))
-                & ~F.contains(F.col("IP_Address"), F.lit(",")))
-        .distinct()
-    )
-
-
 def dynamic_ip_blacklist_stream(spark: SparkSession, feed_path: str, payments: DataFrame, state_dir: str) -> DataFrame:
     """Addresses of charged-back payments, growing as chargebacks arrive: first chargeback
     time and number of distinct chargeback events per address."""

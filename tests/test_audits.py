@@ -33,7 +33,7 @@ def _view(spark, bookings, payments, hotels=(("SAN1", "Borgoluce", "Luxury Hotel
     b = spark.createDataFrame(bookings, BOOKINGS_CLEAN_SCHEMA)
     p = spark.createDataFrame(payments, TRANSACTIONS_RAW_SCHEMA)
     h = spark.createDataFrame(list(hotels), HOTEL_SCHEMA)
-    return b, h, p, view.enrich(b, h, p)
+    return b, h, p, view.enrich_counted(b, h, p)
 
 
 def test_unpaid_booking_is_kept_and_counted(spark):
@@ -53,6 +53,19 @@ def test_reconciliation_exposes_fanout_and_unlisted_status(spark):
     assert (r.View_Revenue_Totals, r.Bookings_Clean_Totals) == (Decimal("200.00"), Decimal("200.00"))
 
 
+def test_empty_ids_pair_up_and_add_up(spark):
+    bookings = [(i, "SAN1", "A B", None, 1, Decimal("10.00")) for i in ["", None, "BK_1"] for _ in range(70)]
+    payments = [(f"T{n}", i, "PayPal", "IT", "Success", "1") for n, i in enumerate(["", None, "BK_1"] * 3)]
+    b, h, p, totals = _view(spark, bookings, payments)
+    v = view.enrich(b, h, p)
+    # 70 bookings by 3 payments for each of the two IDs that match, and 70 that never match.
+    assert v.count() == 70 * 3 * 2 + 70
+    assert v.filter("Booking_ID = ''").groupBy("Transaction_ID").count().filter("count = 70").count() == 3
+    assert totals.count() == 3 * 70
+    assert revenue.revenue_buckets(totals).first()[:1] == (Decimal("4200.00"),)
+    assert revenue.order_value(totals).agg({"Total_Bookings": "sum"}).first()[0] == v.count()
+
+
 def test_segment_risk_with_only_null_amount(spark):
     _, _, _, v = _view(spark, [("BK_1", "SAN1", "A B", None, 1, None)], [("T1", "BK_1", "PayPal", "IT", "Success", "1")])
     r = revenue.segment_risk(v).first()
@@ -88,8 +101,9 @@ def test_blacklist_matches_empty_but_not_null(spark):
     bookings = [(f"BK_{i}", "SAN1", "A", None, 1, Decimal("10")) for i in range(4)]
     payments = [("T0", "BK_0", "PayPal", "US", "Chargeback", ""), ("T1", "BK_1", "PayPal", "US", "Success", ""),
                 ("T2", "BK_2", "PayPal", "US", "Chargeback", None), ("T3", "BK_3", "PayPal", "US", "Success", None)]
-    _, _, _, v = _view(spark, bookings, payments)
-    hits = fraud.linked_activity(v, fraud.ip_blacklist(v)).collect()
+    b, h, p, _ = _view(spark, bookings, payments)
+    listed = fraud.ip_blacklist(view.enrich(b, h, p))
+    hits = fraud.linked_activity(view.enrich(b, h, fraud.payments_from(p, listed))).collect()
     assert sorted(r.Transaction_Status for r in hits) == ["Chargeback", "Success"]
 
 

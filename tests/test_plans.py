@@ -30,6 +30,13 @@ def test_filters_and_columns_reach_the_scan(spark, data_root):
     assert "PushedFilters: [IsNotNull(Booking_ID), EqualTo(Booking_ID,BK_1000000001)]" in plan(v)
 
 
+def test_reports_read_only_the_columns_they_need(spark, data_root):
+    base = f"{data_root}/sf0.001"
+    for q in (reports.revenue_by_status, reports.location_risk, reports.financial_reconciliation, reports.order_value_lift,
+              reports.unpaid_bookings, reports.daily_booking_volume, reports.ip_blacklist, reports.payment_funnel):
+        assert "Customer_Name" not in plan(q(spark, base))
+
+
 def test_hotels_are_broadcast(spark, data_root):
     assert "BroadcastExchange" in plan(reports.location_risk(spark, f"{data_root}/sf0.001"))
 
