@@ -22,7 +22,6 @@ from __future__ import annotations
 
 import hashlib
 import os
-import re
 from collections import Counter
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
@@ -37,14 +36,13 @@ from sentencepiece import SentencePieceProcessor
 from folio.llm.tables import table
 
 MODEL = "piece_bpe_32k.model"
-WORD = re.compile(r" ?[^ \n]+|[ \n]")
 # Words of the lexicon, and the longest that it takes in.
 LEXICON_SIZE, LONGEST = 200_000, 24
 # A word must occur this often in one batch of documents to be counted for the lexicon.
 LEAST = 3
 # More than the ranks of any word's pieces add up to.
 RANK_WEIGHT = 1e7
-# Paths of rare words that a task remembers before it starts afresh.
+# Paths of rare words that a worker remembers, from task to task, before it starts afresh.
 REMEMBERED = 400_000
 
 
@@ -61,9 +59,17 @@ class Vocabulary:
         return max(map(len, self.pieces))
 
     @cached_property
-    def prefixes(self) -> frozenset[str]:
-        """What some piece begins with: a substring that is not among them can't grow into a piece."""
-        return frozenset(piece[:i] for piece in self.pieces for i in range(1, len(piece) + 1))
+    def tree(self) -> dict:
+        """The pieces by their characters: each leads to (what may follow, score, id), where the id
+        is -1 if only longer pieces go on from here."""
+        nodes: dict[str, list] = {"": [{}, 0.0, -1]}
+        for piece, (score, i) in self.pieces.items():
+            for end in range(1, len(piece) + 1):
+                if piece[:end] not in nodes:
+                    nodes[piece[:end]] = [{}, 0.0, -1]
+                    nodes[piece[: end - 1]][0][piece[end - 1]] = nodes[piece[:end]]
+            nodes[piece][1:] = score, i
+        return nodes[""][0]
 
     @cached_property
     def byte_score(self) -> float:
@@ -90,25 +96,36 @@ def read_vocabulary(model_file: str) -> Vocabulary:
     return Vocabulary(pieces, byte_ids, content)
 
 
+def cut(text: str) -> list[str]:
+    """The words of a text, each with the blank before it; line breaks and further blanks stand alone."""
+    words = []
+    for line in text.split("\n"):
+        first, *others = line.split(" ")
+        words += ["\n", first] if first else ["\n"]
+        words += [" " + word for word in others]
+    return words[1:]
+
+
 def best_path(word: str, vocabulary: Vocabulary) -> list[int]:
     """The ids of the best path through a word's lattice."""
-    pieces, prefixes, n = vocabulary.pieces, vocabulary.prefixes, len(word)
+    tree, pieces, longest, n = vocabulary.tree, vocabulary.pieces, vocabulary.longest, len(word)
     scores, before, last = [0.0] + [-np.inf] * n, [0] * (n + 1), [-1] * (n + 1)
     for start in range(n):
-        so_far = scores[start]
+        so_far, following, end = scores[start], tree, start
         if word[start] not in pieces:
             spelled = so_far + vocabulary.byte_score
             if spelled >= scores[start + 1]:
                 scores[start + 1], before[start + 1], last[start + 1] = spelled, start, -1
-        for end in range(start + 1, n + 1):
-            part = word[start:end]
-            edge = pieces.get(part)
-            if edge is not None:
-                score = so_far + edge[0]
-                if score >= scores[end]:
-                    scores[end], before[end], last[end] = score, start, edge[1]
-            elif part not in prefixes:
+        for character in word[start : start + longest]:
+            node = following.get(character)
+            if node is None:
                 break
+            end += 1
+            following, score, i = node
+            if i >= 0:
+                score += so_far
+                if score >= scores[end]:
+                    scores[end], before[end], last[end] = score, start, i
     ids: list[int] = []
     while n:
         start = before[n]
@@ -121,7 +138,7 @@ def _frequent_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
     for batch in batches:
         counts: Counter = Counter()
         for text in batch.column(0):
-            counts.update(WORD.findall(" " + (text.as_py() or "")))
+            counts.update(cut(" " + (text.as_py() or "")))
         often = [(w, n) for w, n in counts.items() if n >= LEAST and len(w) <= LONGEST]
         yield pa.RecordBatch.from_arrays([pa.array([w for w, _ in often], pa.string()), pa.array([n for _, n in often], pa.int64())], names=["word", "n"])
 
@@ -174,7 +191,7 @@ class Encoder:
             return []
         ids: list[int] = []
         known, rare = self.lexicon.get, self.rare
-        for word in WORD.findall(" " + text):
+        for word in cut(" " + text):
             path = known(word) or rare.get(word)
             if path is None:
                 if len(rare) >= REMEMBERED:
@@ -191,10 +208,10 @@ class Encoder:
 
 def _mapped(docs: DataFrame, vocabulary: Vocabulary, text: str, add: Callable[[Encoder, str | None], tuple], names: list[str], kinds: list[pa.DataType]) -> Callable:
     """Adds columns computed from each text; gives out rows in small batches, as encodings are long."""
-    shared = docs.sparkSession.sparkContext.broadcast((vocabulary, build_lexicon(docs, vocabulary, text)))
+    shared = docs.sparkSession.sparkContext.broadcast(Encoder(vocabulary, build_lexicon(docs, vocabulary, text)))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = Encoder(*shared.value)
+        encoder = shared.value
         for whole in batches:
             for at in range(0, whole.num_rows, 500):
                 batch = whole.slice(at, 500)
