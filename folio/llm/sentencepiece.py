@@ -22,11 +22,14 @@ from __future__ import annotations
 
 import hashlib
 import os
+import re
+from array import array
 from collections import Counter
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from functools import cached_property
 
+import ahocorasick
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -59,17 +62,17 @@ class Vocabulary:
         return max(map(len, self.pieces))
 
     @cached_property
-    def tree(self) -> dict:
-        """The pieces by their characters: each leads to (what may follow, score, id), where the id
-        is -1 if only longer pieces go on from here."""
-        nodes: dict[str, list] = {"": [{}, 0.0, -1]}
+    def finder(self) -> ahocorasick.Automaton:
+        """Finds the pieces in a word; each comes with its length, score and id."""
+        finder = ahocorasick.Automaton()
         for piece, (score, i) in self.pieces.items():
-            for end in range(1, len(piece) + 1):
-                if piece[:end] not in nodes:
-                    nodes[piece[:end]] = [{}, 0.0, -1]
-                    nodes[piece[: end - 1]][0][piece[end - 1]] = nodes[piece[:end]]
-            nodes[piece][1:] = score, i
-        return nodes[""][0]
+            finder.add_word(piece, (len(piece), score, i))
+        finder.make_automaton()
+        return finder
+
+    @cached_property
+    def letters(self) -> frozenset[str]:
+        return frozenset(piece for piece in self.pieces if len(piece) == 1)
 
     @cached_property
     def byte_score(self) -> float:
@@ -97,40 +100,31 @@ def read_vocabulary(model_file: str) -> Vocabulary:
 
 
 def cut(text: str) -> list[str]:
-    """The words of a text, each with the blank before it; line breaks and further blanks stand alone."""
-    words = []
-    for line in text.split("\n"):
-        first, *others = line.split(" ")
-        words += ["\n", first] if first else ["\n"]
-        words += [" " + word for word in others]
-    return words[1:]
+    """The words of a text, each with the blank before it; line breaks and further blanks stand
+    alone. Empty words may stand between them."""
+    if "\0" in text:
+        return re.findall(r" [^ \n]*|\n|[^ \n]+", text)
+    return text.replace(" ", "\0 ").replace("\n", "\0\n\0").split("\0")
 
 
 def best_path(word: str, vocabulary: Vocabulary) -> list[int]:
     """The ids of the best path through a word's lattice."""
-    tree, pieces, longest, n = vocabulary.tree, vocabulary.pieces, vocabulary.longest, len(word)
-    scores, before, last = [0.0] + [-np.inf] * n, [0] * (n + 1), [-1] * (n + 1)
-    for start in range(n):
-        so_far, following, end = scores[start], tree, start
-        if word[start] not in pieces:
-            spelled = so_far + vocabulary.byte_score
-            if spelled >= scores[start + 1]:
-                scores[start + 1], before[start + 1], last[start + 1] = spelled, start, -1
-        for character in word[start : start + longest]:
-            node = following.get(character)
-            if node is None:
-                break
-            end += 1
-            following, score, i = node
-            if i >= 0:
-                score += so_far
-                if score >= scores[end]:
-                    scores[end], before[end], last[end] = score, start, i
+    # By their ends, and of those with the same end the longest first.
+    edges = vocabulary.finder.iter(word)
+    if not vocabulary.letters.issuperset(word):
+        spelled = [(at, (1, vocabulary.byte_score, -1)) for at, c in enumerate(word) if c not in vocabulary.letters]
+        edges = sorted([*edges, *spelled], key=lambda edge: (edge[0], -edge[1][0]))
+    scores, last = [0.0] + [-np.inf] * len(word), [(0, 0.0, 0)] * len(word)
+    for end, edge in edges:
+        score = scores[end + 1 - edge[0]] + edge[1]
+        if score >= scores[end + 1]:
+            scores[end + 1], last[end] = score, edge
     ids: list[int] = []
+    n = len(word)
     while n:
-        start = before[n]
-        ids += [last[n]] if last[n] >= 0 else [vocabulary.byte_ids[b] for b in reversed(word[start:n].encode("utf-8", "surrogatepass"))]
-        n = start
+        length, _, i = last[n - 1]
+        ids += [i] if i >= 0 else [vocabulary.byte_ids[b] for b in reversed(word[n - 1].encode("utf-8", "surrogatepass"))]
+        n -= length
     return ids[::-1]
 
 
@@ -139,7 +133,7 @@ def _frequent_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
         counts: Counter = Counter()
         for text in batch.column(0):
             counts.update(cut(" " + (text.as_py() or "")))
-        often = [(w, n) for w, n in counts.items() if n >= LEAST and len(w) <= LONGEST]
+        often = [(w, n) for w, n in counts.items() if n >= LEAST and 0 < len(w) <= LONGEST]
         yield pa.RecordBatch.from_arrays([pa.array([w for w, _ in often], pa.string()), pa.array([n for _, n in often], pa.int64())], names=["word", "n"])
 
 
@@ -179,30 +173,37 @@ def build_lexicon(docs: DataFrame, vocabulary: Vocabulary, text: str = "text", s
     return {r.word: r.ids for r in encode_words(frequent.repartition("word"), pieces, vocabulary.longest).toLocalIterator()}
 
 
+class Paths(dict):
+    """The ids of each word's best path, as 32-bit numbers. Words that the lexicon lacks are looked
+    into when they are asked for, and remembered for a while."""
+
+    def __init__(self, vocabulary: Vocabulary, lexicon: dict[str, list[int]]):
+        super().__init__((word, array("i", ids).tobytes()) for word, ids in lexicon.items())
+        self[""] = b""
+        self.vocabulary, self.rare = vocabulary, []
+
+    def __missing__(self, word: str) -> bytes:
+        path = array("i", best_path(word, self.vocabulary)).tobytes()
+        if len(word) <= LONGEST:
+            if len(self.rare) >= REMEMBERED:
+                for old in self.rare:
+                    del self[old]
+                self.rare.clear()
+            self.rare.append(word)
+            self[word] = path
+        return path
+
+
 class Encoder:
-    """Encodes and decodes texts; holds the lexicon and remembers other words for a while."""
+    """Encodes and decodes texts."""
 
     def __init__(self, vocabulary: Vocabulary, lexicon: dict[str, list[int]]):
-        self.vocabulary, self.lexicon = vocabulary, lexicon
-        self.rare: dict[str, list[int]] = {}
-
-    def encode(self, text: str | None) -> list[int]:
-        if not text:
-            return []
-        ids: list[int] = []
-        known, rare = self.lexicon.get, self.rare
-        for word in cut(" " + text):
-            path = known(word) or rare.get(word)
-            if path is None:
-                if len(rare) >= REMEMBERED:
-                    rare.clear()
-                path = best_path(word, self.vocabulary)
-                if len(word) <= LONGEST:
-                    rare[word] = path
-            ids += path
-        return ids
-
-    def decode(self, ids: list[int]) -> str:
+        self.vocabulary, self.paths = vocabulary, Paths(vocabulary, lexicon)
+
+    def encode(self, text: str | None) -> np.ndarray:
+        return np.frombuffer(b"".join(map(self.paths.__getitem__, cut(" " + text))) if text else b"", np.int32)
+
+    def decode(self, ids: Iterable[int]) -> str:
         return b"".join(map(self.vocabulary.content.__getitem__, ids))[1:].decode("utf-8", "surrogatepass")
 
 
@@ -223,7 +224,7 @@ def _mapped(docs: DataFrame, vocabulary: Vocabulary, text: str, add: Callable[[E
 
 def encode_documents(docs: DataFrame, model_file: str, text: str = "text") -> DataFrame:
     """Every row with its own columns and ``token_ids``. A NULL or empty text has no tokens."""
-    run = _mapped(docs, read_vocabulary(model_file), text, lambda e, t: (np.array(e.encode(t), np.int32),), ["token_ids"], [pa.list_(pa.int32())])
+    run = _mapped(docs, read_vocabulary(model_file), text, lambda e, t: (e.encode(t),), ["token_ids"], [pa.list_(pa.int32())])
     return docs.mapInArrow(run, docs.withColumn("token_ids", F.array(F.lit(0))).schema)
 
 
@@ -241,7 +242,7 @@ def decode_documents(encoded: DataFrame, model_file: str) -> DataFrame:
 
 def _digest(encoder: Encoder, text: str | None) -> tuple[int, str, bool]:
     ids = encoder.encode(text)
-    return len(ids), hashlib.sha256(np.array(ids, "<i4").tobytes()).hexdigest(), encoder.decode(ids) == (text or "")
+    return len(ids), hashlib.sha256(ids.astype("<i4").tobytes()).hexdigest(), encoder.decode(ids.tolist()) == (text or "")
 
 
 def document_tokens(spark: SparkSession, base_dir: str, model_file: str | None = None) -> DataFrame:
