@@ -152,13 +152,19 @@ def document_languages(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def drop_unidentified(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """The documents that are in some language, with their own columns; those identified as
-    ``und`` go. The decision is made as the rows stream by, so no text is shuffled."""
+    ``und`` go. Where no document has a language label there is nothing to learn profiles from, and
+    only texts that are NULL or have no letter go. The decision is made as the rows stream by, so no
+    text is shuffled."""
     profiles = learn_profiles(docs.filter(~in_fold("doc_id", 4, 2)))
     at = docs.columns.index("text")
 
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         matcher = ProfileMatcher(profiles)
+
+        def stays(text: str | None) -> bool:
+            return matcher.match(text)[0] != UNDETERMINED if profiles else any(map(str.isalpha, text or ""))
+
         for batch in batches:
-            yield batch.filter(pa.array([matcher.match(x.as_py())[0] != UNDETERMINED for x in batch.column(at)], pa.bool_()))
+            yield batch.filter(pa.array([stays(x.as_py()) for x in batch.column(at)], pa.bool_()))
 
     return docs.mapInArrow(keep, docs.schema)
