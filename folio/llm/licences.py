@@ -2,7 +2,7 @@
 
 A text is cut into sentences, each is normalised to lower-case words, and sentences that are known
 from licence texts and notices are replaced by their identifiers. The sequence of identifiers is
-then matched against the rules in order: a rule names the sentences that a licence consists of, in
+then matched against the rules in order: a rule names the passages that a licence consists of, in
 their order, and takes them out of the sequence, so that a longer licence is recognised before a
 shorter one that it contains. Identifiers that no rule takes are reported as leftovers.
 """
@@ -18,8 +18,8 @@ from pyspark.sql import functions as F
 
 from folio.llm.tables import table
 
-# Sentences of licence texts by identifier, in normal form. A name in braces stands for each of its values.
-SENTENCES = {
+# Passages of licence texts by name. Stops count: one that ends a sentence cuts the passage in two.
+PASSAGES = {
     "mit-grant": "permission is hereby granted free of charge to any person obtaining a copy of this software and associated documentation files the software to deal in the software without restriction including without limitation the rights to use copy modify merge publish distribute sublicense and or sell copies of the software and to permit persons to whom the software is furnished to do so subject to the following conditions",
     "mit-notice": "the above copyright notice and this permission notice shall be included in all copies or substantial portions of the software",
     "mit-warranty": "the software is provided as is without warranty of any kind express or implied including but not limited to the warranties of merchantability fitness for a particular purpose and noninfringement",
@@ -28,18 +28,20 @@ SENTENCES = {
     "bsd-source": "redistributions of source code must retain the above copyright notice this list of conditions and the following disclaimer",
     "bsd-binary": "redistributions in binary form must reproduce the above copyright notice this list of conditions and the following disclaimer in the documentation and or other materials provided with the distribution",
     "bsd-names": "neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote products derived from this software without specific prior written permission",
-    "apache-notice": "licensed under the apache license version 2 0 the license you may not use this file except in compliance with the license",
-    "gpl-any-later": "this program is free software you can redistribute it and or modify it under the terms of the gnu general public license as published by the free software foundation either version {gpl} of the license or at your option any later version",
-    "mpl-notice": "this source code form is subject to the terms of the mozilla public license v 2 0",
+    "apache-notice": 'Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except in compliance with the License.',
+    **{
+        f"gpl-any-later:{version}{wording}": f"This program is free software{stop} you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation{pause} either version {version} of the License, or (at your option) any later version."
+        for version in "23" for wording, stop, pause in (("", ":", ","), ("-older", ";", ";"))
+    },
+    "mpl-notice": "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.",
     "unlicense": "this is free and unencumbered software released into the public domain",
-    "named": "{lead} {name}",
 }
 LEADS = (
     "licensed under", "licensed under the", "released under", "released under the", "distributed under the",
     "this work is licensed under", "this work is licensed under the", "this software is released under the",
     "spdx license identifier", "license",
 )
-# Licences by the names that notices give them.
+# Licences by the names that notices and tags give them.
 NAMES = {
     "mit license": "MIT", "mit": "MIT", "isc license": "ISC", "isc": "ISC",
     "apache license version 2 0": "Apache-2.0", "apache license 2 0": "Apache-2.0", "apache 2 0": "Apache-2.0",
@@ -49,8 +51,11 @@ NAMES = {
     "gnu lesser general public license version 3": "LGPL-3.0", "gnu affero general public license version 3": "AGPL-3.0",
     "mozilla public license version 2 0": "MPL-2.0", "mpl 2 0": "MPL-2.0",
     "cc0 1 0": "CC0-1.0", "cc by 4 0": "CC-BY-4.0", "cc by sa 4 0": "CC-BY-SA-4.0", "cc by nc 4 0": "CC-BY-NC-4.0", "cc by nd 4 0": "CC-BY-ND-4.0",
+    "gpl 2 0 only": "GPL-2.0", "gpl 2 0 or later": "GPL-2.0-or-later", "gpl 3 0 only": "GPL-3.0", "gpl 3 0 or later": "GPL-3.0-or-later",
+    "lgpl 3 0": "LGPL-3.0", "lgpl 3 0 only": "LGPL-3.0", "lgpl 3 0 or later": "LGPL-3.0-or-later",
+    "agpl 3 0": "AGPL-3.0", "agpl 3 0 only": "AGPL-3.0", "agpl 3 0 or later": "AGPL-3.0-or-later", "unlicense": "Unlicense",
 }
-# Which sentences make up which licence; the first rule that fits is applied first.
+# Which passages make up which licence; the first rule that fits is applied first.
 RULES = (
     ("BSD-3-Clause", ("bsd-grant", "bsd-source", "bsd-binary", "bsd-names")),
     ("BSD-2-Clause", ("bsd-grant", "bsd-source", "bsd-binary")),
@@ -59,22 +64,53 @@ RULES = (
     ("ISC", ("isc-grant",)),
     ("Apache-2.0", ("apache-notice",)),
     ("GPL-2.0-or-later", ("gpl-any-later:2",)),
+    ("GPL-2.0-or-later", ("gpl-any-later:2-older",)),
     ("GPL-3.0-or-later", ("gpl-any-later:3",)),
+    ("GPL-3.0-or-later", ("gpl-any-later:3-older",)),
     ("MPL-2.0", ("mpl-notice",)),
     ("Unlicense", ("unlicense",)),
     *((licence, (f"named:{licence}",)) for licence in sorted(set(NAMES.values()))),
 )
 
-# A sentence ends at a stop before white space, or at an empty line.
-END = re.compile(r"[.;:!?]+(?=\s|$)|\n\s*\n")
+# A sentence ends at a stop before white space, or at an empty line. The stop of "v. 2.0" ends none.
+END = re.compile(r"[.;:!?]+(?=\s|$)(?!(?<=\b[vV]\.)\s+\d)|\n\s*\n")
 WORDS = re.compile(r"[^\W_]+")
+# "License: MIT" or "SPDX-License-Identifier: MIT OR Apache-2.0", up to a stop or the end of the line.
+TAG = re.compile(r"\b(?:[Ll]icen[cs]e|LICEN[CS]E)(?:-Identifier)?:[ \t]+(\S.*?)(?=[.;:!?]+\s|$)", re.MULTILINE)
+OPERATOR = re.compile(r"\s(?:OR|AND|WITH)\s", re.IGNORECASE)
+
+
+def normal(text: str) -> str:
+    return " ".join(WORDS.findall(text.lower()))
+
+
+def _cut_passages() -> tuple[dict[str, str], dict[str, list[str]]]:
+    """Identifiers by sentence, and the identifiers of each passage. A sentence that several
+    passages have is named after the first."""
+    known: dict[str, str] = {}
+    passages = {}
+    for name, text in PASSAGES.items():
+        sentences = [x for x in map(normal, END.split(text)) if x]
+        passages[name] = [known.setdefault(x, name if len(sentences) == 1 else f"{name}.{n}") for n, x in enumerate(sentences, 1)]
+    return known, passages
+
+
+KNOWN, PARTS = _cut_passages()
 
 
 def known_sentences() -> dict[str, str]:
     """Identifiers by normalised sentence."""
-    known = {text: name for name, text in SENTENCES.items() if "{" not in text}
-    known |= {SENTENCES["gpl-any-later"].format(gpl=v): f"gpl-any-later:{v}" for v in "23"}
-    return known | {SENTENCES["named"].format(lead=lead, name=name): f"named:{licence}" for lead in LEADS for name, licence in NAMES.items()}
+    return KNOWN | {f"{lead} {name}": f"named:{licence}" for lead in LEADS for name, licence in NAMES.items()}
+
+
+def _tag_sentences(tag: re.Match) -> str:
+    """A tag as one sentence for each licence that it names; a tag without a known name as it is."""
+    def name(text: str) -> str:
+        return normal(text.replace("+", " or later")).removeprefix("the ")
+
+    whole = name(tag[1])
+    names = [whole] if whole in NAMES else [x for x in map(name, OPERATOR.split(tag[1])) if x in NAMES]
+    return "\n\n".join(["", *(f"license {x}" for x in names), ""]) if names else tag[0]
 
 
 def sentence_ids(text: str | None, known: dict[str, str]) -> list[str]:
@@ -82,7 +118,7 @@ def sentence_ids(text: str | None, known: dict[str, str]) -> list[str]:
     lines, and may start on a new line after one that lacks its stop."""
     longest = max(map(len, known)) * 2
     found = []
-    for sentence in END.split(text or ""):
+    for sentence in END.split(TAG.sub(_tag_sentences, text or "")):
         lines = sentence.split("\n")
         rest = ""
         match = None
@@ -90,7 +126,7 @@ def sentence_ids(text: str | None, known: dict[str, str]) -> list[str]:
             rest = f"{line} {rest}"
             if len(rest) > longest:
                 break
-            match = known.get(" ".join(WORDS.findall(rest.lower()))) or match
+            match = known.get(normal(rest)) or match
         if match:
             found.append(match)
     return found
@@ -99,7 +135,8 @@ def sentence_ids(text: str | None, known: dict[str, str]) -> list[str]:
 def apply_rules(ids: list[str]) -> tuple[list[str], list[str]]:
     """(licences in the order of the rules, identifiers left over)."""
     rest, licences = list(ids), []
-    for licence, needed in RULES:
+    for licence, passages in RULES:
+        needed = [part for name in passages for part in PARTS.get(name, [name])]
         while True:
             at, places = 0, []
             for name in needed:
