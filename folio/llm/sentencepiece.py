@@ -1,6 +1,6 @@
 """SentencePiece encoding and decoding over a relational lattice.
 
-A text, with one blank put in front, is cut into words that keep the blank before them. The
+A text, with one blank put in front, is cut into words that keep the blanks before them. The
 encoding of a word is its best path through a lattice: each substring that is in the piece table is
 an edge with the piece's score, and a character without a piece becomes its UTF-8 bytes. Of paths
 with the same score the one whose last piece starts later wins.
@@ -14,6 +14,8 @@ shuffled, and the lexicon decides only how fast a word is encoded, never how.
 The scores of a vocabulary that was built by merging pairs are only ranks of merges. There the
 path with the fewest pieces is best, and ranks decide between equals. That is close to what merging
 in order gives, but not always the same; for scores that are log-probabilities the path is the model's own.
+Merging joins the blanks of a run last, when the word behind them has its pieces. So there a run
+scores as its single blanks do, and a little better the fewer pieces it has.
 
 Decoding joins the pieces' bytes and drops the first blank; it gives back every text exactly.
 """
@@ -45,6 +47,8 @@ LEXICON_SIZE, LONGEST = 200_000, 24
 LEAST = 3
 # More than the ranks of any word's pieces add up to.
 RANK_WEIGHT = 1e7
+# What joining two blanks of a run adds: less than any difference of ranks, and exact in sums.
+JOINED = 1 / 32
 # Paths of rare words that a worker remembers, from task to task, before it starts afresh.
 REMEMBERED = 400_000
 
@@ -92,19 +96,25 @@ def read_vocabulary(model_file: str) -> Vocabulary:
             content.append(b"")
         else:
             content.append(piece.encode())
-            if " " not in piece[1:]:
+            # Texts are cut between a word and the blank behind it, so no piece can reach across.
+            if " " not in piece.lstrip(" "):
                 pieces[piece] = (model.get_score(i), i)
     if all(score.is_integer() for score, _ in pieces.values()):
         pieces = {piece: (score - RANK_WEIGHT, i) for piece, (score, i) in pieces.items()}
+        for piece in [p for p in pieces if len(p) > 1 and p.isspace() and " " in pieces]:
+            pieces[piece] = (len(piece) * pieces[" "][0] + (len(piece) - 1) * JOINED, pieces[piece][1])
     return Vocabulary(pieces, byte_ids, content)
 
 
 def cut(text: str) -> list[str]:
-    """The words of a text, each with the blank before it; line breaks and further blanks stand
-    alone. Empty words may stand between them."""
+    """The words of a text, each with all blanks before it; line breaks stand alone, and so do
+    blanks at the end of a line. Empty words may stand between them."""
     if "\0" in text:
-        return re.findall(r" [^ \n]*|\n|[^ \n]+", text)
-    return text.replace(" ", "\0 ").replace("\n", "\0\n\0").split("\0")
+        return re.findall(r" +[^ \n]*|\n|[^ \n]+", text)
+    marked = text.replace(" ", "\0 ")
+    if "  " in text:
+        marked = marked.replace(" \0", " ")
+    return marked.replace("\n", "\0\n\0").split("\0")
 
 
 def best_path(word: str, vocabulary: Vocabulary) -> list[int]:
