@@ -3,12 +3,13 @@
 Every archive file is a tree: its records are hashed, the hashes of the records that start in one
 range of offsets are hashed in order, and those of the ranges give the file's root. Two replicas
 compare roots, then the ranges of the files that differ, then the records of the ranges that
-differ; so a damaged record is found without looking at sound branches.
+differ; so a damaged record is found without looking at sound branches. There records are matched
+by id and hash, not by place, since all that follow a lost or shortened record have moved.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from folio.session import work_dir
@@ -47,23 +48,45 @@ def _differing(ours: DataFrame, theirs: DataFrame, *keys: str) -> DataFrame:
     return ours.join(other, list(keys), "full").filter(~F.col("hash").eqNullSafe(F.col("other_hash")))
 
 
+def _faults(ours: DataFrame, theirs: DataFrame) -> DataFrame:
+    """(file, offset, fault) of the records that are not on both sides. Those with the same id and
+    hash cancel out, wherever they stand; what is left of an id is matched in order."""
+    def offsets(side: str) -> Column:
+        return F.array_sort(F.collect_list(F.when(F.col("side") == side, F.col("offset")))).alias(side)
+
+    def beyond(side: str, other: str) -> Column:
+        return F.slice(side, F.size(other) + 1, F.greatest(F.size(side) - F.size(other), F.lit(0))).alias(side)
+
+    def gathered(side: str) -> Column:
+        return F.array_sort(F.flatten(F.collect_list(side))).alias(side)
+
+    left = (
+        ours.withColumn("side", F.lit("ours")).unionByName(theirs.withColumn("side", F.lit("theirs")))
+        .groupBy("file", "page_id", "hash").agg(offsets("ours"), offsets("theirs")).filter(F.size("ours") != F.size("theirs"))
+        .select("file", "page_id", beyond("ours", "theirs"), beyond("theirs", "ours"))
+        .groupBy("file", "page_id").agg(gathered("ours"), gathered("theirs"))
+        .select("file", F.explode(F.arrays_zip("ours", "theirs")).alias("at")).select("file", "at.*")
+    )
+    fault = F.when(F.col("theirs").isNull(), "missing").when(F.col("ours").isNull(), "extra").otherwise("changed")
+    return left.select("file", F.coalesce("ours", "theirs").alias("offset"), fault.alias("fault"))
+
+
 def audit_replica(ours: DataFrame, theirs: DataFrame, range_bytes: int = RANGE_BYTES) -> DataFrame:
     """One row per file: file, root, replica_root (NULL where a side lacks the file) and damaged,
     the (offset, fault) of its differing records in order; the fault is changed, missing or extra.
+    Offsets are our own, and the replica's for extra records. A record that only moved is sound.
 
-    Both inputs have file, offset and hash of every record. Files without records do not appear."""
+    Both inputs have file, offset, page_id and hash of every record. Files without records do not appear."""
     work_dir(ours.sparkSession)
     sides = []
     for side in (ours, theirs):
-        leaves = side.select("file", F.floor(F.col("offset") / range_bytes).alias("range"), "offset", "hash").checkpoint()
+        leaves = side.select("file", F.floor(F.col("offset") / range_bytes).alias("range"), "offset", "page_id", "hash").checkpoint()
         ranges = _parents(leaves.withColumn("at", F.col("offset")), "file", "range").checkpoint()
         sides.append((leaves, ranges, _parents(ranges.withColumn("at", F.col("range")), "file")))
     (our_leaves, our_ranges, our_roots), (their_leaves, their_ranges, their_roots) = sides
     files = _differing(our_roots, their_roots, "file").select("file")
     ranges = _differing(our_ranges.join(files, "file", "left_semi"), their_ranges.join(files, "file", "left_semi"), "file", "range").select("file", "range")
-    records = _differing(
-        our_leaves.join(ranges, ["file", "range"], "left_semi").drop("range"), their_leaves.join(ranges, ["file", "range"], "left_semi").drop("range"), "file", "offset")
-    fault = F.when(F.col("other_hash").isNull(), "missing").when(F.col("hash").isNull(), "extra").otherwise("changed")
-    damaged = records.groupBy("file").agg(F.array_sort(F.collect_list(F.struct("offset", fault.alias("fault")))).alias("damaged"))
+    records = _faults(*(leaves.join(ranges, ["file", "range"], "left_semi").drop("range") for leaves in (our_leaves, their_leaves)))
+    damaged = records.groupBy("file").agg(F.array_sort(F.collect_list(F.struct("offset", "fault"))).alias("damaged"))
     roots = our_roots.withColumnRenamed("hash", "root").join(their_roots.withColumnRenamed("hash", "replica_root"), "file", "full")
     return roots.join(damaged, "file", "left").select("file", "root", "replica_root", F.coalesce("damaged", F.expr("cast(array() as array<struct<offset: bigint, fault: string>>)")).alias("damaged"))

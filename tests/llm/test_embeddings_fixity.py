@@ -2,6 +2,7 @@
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 pytest.importorskip("folio.llm")
 from folio.llm.embeddings import near_duplicate_vectors
@@ -32,3 +33,17 @@ def test_damage_is_located(spark):
     theirs = ours.filter("page_id is null or page_id != 299").replace(hit.hash, "0" * 64, "hash")
     got = {r.file: [tuple(d) for d in r.damaged] for r in audit_replica(ours, theirs).collect() if r.damaged}
     assert got == {hit.file: [(hit.offset, "changed")], lost.file: [(lost.offset, "missing")]}
+
+
+def test_damage_that_moves_later_records(spark):
+    # Made-up pages; the copy loses one record, cuts one short and has one too many.
+    pages = spark.createDataFrame([(i, f"http://example.com/{i}", "<p>text</p>" * i) for i in range(300)] + [(None, None, None)] * 3, "page_id long, url string, html string")
+    records = warc_records(pages, per_file=100)
+    ours = record_hashes(records)
+    at = {r.page_id: r.offset for r in ours.collect()}
+    cut = F.when(F.col("page_id") == 150, F.expr("substring(record, 1, 90)")).otherwise(F.col("record"))
+    theirs = record_hashes(records.filter("page_id is null or page_id not in (3, 110)").withColumn("record", cut))
+    got = {r.file[-7:]: [tuple(d) for d in r.damaged] for r in audit_replica(ours, theirs).collect() if r.damaged}
+    assert got == {"00.warc": [(at[3], "missing")], "01.warc": [(at[110], "missing"), (at[150], "changed")]}
+    back = {r.file[-7:]: [d.fault for d in r.damaged] for r in audit_replica(theirs, ours).collect() if r.damaged}
+    assert {file: sorted(faults) for file, faults in back.items()} == {"00.warc": ["extra"], "01.warc": ["changed", "extra"]}
