@@ -27,9 +27,9 @@ from folio.operators.components import connected_components
 from folio.session import work_dir
 
 THRESHOLD = 0.9
-# Narrower cells hold fewer chance neighbours and need more tables. With these, a pair at cosine
-# 0.9 shares a cell 19 times in 20 and one at 0.95 practically always.
-TABLES, PROBES, CELL_WIDTH = 10, 3, 1.0
+# Narrower cells hold fewer chance neighbours and need more tables. With these, none of 48,000
+# random pairs at cosines of 0.90 to 0.92 failed to share a cell; with half the tables 1 in 1,200 did.
+TABLES, PROBES, CELL_WIDTH = 40, 3, 1.0
 # Vectors of a cell or group that are compared at once; larger ones are compared block by block.
 BLOCK = 1024
 

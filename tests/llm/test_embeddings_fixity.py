@@ -25,6 +25,18 @@ def test_links_match_all_pairs(spark):
     assert 0.9 * (near.sum() - 120) <= found <= near.sum() - 120
 
 
+def test_lone_pairs_near_the_threshold(spark):
+    draw = np.random.default_rng(5)
+    one, off = draw.normal(size=(2, 1000, 64))
+    one /= np.linalg.norm(one, axis=1, keepdims=True)
+    off -= (one * off).sum(axis=1, keepdims=True) * one
+    cosine = draw.uniform(0.9001, 0.92, size=(1000, 1))
+    other = cosine * one + np.sqrt(1 - cosine**2) * off / np.linalg.norm(off, axis=1, keepdims=True)
+    rows = [(i, p.tolist()) for i, p in enumerate(np.concatenate([one, other]))]
+    got = near_duplicate_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>")).collect()
+    assert {r.vec_id: (r.n_links, r.component_id) for r in got} == {i: (1, i % 1000) for i in range(2000)}
+
+
 def test_damage_is_located(spark):
     pages = spark.createDataFrame([(i, f"http://example.com/{i}", "<p>text</p>" * i) for i in range(300)] + [(None, None, None)], "page_id long, url string, html string")
     ours = record_hashes(warc_records(pages, per_file=100))
