@@ -2,7 +2,8 @@
 
 A message may hold the text it answers, each line led by ``>`` signs, one for each level. The
 quoted passages are hashed in normal form and joined to the messages they come from, first by all
-levels together and else by the latest level alone. So every message finds the one it answers,
+levels together, else by the latest level alone, and else by single paragraphs, as many replies quote
+only a part. So every message finds the one it answers,
 messages are gathered under the first of their conversation, and the quotes can go.
 """
 
@@ -43,28 +44,64 @@ def _digest(passages: Column) -> Column:
     return F.when(F.length(F.array_join(passages, "")) > 0, F.sha2(F.array_join(passages, "\n"), 256))
 
 
+def _paragraphs(level: Column) -> Column:
+    """The paragraphs of one level in normal form. Lines of other levels between them end a paragraph."""
+    text = F.array_join(F.transform("lines", lambda x: F.when(x["level"] == level, x["body"]).otherwise("")), "\n")
+    return F.filter(F.transform(F.split(text, r"\n\s*\n"), _normal), lambda x: F.length(x) > 0)
+
+
 def parse_quotes(messages: DataFrame, message_id: str, sent: str, text: str) -> DataFrame:
-    """(message_id, sent, body, own, whole, quoted, quoted_first): the text without quotes, and
-    digests of it alone, of it with all its quotes, of all its quotes, and of the first level."""
-    levels = F.transform(
-        F.sequence(F.lit(0), F.coalesce(F.array_max(F.transform("lines", lambda x: x["level"])), F.lit(0))), lambda n: _normal(_level("lines", n)))
+    """(message_id, sent, body, own, whole, quoted, quoted_first, passages): the text without quotes,
+    digests of it alone, of it with all its quotes, of all its quotes, and of the first level, and
+    every paragraph as (level, digest, words)."""
+    depths = F.sequence(F.lit(0), F.coalesce(F.array_max(F.transform("lines", lambda x: x["level"])), F.lit(0)))
+    levels = F.transform(depths, lambda n: _normal(_level("lines", n)))
+    passages = F.flatten(F.transform(depths, lambda n: F.transform(
+        _paragraphs(n), lambda x: F.struct(n.alias("level"), F.sha2(x, 256).alias("digest"), F.size(F.split(x, " ")).alias("words")))))
     return (
         messages.select(F.col(message_id).alias("message_id"), F.col(sent).alias("sent"), _lines(text).alias("lines"))
         .withColumn("levels", levels)
         .select(
             "message_id", "sent", F.regexp_replace(_level("lines", F.lit(0)), r"^\s+|\s+$", "").alias("body"), _digest(F.slice("levels", 1, 1)).alias("own"), _digest(F.col("levels")).alias("whole"),
             F.when(F.size("levels") > 1, _digest(F.slice("levels", F.lit(2), F.size("levels")))).alias("quoted"), _digest(F.slice("levels", 2, 1)).alias("quoted_first"),
+            passages.alias("passages"),
         )
     )
 
 
+def _by_passages(parsed: DataFrame, asked: DataFrame) -> DataFrame:
+    """(quoted, sent, source_id): the earlier message that most words of a quote come from, for each
+    distinct quote and time in ``asked``. The latest level counts of which at least half the words are
+    found, so that a greeting or another stock phrase alone links nothing."""
+    origins = (
+        parsed.dropna(subset=["message_id"]).select("message_id", "sent", F.explode("passages").alias("p")).filter("p.level = 0")
+        .groupBy("p.digest").agg(F.min(F.struct("sent", "message_id")).alias("origin"))
+    )
+    quotes = (
+        asked.groupBy("quoted", "sent").agg(F.min("passages").alias("passages"))
+        .select("quoted", "sent", F.explode(F.filter("passages", lambda p: p["level"] > 0)).alias("p")).select("quoted", "sent", "p.*")
+    )
+    return (
+        quotes.join(origins, "digest", "left")
+        .withColumn("origin", F.when(F.col("origin.sent") < F.col("sent"), F.col("origin")))
+        .groupBy("quoted", "sent", "level", "origin").agg(F.sum("words").alias("words"))
+        .groupBy("quoted", "sent", "level")
+        .agg(F.sum("words").alias("all"), F.sum(F.when(F.col("origin").isNotNull(), F.col("words"))).alias("found"),
+             F.max(F.when(F.col("origin").isNotNull(), F.struct("words", "origin.sent", "origin.message_id"))).alias("most"))
+        .filter(2 * F.col("found") >= F.col("all"))
+        .groupBy("quoted", "sent").agg(F.min(F.struct("level", "most")).alias("best"))
+        .select("quoted", "sent", F.col("best.most.message_id").alias("source_id"))
+    )
+
+
 def link_quotations(messages: DataFrame, message_id: str = "message_id", sent: str = "sent", text: str = "text") -> DataFrame:
     """One row per message: message_id, parent_id (the message it answers, or NULL), root_id (the
     first of its conversation), depth (answers between the two), sent and body (the text without
     quotes). Sorted by root_id, depth and sent, the rows are the conversations in order of reply.
 
     Where several messages have the quoted text, the first one sent is answered, and only a message
-    sent before can be. A NULL or empty text quotes nothing and can't be quoted; a message without
+    sent before can be. Of a quote that is no whole message, each paragraph is looked for, and the
+    message that most of its words come from is answered. A NULL or empty text quotes nothing and can't be quoted; a message without
     an id, or one whose original is missing, begins a conversation of its own."""
     work_dir(messages.sparkSession)
     parsed = parse_quotes(messages, message_id, sent, text).checkpoint()
@@ -75,10 +112,12 @@ def link_quotations(messages: DataFrame, message_id: str = "message_id", sent: s
     def earlier(found: str) -> Column:
         return F.when(F.col(f"{found}.sent") < F.col("sent"), F.col(f"{found}.message_id"))
 
-    links = (
+    whole = (
         parsed.join(first_with("whole", "quoted"), "quoted", "left").join(first_with("own", "quoted_first"), "quoted_first", "left")
-        .select("message_id", "sent", "body", F.coalesce(earlier("quoted_of"), earlier("quoted_first_of")).alias("parent_id"))
+        .select("message_id", "sent", "body", "quoted", "passages", F.coalesce(earlier("quoted_of"), earlier("quoted_first_of")).alias("parent_id"))
     )
+    partly = _by_passages(parsed, whole.filter("parent_id is null and quoted is not null")).checkpoint()
+    links = whole.join(partly, ["quoted", "sent"], "left").select("message_id", "sent", "body", F.coalesce("parent_id", "source_id").alias("parent_id"))
     # Every round a message looks as far again towards the first as in the round before; those that
     # have reached it rest, so only long conversations take part in later rounds.
     answers = F.col("parent_id").isNotNull()

@@ -99,3 +99,12 @@ def test_quotations(spark):
     got = {r.message_id: (r.parent_id, r.root_id, r.depth, r.body) for r in link_quotations(spark.createDataFrame(rows, "message_id string, sent long, text string")).collect()}
     assert got["b"] == ("a", "a", 1, "I agree.") and got["c"] == ("b", "a", 2, "So do I.")
     assert got["d"] == (None, "d", 0, "Late.") and got["e"][:3] == (None, "e", 0) and len(got) == 6
+
+
+def test_partial_quotations(spark):
+    # Made-up messages: replies that quote one paragraph, leave out the greeting or answer in between.
+    rows = [("a", 1, "Hello,\n\nThe first point is long.\n\nThe second point\nis longer still.\n\nRegards"), ("b", 2, "Yes.\n> The second point is\n> longer still."),
+            ("c", 3, "> The first point is long.\nNo.\n> The second point is longer still.\nYes."), ("d", 4, "Sure.\n> Hello,\n>\n> these words are not from any message"),
+            ("e", 5, "Well.\n> lost words\n>> The first point is long."), (None, 6, "Me too.\n> The first point is long.")]
+    got = {r.message_id: (r.parent_id, r.root_id) for r in link_quotations(spark.createDataFrame(rows, "message_id string, sent long, text string")).collect()}
+    assert got == {"a": (None, "a"), "b": ("a", "a"), "c": ("a", "a"), "d": (None, "d"), "e": ("a", "a"), None: ("a", None)}
