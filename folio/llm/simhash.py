@@ -28,7 +28,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from folio.llm.tables import encoded, keep_documents, table
+from folio.llm.tables import encoded, table
 from folio.operators.components import connected_components
 from folio.session import work_dir
 
@@ -95,15 +95,18 @@ def golay_keys(fingerprints: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return np.concatenate(rows), np.concatenate(keys)
 
 
-def fingerprints(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", shingle: int = 3) -> DataFrame:
-    """(doc_id, bits) for every row; ``bits`` holds the fingerprint as a signed 64-bit number."""
+def fingerprints(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", shingle: int = 3, text_hash: bool = False) -> DataFrame:
+    """(doc_id, bits) for every row; ``bits`` holds the fingerprint as a signed 64-bit number. With
+    ``text_hash``, a hash of the text follows."""
+    also = [F.xxhash64(text).alias("text_hash")] if text_hash else []
 
     def compute(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             bits = np.array([fingerprint(x, shingle) for x in encoded(batch.column(1))], np.uint64).view(np.int64)
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(bits)], names=["doc_id", "bits"])
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(bits), *batch.columns[2:]], names=["doc_id", "bits", *batch.schema.names[2:]])
 
-    return docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).alias("text")).mapInArrow(compute, "doc_id long, bits long")
+    rows = docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).alias("text"), *also)
+    return rows.mapInArrow(compute, "doc_id long, bits long" + (", text_hash long" if text_hash else ""))
 
 
 def _with_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -122,6 +125,21 @@ def _words_around(max_bits: int) -> Column:
     return F.array(*(F.struct(F.lit(b).alias("bit"), F.col("bits").bitwiseAND(F.bitwise_not(x)).alias("word")) for b, x in enumerate(one)))
 
 
+def _grouped(own: DataFrame, max_bits: int) -> DataFrame:
+    """(bits, component_id) for each distinct fingerprint of ``own``, which has doc_id and bits."""
+    nodes = own.groupBy("bits").agg(F.min("doc_id").alias("first_id"))
+    if not max_bits:
+        return nodes.withColumnRenamed("first_id", "component_id")
+    keys = nodes.select("bits").mapInArrow(_with_keys, "bits long, key long")
+    shared = keys.groupBy("key").agg(F.min("bits").alias("low"), F.max("bits").alias("high")).filter("low != high").select("key")
+    candidates = keys.join(shared, "key").select("bits").distinct().join(nodes.dropna(), "bits")
+    around = candidates.select("first_id", F.explode(_words_around(max_bits)).alias("at")).select("first_id", "at.*")
+    met = around.groupBy("bit", "word").agg(F.min("first_id").alias("least"), F.max("first_id").alias("most")).filter("least != most")
+    links = around.join(met, ["bit", "word"]).filter("first_id != least").select("first_id", "least").distinct()
+    groups = connected_components(links, "first_id", "least")
+    return nodes.join(groups, nodes["first_id"] == groups["node"], "left").select("bits", F.coalesce("label", "first_id").alias("component_id"))
+
+
 def near_duplicate_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", shingle: int = 3, max_bits: int = 2) -> DataFrame:
     """One row per document: doc_id, fingerprint (16 hex digits) and component_id, the smallest
     doc_id that can be reached over links of at most ``max_bits`` (0 to 2) differing bits.
@@ -132,19 +150,7 @@ def near_duplicate_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "
         raise ValueError("the keys find fingerprints that differ in at most two bits")
     work_dir(docs.sparkSession)
     own = fingerprints(docs, doc_id, text, shingle).checkpoint()
-    nodes = own.groupBy("bits").agg(F.min("doc_id").alias("first_id"))
-    if max_bits:
-        keys = nodes.select("bits").mapInArrow(_with_keys, "bits long, key long")
-        shared = keys.groupBy("key").agg(F.min("bits").alias("low"), F.max("bits").alias("high")).filter("low != high").select("key")
-        candidates = keys.join(shared, "key").select("bits").distinct().join(nodes.dropna(), "bits")
-        around = candidates.select("first_id", F.explode(_words_around(max_bits)).alias("at")).select("first_id", "at.*")
-        met = around.groupBy("bit", "word").agg(F.min("first_id").alias("least"), F.max("first_id").alias("most")).filter("least != most")
-        links = around.join(met, ["bit", "word"]).filter("first_id != least").select("first_id", "least").distinct()
-        groups = connected_components(links, "first_id", "least")
-        nodes = nodes.join(groups, nodes["first_id"] == groups["node"], "left").select("bits", F.coalesce("label", "first_id").alias("component_id"))
-    else:
-        nodes = nodes.withColumnRenamed("first_id", "component_id")
-    return own.join(nodes, "bits").select("doc_id", F.lower(F.lpad(F.hex("bits"), 16, "0")).alias("fingerprint"), "component_id")
+    return own.join(_grouped(own, max_bits), "bits").select("doc_id", F.lower(F.lpad(F.hex("bits"), 16, "0")).alias("fingerprint"), "component_id")
 
 
 def document_groups(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -153,6 +159,20 @@ def document_groups(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
-    """The documents, of each near-duplicate group only the one with the smallest doc_id."""
-    groups = near_duplicate_groups(docs, shingle=3, max_bits=2)
-    return keep_documents(docs, groups.filter("doc_id != component_id"))
+    """The documents, of each near-duplicate group exactly one row: the one with the smallest doc_id,
+    or one without an id if none has any. Rows that share an id are told apart by their texts."""
+    work_dir(spark)
+    own = fingerprints(docs, text_hash=True).checkpoint()
+    # Groups are made of fingerprints alone, as ids may be missing or stand for several texts.
+    groups = _grouped(own.select(F.col("bits").alias("doc_id"), "bits"), max_bits=2)
+    first = (
+        own.join(groups, "bits").groupBy("component_id")
+        .agg(F.min(F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "text_hash")).alias("first"))
+        .select(F.col("first.doc_id").alias("first_id"), F.col("first.text_hash").alias("first_hash"))
+    )
+    hashed = docs.withColumn("__text_hash", F.xxhash64("text"))
+    kept = hashed.join(first, F.col("doc_id").eqNullSafe(F.col("first_id")) & (F.col("__text_hash") == F.col("first_hash")), "left_semi")
+    # Only where whole rows were delivered twice are the texts shuffled once more.
+    if not own.groupBy("doc_id", "text_hash").count().filter("count > 1").isEmpty():
+        kept = kept.dropDuplicates(["doc_id", "__text_hash"])
+    return kept.drop("__text_hash")
