@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
-from folio.operators import fraud, quality, revenue, review
+from folio.operators import feed, fraud, quality, revenue, review
+from folio.operators.graph import ip_clusters
 from folio.operators.view import PAYMENTS
 
 
@@ -21,7 +22,8 @@ def csv_ready(df: DataFrame) -> DataFrame:
 @dataclass(frozen=True)
 class Sources:
     """What reports are made from: the analytical view, its form with counted payments for totals,
-    clean bookings, hotels, raw payments and raw bookings."""
+    clean bookings, hotels, raw payments and raw bookings. The payment feed and the reservations are
+    None where the folder lacks them."""
 
     view: DataFrame
     totals: DataFrame
@@ -29,6 +31,8 @@ class Sources:
     hotels: DataFrame
     payments: DataFrame
     raw: DataFrame
+    events: DataFrame | None = None
+    reservations: DataFrame | None = None
 
 
 def _activity(v: DataFrame) -> DataFrame:
@@ -91,4 +95,16 @@ REPORTS = {
     "invalid_ips": lambda s: quality.invalid_ips(s.payments),
     "duplicate_bookings": lambda s: quality.duplicates(s.raw, "Booking_ID"),
     "duplicate_transactions": lambda s: quality.duplicates(s.payments, "Transaction_ID"),
+    "ip_booking_clusters": lambda s: ip_clusters(s.payments),
+    "pending_payments_aging": lambda s: feed.pending_aging(s.events),
+    "status_mismatch_audit": lambda s: feed.status_mismatches(s.payments, s.events),
+    "chargeback_lag": lambda s: feed.chargeback_lag(s.events),
+    "blacklist_hits_by_day": lambda s: review.blacklist_hits(s.events, s.payments, s.bookings),
+    "ip_payment_velocity": lambda s: review.payment_velocity(s.payments, s.events),
+    "booking_lead_time": lambda s: review.lead_times(s.bookings, s.hotels, s.payments, s.reservations),
+}
+# Reports that need a source which not every folder has.
+NEEDS = {
+    **dict.fromkeys(("pending_payments_aging", "status_mismatch_audit", "chargeback_lag", "blacklist_hits_by_day", "ip_payment_velocity"), "events"),
+    "booking_lead_time": "reservations",
 }

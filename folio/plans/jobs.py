@@ -17,7 +17,7 @@ from folio.functions.expressions import blank
 from folio.operators import cleaning, quality, view
 from folio.operators.feed import merge_status
 from folio.operators.review import settle
-from folio.plans.catalog import REPORTS, Sources, csv_ready
+from folio.plans.catalog import NEEDS, REPORTS, Sources, csv_ready
 from folio.sources import tables as T
 from folio.sources.schemas import BOOKINGS_RAW_SCHEMA
 
@@ -178,18 +178,33 @@ def csv_intake_job(spark: SparkSession, csv_paths: dict[str, str], out_dir: str)
 
 # ----- nightly run ------------------------------------------------------------------------
 
+def _table_if_there(spark: SparkSession, base_dir: str, name: str) -> DataFrame | None:
+    try:
+        return T.load_table(spark, base_dir, name)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None
+
+
 def nightly_reports_run(spark: SparkSession, base_dir: str, out_dir: str,
                         reports: dict[str, Callable[[Sources], DataFrame]] = REPORTS) -> DataFrame:
     """Clean the bookings, build the view once, and export every report as headered CSV under
-    ``out_dir/reports/<report>``. Returns the manifest (report, rows written), empty reports included."""
+    ``out_dir/reports/<report>``. Returns the manifest (report, rows written), empty reports included.
+    Reports on the payment feed or on reservations have NULL rows, and no file, where the folder lacks that table.
+    The chargeback risk model is not part of this run."""
     raw, hotels, payments = (T.load_table(spark, base_dir, name) for name in ("bookings_raw", "hotel_master", "transactions_raw"))
     bookings = clean_bookings_job(spark, raw, f"{out_dir}/bookings_clean")
     T.save_table(view.enrich(bookings, hotels, payments), f"{out_dir}/analytics_view")
     T.save_table(view.enrich_counted(bookings, hotels, payments), f"{out_dir}/totals")
     v = T.register_view(spark.read.parquet(f"{out_dir}/analytics_view"), "analytics_view")
-    sources = Sources(v, spark.read.parquet(f"{out_dir}/totals"), bookings, hotels, payments, raw)
+    sources = Sources(v, spark.read.parquet(f"{out_dir}/totals"), bookings, hotels, payments, raw,
+                      _table_if_there(spark, base_dir, "payment_events"), _table_if_there(spark, base_dir, "reservations"))
     manifest = []
     for name, build in reports.items():
+        if name in NEEDS and getattr(sources, NEEDS[name]) is None:
+            manifest.append((name, None))
+            continue
         written = Observation(name)
         T.write_csv(csv_ready(build(sources)).observe(written, F.count(F.lit(1)).alias("rows")), f"{out_dir}/reports/{name}")
         manifest.append((name, written.get["rows"]))

@@ -5,6 +5,7 @@ import tempfile
 from compare import bag
 from folio.operators.synthetic import numbered, synthetic_bookings, synthetic_payments
 from folio.plans import jobs, reports
+from folio.plans.catalog import REPORTS
 from folio.sources import tables as T
 from folio.sources.schemas import HOTEL_SCHEMA
 
@@ -60,3 +61,18 @@ def test_nightly_manifest_lists_empty_reports(spark, data_root):
     chosen = {"all": lambda s: s.hotels, "none": lambda s: s.hotels.filter("false")}
     got = jobs.nightly_reports_run(spark, f"{data_root}/sf0.001", folder(), chosen).collect()
     assert {r.Report: r.Rows for r in got} == {"all": T.hotels(spark, f"{data_root}/sf0.001").count(), "none": 0}
+
+
+def test_nightly_run_exports_every_kind_of_report(spark, data_root):
+    source, later = f"{data_root}/sf0.001", [
+        "ip_booking_clusters", "pending_payments_aging", "status_mismatch_audit", "chargeback_lag",
+        "blacklist_hits_by_day", "ip_payment_velocity", "booking_lead_time"]
+    chosen = {name: REPORTS[name] for name in later}
+    got = {r.Report: r.Rows for r in jobs.nightly_reports_run(spark, source, folder(), chosen).collect()}
+    alone = {name: getattr(reports, "chargeback_lag_days" if name == "chargeback_lag" else name) for name in later}
+    assert got == {name: report(spark, source).count() for name, report in alone.items()}
+    bare = folder()
+    for name in ("bookings_raw", "hotel_master", "transactions_raw"):
+        T.load_table(spark, source, name).write.parquet(f"{bare}/{name}.parquet")
+    got = {r.Report: r.Rows for r in jobs.nightly_reports_run(spark, bare, folder(), {k: chosen[k] for k in later[-2:]}).collect()}
+    assert got == dict.fromkeys(later[-2:])
