@@ -10,7 +10,8 @@ from pyspark.sql.types import ArrayType
 
 from folio.operators import feed, fraud, quality, revenue, review
 from folio.operators.graph import ip_clusters
-from folio.operators.view import PAYMENTS
+from folio.operators.model import chargeback_risk
+from folio.operators.view import PAYMENTS, enrich
 
 
 def csv_ready(df: DataFrame) -> DataFrame:
@@ -41,6 +42,7 @@ def _activity(v: DataFrame) -> DataFrame:
 
 REPORTS = {
     "analytics_view": lambda s: s.view,
+    "analytics_view_known_hotels": lambda s: enrich(s.bookings, s.hotels, s.payments, hotel_join="inner"),
     "revenue_by_status": lambda s: revenue.revenue_buckets(s.totals),
     "financial_reconciliation": lambda s: revenue.reconcile(s.totals, s.bookings),
     "location_risk": lambda s: revenue.segment_risk(s.totals),
@@ -96,6 +98,9 @@ REPORTS = {
     "duplicate_bookings": lambda s: quality.duplicates(s.raw, "Booking_ID"),
     "duplicate_transactions": lambda s: quality.duplicates(s.payments, "Transaction_ID"),
     "ip_booking_clusters": lambda s: ip_clusters(s.payments),
+    "chargeback_risk_model": lambda s: chargeback_risk(s.view),
+    "booking_issues": lambda s: quality.booking_issues(s.raw),
+    "payment_issues": lambda s: quality.payment_issues(s.payments, s.raw),
     "pending_payments_aging": lambda s: feed.pending_aging(s.events),
     "status_mismatch_audit": lambda s: feed.status_mismatches(s.payments, s.events),
     "chargeback_lag": lambda s: feed.chargeback_lag(s.events),

@@ -191,8 +191,7 @@ def nightly_reports_run(spark: SparkSession, base_dir: str, out_dir: str,
                         reports: dict[str, Callable[[Sources], DataFrame]] = REPORTS) -> DataFrame:
     """Clean the bookings, build the view once, and export every report as headered CSV under
     ``out_dir/reports/<report>``. Returns the manifest (report, rows written), empty reports included.
-    Reports on the payment feed or on reservations have NULL rows, and no file, where the folder lacks that table.
-    The chargeback risk model is not part of this run."""
+    Reports on the payment feed or on reservations have NULL rows, and no file, where the folder lacks that table."""
     raw, hotels, payments = (T.load_table(spark, base_dir, name) for name in ("bookings_raw", "hotel_master", "transactions_raw"))
     bookings = clean_bookings_job(spark, raw, f"{out_dir}/bookings_clean")
     T.save_table(view.enrich(bookings, hotels, payments), f"{out_dir}/analytics_view")
