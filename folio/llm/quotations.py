@@ -102,7 +102,8 @@ def link_quotations(messages: DataFrame, message_id: str = "message_id", sent: s
     Where several messages have the quoted text, the first one sent is answered, and only a message
     sent before can be. Of a quote that is no whole message, each paragraph is looked for, and the
     message that most of its words come from is answered. A NULL or empty text quotes nothing and can't be quoted; a message without
-    an id, or one whose original is missing, begins a conversation of its own."""
+    an id, or one whose original is missing, begins a conversation of its own. Rows that share an id are one message
+    and have the place of the first of them sent."""
     work_dir(messages.sparkSession)
     parsed = parse_quotes(messages, message_id, sent, text).checkpoint()
 
@@ -112,23 +113,31 @@ def link_quotations(messages: DataFrame, message_id: str = "message_id", sent: s
     def earlier(found: str) -> Column:
         return F.when(F.col(f"{found}.sent") < F.col("sent"), F.col(f"{found}.message_id"))
 
+    # Messages without a quote take no part in the joins, where they would all share one key.
+    quoting = F.coalesce("quoted", "quoted_first").isNotNull()
+    given = ("message_id", "sent", "body", "quoted", "passages")
     whole = (
-        parsed.join(first_with("whole", "quoted"), "quoted", "left").join(first_with("own", "quoted_first"), "quoted_first", "left")
-        .select("message_id", "sent", "body", "quoted", "passages", F.coalesce(earlier("quoted_of"), earlier("quoted_first_of")).alias("parent_id"))
+        parsed.filter(quoting).join(first_with("whole", "quoted"), "quoted", "left").join(first_with("own", "quoted_first"), "quoted_first", "left")
+        .select(*given, F.coalesce(earlier("quoted_of"), earlier("quoted_first_of")).alias("parent_id"))
     )
     partly = _by_passages(parsed, whole.filter("parent_id is null and quoted is not null")).checkpoint()
-    links = whole.join(partly, ["quoted", "sent"], "left").select("message_id", "sent", "body", F.coalesce("parent_id", "source_id").alias("parent_id"))
+    links = (
+        whole.join(partly, ["quoted", "sent"], "left").select("message_id", "sent", "body", F.coalesce("parent_id", "source_id").alias("parent_id"))
+        .unionByName(parsed.filter(~quoting).select("message_id", "sent", "body", F.lit(None).cast(parsed.schema["message_id"].dataType).alias("parent_id")))
+    )
     # Every round a message looks as far again towards the first as in the round before; those that
-    # have reached it rest, so only long conversations take part in later rounds.
-    answers = F.col("parent_id").isNotNull()
+    # have reached it rest, so only long conversations take part in later rounds. The first sent row of an id
+    # answers a message whose first row is older still, so no chain of answers comes back to where it began.
+    answers = F.col("first.parent_id").isNotNull()
     up = (
-        links.select("message_id", F.col("parent_id").alias("above"), answers.cast("int").alias("depth"), (~answers).alias("done"))
-        .dropna(subset=["message_id"]).dropDuplicates(["message_id"]).checkpoint()
+        links.dropna(subset=["message_id"]).groupBy("message_id").agg(F.min(F.struct("sent", "parent_id")).alias("first"))
+        .select("message_id", F.col("first.parent_id").alias("answered"), F.col("first.parent_id").alias("above"), answers.cast("int").alias("depth"), (~answers).alias("done"))
+        .checkpoint()
     )
     while not up.filter("not done").isEmpty():
         known = up.select(F.col("message_id").alias("above"), F.col("above").alias("further"), F.col("depth").alias("more"))
         moved = up.filter("not done").join(known, "above", "left").select(
-            "message_id", F.coalesce("further", "above").alias("above"), (F.col("depth") + F.coalesce("more", F.lit(0))).alias("depth"), F.col("further").isNull().alias("done"))
+            "message_id", "answered", F.coalesce("further", "above").alias("above"), (F.col("depth") + F.coalesce("more", F.lit(0))).alias("depth"), F.col("further").isNull().alias("done"))
         up = up.filter("done").unionByName(moved).checkpoint()
     return links.join(up, "message_id", "left").select(
-        "message_id", "parent_id", F.coalesce("above", "message_id").alias("root_id"), F.coalesce("depth", F.lit(0)).alias("depth"), "sent", "body")
+        "message_id", F.when(F.col("message_id").isNull(), F.col("parent_id")).otherwise(F.col("answered")).alias("parent_id"), F.coalesce("above", "message_id").alias("root_id"), F.coalesce("depth", F.lit(0)).alias("depth"), "sent", "body")

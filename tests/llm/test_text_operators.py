@@ -108,3 +108,12 @@ def test_partial_quotations(spark):
             ("e", 5, "Well.\n> lost words\n>> The first point is long."), (None, 6, "Me too.\n> The first point is long.")]
     got = {r.message_id: (r.parent_id, r.root_id) for r in link_quotations(spark.createDataFrame(rows, "message_id string, sent long, text string")).collect()}
     assert got == {"a": (None, "a"), "b": ("a", "a"), "c": ("a", "a"), "d": (None, "d"), "e": ("a", "a"), None: ("a", None)}
+
+
+def test_messages_that_share_ids(spark):
+    # Made-up messages: two ids that are there twice, so that each answers the other, in any order of rows.
+    rows = [("a", 1, "First."), ("b", 2, "Second.\n> First."), ("a", 3, "Third.\n> Second."), ("b", 4, "Fourth.\n> Third."), ("c", 5, "Fifth.\n> Fourth."), ("d", None, "Sixth.\n> First.")]
+    for order in (rows, rows[::-1]):
+        got = link_quotations(spark.createDataFrame(order, "message_id string, sent long, text string")).collect()
+        assert sorted((r.message_id, r.parent_id, r.root_id, r.depth, r.body) for r in got) == [
+            ("a", None, "a", 0, "First."), ("a", None, "a", 0, "Third."), ("b", "a", "a", 1, "Fourth."), ("b", "a", "a", 1, "Second."), ("c", "b", "a", 2, "Fifth."), ("d", None, "d", 0, "Sixth.")]
