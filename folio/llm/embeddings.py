@@ -178,7 +178,8 @@ def near_duplicate_vectors(vectors: DataFrame, vec_id: str = "vec_id", embedding
     work_dir(vectors.sparkSession)
     rows = vectors.select(F.col(vec_id).cast("long").alias("vec_id"), F.col(embedding).alias("vector"))
     finite = F.forall("vector", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
-    sound = rows.filter(F.col("vec_id").isNotNull() & finite & F.exists("vector", lambda x: x != 0))
+    is_sound = F.coalesce(F.col("vec_id").isNotNull() & finite & F.exists("vector", lambda x: x != 0), F.lit(False))
+    sound = rows.filter(is_sound)
     nodes = sound.groupBy("vector").agg(F.min("vec_id").alias("node"), F.count("vec_id").alias("copies")).checkpoint()
     groups = connected_components(_links(nodes, threshold), "left", "right")
     counted = _counted(nodes.join(groups, "node"), threshold)
@@ -187,7 +188,7 @@ def near_duplicate_vectors(vectors: DataFrame, vec_id: str = "vec_id", embedding
         .select("vector", F.coalesce("label", "node").alias("label"), (F.coalesce("found", "copies") - 1).alias("links"))
     )
     linked = sound.join(found, "vector").select("vec_id", "links", "label")
-    alone = rows.join(sound.select("vec_id").distinct(), "vec_id", "left_anti").select("vec_id", F.lit(0).cast("long").alias("links"), F.col("vec_id").alias("label"))
+    alone = rows.filter(~is_sound).select("vec_id", F.lit(0).cast("long").alias("links"), F.col("vec_id").alias("label"))
     return linked.unionByName(alone).select("vec_id", F.col("links").alias("n_links"), F.col("label").alias("component_id"), (F.col("vec_id") == F.col("label")).alias("kept"))
 
 

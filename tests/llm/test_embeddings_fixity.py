@@ -37,6 +37,12 @@ def test_lone_pairs_near_the_threshold(spark):
     assert {r.vec_id: (r.n_links, r.component_id) for r in got} == {i: (1, i % 1000) for i in range(2000)}
 
 
+def test_ids_with_and_without_a_vector(spark):
+    rows = [(1, [1.0, 0.0]), (1, None), (2, [1.0, 0.01]), (None, [1.0, 0.0]), (3, [0.0, 0.0])]
+    got = near_duplicate_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>")).collect()
+    assert sorted((str(r.vec_id), r.n_links, r.component_id) for r in got) == [("1", 0, 1), ("1", 1, 1), ("2", 1, 1), ("3", 0, 3), ("None", 0, None)]
+
+
 def test_damage_is_located(spark):
     pages = spark.createDataFrame([(i, f"http://example.com/{i}", "<p>text</p>" * i) for i in range(300)] + [(None, None, None)], "page_id long, url string, html string")
     ours = record_hashes(warc_records(pages, per_file=100))
