@@ -27,13 +27,23 @@ PASSAGES = {
     "bsd-grant": "redistribution and use in source and binary forms with or without modification are permitted provided that the following conditions are met",
     "bsd-source": "redistributions of source code must retain the above copyright notice this list of conditions and the following disclaimer",
     "bsd-binary": "redistributions in binary form must reproduce the above copyright notice this list of conditions and the following disclaimer in the documentation and or other materials provided with the distribution",
-    "bsd-names": "neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote products derived from this software without specific prior written permission",
+    # The words before these name the holder.
+    "bsd-names": "nor the names of its contributors may be used to endorse or promote products derived from this software without specific prior written permission",
     "apache-notice": 'Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except in compliance with the License.',
     **{
-        f"gpl-any-later:{version}{wording}": f"This program is free software{stop} you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation{pause} either version {version} of the License, or (at your option) any later version."
-        for version in "23" for wording, stop, pause in (("", ":", ","), ("-older", ";", ";"))
+        f"{short}-any-later:{version}{wording}": f"This {work} is free software{stop} you can redistribute it and/or modify it under the terms of the GNU {kind}General Public License as published by the Free Software Foundation{pause} either version {version} of the License, or (at your option) any later version."
+        for short, work, kind, versions in (("gpl", "program", "", ("2", "3")), ("lgpl", "library", "Lesser ", ("2.1", "3")), ("agpl", "program", "Affero ", ("3",)))
+        for version in versions for wording, stop, pause in (("", ":", ","), ("-older", ";", ";"))
     },
     "mpl-notice": "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.",
+    # The heads of the full texts.
+    "title:Apache-2.0": "Apache License Version 2.0, January 2004 http://www.apache.org/licenses/",
+    "title:GPL-2.0": "GNU General Public License Version 2, June 1991",
+    "title:GPL-3.0": "GNU General Public License Version 3, 29 June 2007",
+    "title:LGPL-2.1": "GNU Lesser General Public License Version 2.1, February 1999",
+    "title:LGPL-3.0": "GNU Lesser General Public License Version 3, 29 June 2007",
+    "title:AGPL-3.0": "GNU Affero General Public License Version 3, 19 November 2007",
+    "title:MPL-2.0": "Mozilla Public License Version 2.0",
     "unlicense": "this is free and unencumbered software released into the public domain",
 }
 LEADS = (
@@ -49,6 +59,7 @@ NAMES = {
     "gnu general public license version 2": "GPL-2.0", "gpl 2 0": "GPL-2.0", "gplv2": "GPL-2.0",
     "gnu general public license version 3": "GPL-3.0", "gpl 3 0": "GPL-3.0", "gplv3": "GPL-3.0",
     "gnu lesser general public license version 3": "LGPL-3.0", "gnu affero general public license version 3": "AGPL-3.0",
+    "gnu lesser general public license version 2 1": "LGPL-2.1", "lgpl 2 1": "LGPL-2.1", "lgpl 2 1 only": "LGPL-2.1", "lgpl 2 1 or later": "LGPL-2.1-or-later",
     "mozilla public license version 2 0": "MPL-2.0", "mpl 2 0": "MPL-2.0",
     "cc0 1 0": "CC0-1.0", "cc by 4 0": "CC-BY-4.0", "cc by sa 4 0": "CC-BY-SA-4.0", "cc by nc 4 0": "CC-BY-NC-4.0", "cc by nd 4 0": "CC-BY-ND-4.0",
     "gpl 2 0 only": "GPL-2.0", "gpl 2 0 or later": "GPL-2.0-or-later", "gpl 3 0 only": "GPL-3.0", "gpl 3 0 or later": "GPL-3.0-or-later",
@@ -62,11 +73,16 @@ RULES = (
     ("MIT", ("mit-grant", "mit-notice", "mit-warranty")),
     ("MIT", ("mit-grant", "mit-notice")),
     ("ISC", ("isc-grant",)),
+    # A full text ends with the notice that it recommends, which then grants nothing of its own.
+    ("Apache-2.0", ("title:Apache-2.0", "apache-notice")),
+    ("GPL-2.0", ("title:GPL-2.0", "gpl-any-later:2-older")),
+    ("GPL-3.0", ("title:GPL-3.0", "gpl-any-later:3")),
+    ("LGPL-2.1", ("title:LGPL-2.1", "lgpl-any-later:2.1-older")),
+    ("AGPL-3.0", ("title:AGPL-3.0", "agpl-any-later:3")),
+    *((name.removeprefix("title:"), (name,)) for name in PASSAGES if name.startswith("title:")),
     ("Apache-2.0", ("apache-notice",)),
-    ("GPL-2.0-or-later", ("gpl-any-later:2",)),
-    ("GPL-2.0-or-later", ("gpl-any-later:2-older",)),
-    ("GPL-3.0-or-later", ("gpl-any-later:3",)),
-    ("GPL-3.0-or-later", ("gpl-any-later:3-older",)),
+    *((f"{name.split('-')[0].upper()}-{version if '.' in version else version + '.0'}-or-later", (name,))
+      for name in PASSAGES if "-any-later:" in name for version in [name.split(":")[1].removesuffix("-older")]),
     ("MPL-2.0", ("mpl-notice",)),
     ("Unlicense", ("unlicense",)),
     *((licence, (f"named:{licence}",)) for licence in sorted(set(NAMES.values()))),
@@ -77,6 +93,8 @@ END = re.compile(r"[.;:!?]+(?=\s|$)(?!(?<=\b[vV]\.)\s+\d)|\n\s*\n")
 WORDS = re.compile(r"[^\W_]+")
 # "License: MIT" or "SPDX-License-Identifier: MIT OR Apache-2.0", up to a stop or the end of the line.
 TAG = re.compile(r"\b(?:[Ll]icen[cs]e|LICEN[CS]E)(?:-Identifier)?:[ \t]+(\S.*?)(?=[.;:!?]+\s|$)", re.MULTILINE)
+# A clause that names the licence's holder is known by its words from here on.
+HOLDERS = "nor the names of its contributors"
 OPERATOR = re.compile(r"\s(?:OR|AND|WITH)\s", re.IGNORECASE)
 
 
@@ -126,7 +144,8 @@ def sentence_ids(text: str | None, known: dict[str, str]) -> list[str]:
             rest = f"{line} {rest}"
             if len(rest) > longest:
                 break
-            match = known.get(normal(rest)) or match
+            words = normal(rest)
+            match = known.get(words[max(0, words.find(HOLDERS)) :]) or match
         if match:
             found.append(match)
     return found
