@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from folio.llm.tables import encoded, keep_documents, table
+from folio.llm.tables import encoded, table
 
 WINDOW = 10
 # Bytes of benchmark text in one shard; its tables take a few dozen times as much in a task.
@@ -98,6 +98,10 @@ class PatternSet:
                 items |= self.items[pattern]
         return merged(found), items
 
+    def occurs(self, text: bytes) -> bool:
+        """Whether a normalised text has any of the windows."""
+        return any(True for search in self.searches for _ in search.search(text))
+
 
 def merged(spans: list[tuple[int, int]]) -> list[tuple[int, int]]:
     """Spans that overlap or share a blank become one."""
@@ -203,6 +207,18 @@ def document_contamination(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
-    """The documents without a ten-word run of a benchmark item."""
-    found = find_contamination(docs, table(spark, base_dir, "benchmark"))
-    return keep_documents(docs, found.filter(F.size("spans") > 0))
+    """The documents without a ten-word run of a benchmark item. Each row is judged by its own text as it
+    streams by, so ids don't matter and no text is shuffled."""
+    at = docs.columns.index("text")
+
+    def without(items: list[tuple[str, bytes]]) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+        def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            patterns = PatternSet(items)
+            for batch in batches:
+                yield batch.filter(pa.array([not patterns.occurs(normalised(text)) for text in encoded(batch.column(at))], pa.bool_()))
+
+        return keep
+
+    for items in _shards(table(spark, base_dir, "benchmark"), "item_id", "text", SHARD_BYTES):
+        docs = docs.mapInArrow(without(items), docs.schema)
+    return docs

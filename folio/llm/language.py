@@ -15,6 +15,7 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -152,19 +153,21 @@ def document_languages(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def drop_unidentified(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """The documents that are in some language, with their own columns; those identified as
-    ``und`` go. Where no document has a language label there is nothing to learn profiles from, and
+    ``und`` go. The column ``lang``, where there is one, then holds the language identified. Where no document has a language label there is nothing to learn profiles from, and
     only texts that are NULL or have no letter go. The decision is made as the rows stream by, so no
     text is shuffled."""
     profiles = learn_profiles(docs.filter(~in_fold("doc_id", 4, 2)))
     at = docs.columns.index("text")
+    lang = docs.columns.index("lang") if profiles else None
 
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         matcher = ProfileMatcher(profiles)
-
-        def stays(text: str | None) -> bool:
-            return matcher.match(text)[0] != UNDETERMINED if profiles else any(map(str.isalpha, text or ""))
-
         for batch in batches:
-            yield batch.filter(pa.array([stays(x.as_py()) for x in batch.column(at)], pa.bool_()))
+            texts = (x.as_py() for x in batch.column(at))
+            if lang is None:
+                yield batch.filter(pa.array([any(map(str.isalpha, text or "")) for text in texts], pa.bool_()))
+                continue
+            found = pa.array([matcher.match(text)[0] for text in texts], pa.string())
+            yield batch.set_column(lang, batch.schema.names[lang], found).filter(pc.not_equal(found, UNDETERMINED))
 
     return docs.mapInArrow(keep, docs.schema)

@@ -317,7 +317,9 @@ def _kept_words(text: bytes | None, spans: list[dict] | None) -> tuple[int, list
 def remove_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """Every document with its own columns, plus n_words, n_removed and kept, the words that stay
     joined by single blanks. A NULL text has no words. Rows that repeat both id and text count as
-    one document; with a NULL id, a document comes after all others."""
+    one document; with a NULL id, a document comes after all others. Columns of the input
+    that are named like one of these results give way to it."""
+    docs = docs.drop("n_words", "n_removed", "kept")
     numbered = _numbered(docs, doc_id, text)
     names = docs.columns
     joined = numbered.join(repeated_spans(numbered, text), ["__doc", "__version"], "left")
@@ -347,8 +349,11 @@ def document_repeats(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def drop_repeated_passages(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """The documents without passages of 20 or more words that stand earlier in the corpus.
-    A text without repeats stays as it is, white space included."""
-    found = remove_repeats(docs)
+    A text without repeats stays as it is, white space included. ``n_chars``, where there is one, follows the text."""
+    others = [c for c in docs.columns if c not in ("doc_id", "text")]
+    found = remove_repeats(docs.select("doc_id", "text", *([F.struct(*others).alias("__others")] if others else [])))
     changed = F.col("n_removed") > 0
-    text = F.when(changed, F.col("kept")).otherwise(F.col("text"))
-    return found.withColumns({"text": text, "n_chars": F.when(changed, F.length("kept").cast("long")).otherwise(F.col("n_chars"))}).select(*docs.columns)
+    new = {"doc_id": F.col("doc_id"), "text": F.when(changed, F.col("kept")).otherwise(F.col("text"))} | {c: F.col("__others")[c] for c in others}
+    if "n_chars" in new:
+        new["n_chars"] = F.when(changed, F.length("kept")).otherwise(new["n_chars"]).cast(docs.schema["n_chars"].dataType)
+    return found.select(*[new[c].alias(c) for c in docs.columns])

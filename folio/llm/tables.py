@@ -22,9 +22,3 @@ def encoded(column: pa.Array) -> Iterator[bytes | None]:
     """The UTF-8 bytes of each text of an Arrow column, one at a time."""
     for value in column.cast(pa.large_binary()):
         yield value.as_py()
-
-
-def keep_documents(docs: DataFrame, dropped: DataFrame, doc_id: str = "doc_id") -> DataFrame:
-    """The documents whose id is not among ``dropped``, with their own columns. A NULL id is kept."""
-    gone = dropped.select(F.col(doc_id).alias("__dropped_id")).distinct()
-    return docs.join(gone, docs[doc_id] == gone["__dropped_id"], "left_anti")
