@@ -1,25 +1,27 @@
-"""Batch jobs that publish tables: cleaning, audits, status merge, incremental upsert and
+"""Batch jobs that publish tables: cleaning, releases, audits, status merge, ledger, CSV intake and
 the nightly export of every report.
 
-Jobs take their input and output locations as arguments. Outputs are written with Spark's
-commit protocol and read back, so what a job returns is what it published.
+Jobs take their input and output locations as arguments. What a job publishes is written beside the
+version in use, checked, and only then shown to readers (``folio.sources.releases``). A job returns what it
+published, read back.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable
+from functools import reduce
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from folio.functions.expressions import blank
 from folio.operators import cleaning, quality, view
 from folio.operators.feed import merge_status
 from folio.operators.review import settle
 from folio.plans.catalog import NEEDS, REPORTS, Sources, csv_ready
+from folio.plans.merge import flat, latest_versions
 from folio.sources import tables as T
-from folio.sources.schemas import BOOKINGS_RAW_SCHEMA
+from folio.sources.releases import publish
 
 
 class RowCountMismatch(RuntimeError):
@@ -30,135 +32,68 @@ class TotalMismatch(RuntimeError):
     pass
 
 
-def clean_bookings_job(spark: SparkSession, raw: DataFrame, out_path: str) -> DataFrame:
-    """Take raw bookings as text, clean every column, publish the typed table as Parquet
-    (replacing an earlier version) and check that no row was lost or added."""
-    T.save_table(cleaning.clean_bookings(raw), out_path, mode="overwrite")
-    published = spark.read.parquet(out_path)
-    raw_rows, clean_rows = raw.count(), published.count()
-    if raw_rows != clean_rows:
-        raise RowCountMismatch(f"clean bookings have {clean_rows} rows, raw bookings {raw_rows}")
-    return published
+def _check_rows(raw: DataFrame, name: str) -> Callable[[dict[str, DataFrame]], None]:
+    def check(written: dict[str, DataFrame]) -> None:
+        raw_rows, clean_rows = raw.count(), written[name].count()
+        if raw_rows != clean_rows:
+            raise RowCountMismatch(f"clean bookings have {clean_rows} rows, raw bookings {raw_rows}")
 
+    return check
 
-def audit_bookings_job(spark: SparkSession, raw: DataFrame, out_path: str) -> DataFrame:
-    """Write every failed booking check as one issue list; the raw table is only read."""
-    T.save_table(quality.booking_issues(raw), out_path)
-    return spark.read.parquet(out_path)
 
+def clean_bookings_job(spark: SparkSession, raw: DataFrame, out_dir: str) -> DataFrame:
+    """Take raw bookings as text, clean every column, check that no row was lost or added, and publish the typed table."""
+    return publish(spark, out_dir, {"bookings_clean": cleaning.clean_bookings(raw)}, _check_rows(raw, "bookings_clean"))["bookings_clean"]
 
-def audit_transactions_job(spark: SparkSession, payments: DataFrame, bookings: DataFrame, out_path: str) -> DataFrame:
-    """Write every failed payment check, orphans included, as one issue list."""
-    T.save_table(quality.payment_issues(payments, bookings), out_path)
-    return spark.read.parquet(out_path)
 
+def publish_release_job(spark: SparkSession, raw: DataFrame, hotels: DataFrame, payments: DataFrame, out_dir: str) -> DataFrame:
+    """Publish clean bookings, hotels, payments and the analytical view as one release.
 
-def merge_payment_status_job(spark: SparkSession, payments: DataFrame, events: DataFrame, out_path: str) -> DataFrame:
-    """Write the payment snapshot updated with the feed's current statuses. The output is a
-    function of the inputs only, so rerunning with the same feed writes the same table."""
-    T.save_table(merge_status(payments, events), out_path)
-    return spark.read.parquet(out_path)
+    Returns what readers now see: for each table its rows, the distinct values of its first column and its revenue."""
+    tables = {
+        "bookings_clean": cleaning.clean_bookings(raw), "hotel_master": hotels, "transactions_raw": payments,
+        "analytics_view": lambda written: view.enrich(written["bookings_clean"], written["hotel_master"], written["transactions_raw"]),
+    }
+    released = publish(spark, out_dir, tables, _check_rows(raw, "bookings_clean"))
+    revenue = {"bookings_clean": "Total_Amount", "analytics_view": "Expected_Revenue"}
+    summary = [
+        released[name].agg(
+            F.lit(name).alias("Table_Name"), F.count(F.lit(1)).alias("Rows"), F.count_distinct(released[name].columns[0]).alias("IDs"),
+            (F.sum(revenue[name]) if name in revenue else F.lit(None)).cast("decimal(20,2)").alias("Revenue"))
+        for name in tables
+    ]
+    return reduce(DataFrame.unionByName, summary)
 
 
-# ----- incremental upsert of booking batches ---------------------------------------------
+def audit_bookings_job(spark: SparkSession, raw: DataFrame, out_dir: str) -> DataFrame:
+    """Publish every failed booking check as one issue list; the raw table is only read."""
+    return publish(spark, out_dir, {"issues": quality.booking_issues(raw)})["issues"]
 
-MERGE_ORDER = ("Booking_Date", "Total_Amount", "__raw_name", "__raw_nights", "__raw_hotel")
-MERGED_COLUMNS = ("Booking_ID", "Hotel_ID", "Customer_Name", "Booking_Date", "Nights", "Total_Amount", "Versions")
 
+def audit_transactions_job(spark: SparkSession, payments: DataFrame, bookings: DataFrame, out_dir: str) -> DataFrame:
+    """Publish every failed payment check, orphans included, as one issue list."""
+    return publish(spark, out_dir, {"issues": quality.payment_issues(payments, bookings)})["issues"]
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    """Whether a table was written; any error but a missing path stops the job, since taking an
-    unreadable table for an absent one would start it anew."""
-    try:
-        spark.read.parquet(path)
-        return True
-    except AnalysisException as error:
-        if error.getCondition() != "PATH_NOT_FOUND":
-            raise
-        return False
-
-
-def _versions(raw: DataFrame) -> DataFrame:
-    """Clean rows with the raw name and nights kept for ordering, one row per Booking_ID."""
-    with_raw = raw.withColumns({"__raw_name": F.col("Customer_Name"), "__raw_nights": F.col("Nights"), "__raw_hotel": F.col("Hotel_ID")})
-    cleaned = cleaning.clean_bookings(with_raw, keep=("__raw_name", "__raw_nights", "__raw_hotel"))
-    return _best(cleaned.withColumn("Versions", F.lit(1).cast("long")))
-
-
-def _best(rows: DataFrame) -> DataFrame:
-    """Per Booking_ID the kept version (latest date, then greatest amount, raw name, raw
-    nights and raw hotel; NULL lowest) and the number of raw rows merged. A partial aggregation, so a
-    Booking_ID repeated very often is combined map-side."""
-    others = [c for c in ("Hotel_ID", "Customer_Name", "Nights") if c in rows.columns]
-    best = rows.groupBy("Booking_ID").agg(
-        F.max(F.struct(*MERGE_ORDER, *others)).alias("__v"), F.sum("Versions").cast("long").alias("Versions")
-    )
-    return best.select("Booking_ID", *[F.col(f"__v.{c}").alias(c) for c in (*MERGE_ORDER, *others)], "Versions")
-
-
-def merge_bookings_batch(spark: SparkSession, batch: DataFrame, batch_id: str, table_dir: str) -> DataFrame:
-    """Upsert one raw batch into the clean table so each Booking_ID keeps its latest version.
-
-    A log of merged batch IDs is the commit point: a batch already in the log changes
-    nothing, and a batch interrupted before its log entry is simply merged again. Each merge
-    writes a new snapshot version; rows with a NULL or empty Booking_ID are set aside.
-    """
-    log_path = f"{table_dir}/_log"
-    log = spark.read.parquet(log_path) if _exists(spark, log_path) else None
-    if log is not None and log.filter(F.col("batch_id") == F.lit(batch_id)).limit(1).count() > 0:
-        return read_merged(spark, table_dir)
-    version = 0 if log is None else int(log.agg(F.max("version")).first()[0]) + 1
-    keyed = batch.filter(~blank("Booking_ID"))
-    T.save_table(batch.filter(blank("Booking_ID")).withColumn("batch_id", F.lit(batch_id)), f"{table_dir}/set_aside/version={version}")
-    incoming = _versions(keyed)
-    if version > 0:
-        previous = spark.read.parquet(f"{table_dir}/v={version - 1}")
-        incoming = _best(previous.unionByName(incoming))
-    T.save_table(incoming, f"{table_dir}/v={version}")
-    spark.createDataFrame([(batch_id, version)], "batch_id string, version int").write.mode("append").parquet(log_path)
-    return read_merged(spark, table_dir)
-
-
-def merge_new_files(spark: SparkSession, path: str, table_dir: str) -> DataFrame:
-    """Upsert what was added to a raw bookings table since the last merge. A batch is known by
-    its files and their sizes and times, so added and rewritten files are merged and no file twice."""
-    stamp = F.concat_ws("|", "_metadata.file_path", "_metadata.file_size", F.unix_micros("_metadata.file_modification_time"))
-    log_path = f"{table_dir}/_log"
-    log = spark.read.parquet(log_path).select("batch_id").collect() if _exists(spark, log_path) else []
-    merged = {file for r in log for file in r.batch_id.split("\n")}
-    added = sorted({r[0] for r in spark.read.parquet(path).select(stamp).distinct().collect()} - merged)
-    if log and not added:
-        return read_merged(spark, table_dir)
-    rows = spark.read.parquet(*(file.rsplit("|", 2)[0] for file in added)) if added else spark.read.parquet(path)
-    return merge_bookings_batch(spark, rows.select([F.col(f.name).cast(f.dataType) for f in BOOKINGS_RAW_SCHEMA]), "\n".join(added), table_dir)
-
-
-def read_merged(spark: SparkSession, table_dir: str) -> DataFrame:
-    """The latest committed snapshot of the merged table."""
-    version = spark.read.parquet(f"{table_dir}/_log").agg(F.max("version")).first()[0]
-    return spark.read.parquet(f"{table_dir}/v={version}").select(*MERGED_COLUMNS)
-
-
-def merge_bookings(spark: SparkSession, batches: Iterable[tuple[str, DataFrame]], table_dir: str) -> DataFrame:
-    result = None
-    for batch_id, batch in batches:
-        result = merge_bookings_batch(spark, batch, batch_id, table_dir)
-    return result
+
+def merge_payment_status_job(spark: SparkSession, payments: DataFrame, events: DataFrame, out_dir: str) -> DataFrame:
+    """Publish the payment snapshot updated with the feed's current statuses. The output is a
+    function of the inputs only, so rerunning with the same feed publishes the same rows."""
+    return publish(spark, out_dir, {"payments": merge_status(payments, events)})["payments"]
 
 
 # ----- ledger and intake -------------------------------------------------------------------
 
 def settled_bookings_job(spark: SparkSession, raw: DataFrame, payments: DataFrame, events: DataFrame, out_dir: str) -> DataFrame:
-    """Write the ledger of bookings, each once in its latest version with its final payment outcome,
-    and check that its total is that of the bookings."""
-    T.save_table(_versions(raw.filter(~blank("Booking_ID"))), f"{out_dir}/bookings")
-    bookings = spark.read.parquet(f"{out_dir}/bookings")
-    T.save_table(settle(bookings, payments, events), f"{out_dir}/ledger")
-    ledger = spark.read.parquet(f"{out_dir}/ledger")
-    booked, settled = (t.agg(F.sum("Total_Amount")).first()[0] for t in (bookings, ledger))
-    if booked != settled:
-        raise TotalMismatch(f"the ledger adds up to {settled}, the bookings to {booked}")
-    return ledger
+    """Publish the ledger of bookings, each once in its latest version with its final payment outcome,
+    after a check that its total is that of the bookings."""
+
+    def check(written: dict[str, DataFrame]) -> None:
+        booked, settled = (written[name].agg(F.sum("Total_Amount")).first()[0] for name in ("bookings", "ledger"))
+        if booked != settled:
+            raise TotalMismatch(f"the ledger adds up to {settled}, the bookings to {booked}")
+
+    tables = {"bookings": flat(latest_versions(raw)), "ledger": lambda written: settle(written["bookings"], payments, events)}
+    return publish(spark, out_dir, tables, check)["ledger"]
 
 
 def csv_intake_job(spark: SparkSession, csv_paths: dict[str, str], out_dir: str) -> DataFrame:
@@ -193,11 +128,11 @@ def nightly_reports_run(spark: SparkSession, base_dir: str, out_dir: str,
     ``out_dir/reports/<report>``. Returns the manifest (report, rows written), empty reports included.
     Reports on the payment feed or on reservations have NULL rows, and no file, where the folder lacks that table."""
     raw, hotels, payments = (T.load_table(spark, base_dir, name) for name in ("bookings_raw", "hotel_master", "transactions_raw"))
-    bookings = clean_bookings_job(spark, raw, f"{out_dir}/bookings_clean")
-    T.save_table(view.enrich(bookings, hotels, payments), f"{out_dir}/analytics_view")
-    T.save_table(view.enrich_counted(bookings, hotels, payments), f"{out_dir}/totals")
-    v = T.register_view(spark.read.parquet(f"{out_dir}/analytics_view"), "analytics_view")
-    sources = Sources(v, spark.read.parquet(f"{out_dir}/totals"), bookings, hotels, payments, raw,
+    made = publish(spark, out_dir, {
+        "bookings_clean": cleaning.clean_bookings(raw), "analytics_view": lambda written: view.enrich(written["bookings_clean"], hotels, payments),
+        "totals": lambda written: view.enrich_counted(written["bookings_clean"], hotels, payments),
+    }, _check_rows(raw, "bookings_clean"))
+    sources = Sources(T.register_view(made["analytics_view"], "analytics_view"), made["totals"], made["bookings_clean"], hotels, payments, raw,
                       _table_if_there(spark, base_dir, "payment_events"), _table_if_there(spark, base_dir, "reservations"))
     manifest = []
     for name, build in reports.items():

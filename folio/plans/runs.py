@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from folio.operators import view
-from folio.plans import jobs
+from folio.plans import jobs, merge
 from folio.plans.reports import clean
 from folio.session import state_path
 from folio.sources import tables as T
@@ -19,29 +19,30 @@ from folio.streaming import feed as S
 
 
 def clean_bookings_job(spark: SparkSession, base_dir: str) -> DataFrame:
-    out = state_path(spark, "clean_bookings", base_dir)
-    return jobs.clean_bookings_job(spark, T.bookings_raw(spark, base_dir), f"{out}/bookings_clean")
+    return jobs.clean_bookings_job(spark, T.bookings_raw(spark, base_dir), state_path(spark, "clean_bookings", base_dir))
+
+
+def publish_release_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    tables = (T.bookings_raw(spark, base_dir), T.hotels(spark, base_dir), T.transactions_raw(spark, base_dir))
+    return jobs.publish_release_job(spark, *tables, state_path(spark, "release", base_dir))
 
 
 def audit_bookings_job(spark: SparkSession, base_dir: str) -> DataFrame:
-    out = state_path(spark, "audit_bookings", base_dir)
-    return jobs.audit_bookings_job(spark, T.bookings_raw(spark, base_dir), f"{out}/issues")
+    return jobs.audit_bookings_job(spark, T.bookings_raw(spark, base_dir), state_path(spark, "audit_bookings", base_dir))
 
 
 def audit_transactions_job(spark: SparkSession, base_dir: str) -> DataFrame:
-    out = state_path(spark, "audit_transactions", base_dir)
-    return jobs.audit_transactions_job(spark, T.transactions_raw(spark, base_dir), T.bookings_raw(spark, base_dir), f"{out}/issues")
+    return jobs.audit_transactions_job(spark, T.transactions_raw(spark, base_dir), T.bookings_raw(spark, base_dir), state_path(spark, "audit_transactions", base_dir))
 
 
 def merge_payment_status(spark: SparkSession, base_dir: str) -> DataFrame:
-    out = state_path(spark, "merge_payment_status", base_dir)
-    return jobs.merge_payment_status_job(spark, T.transactions_raw(spark, base_dir), T.payment_events(spark, base_dir), f"{out}/payments")
+    return jobs.merge_payment_status_job(spark, T.transactions_raw(spark, base_dir), T.payment_events(spark, base_dir), state_path(spark, "merge_payment_status", base_dir))
 
 
 def incremental_bookings_merge(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Merge the files of the raw bookings table that no earlier run has merged, as one batch."""
+    """Merge what was added to the raw bookings table since the last run."""
     path = T.table_path(base_dir, "bookings_raw")
-    return jobs.merge_new_files(spark, path, f"{state_path(spark, 'incremental_bookings_merge', base_dir)}/bookings")
+    return merge.merge_new_files(spark, path, state_path(spark, "incremental_bookings_merge", base_dir))
 
 
 def settled_bookings_job(spark: SparkSession, base_dir: str) -> DataFrame:
