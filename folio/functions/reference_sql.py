@@ -1,34 +1,18 @@
 """Reference SQL (DuckDB) that states what a query returns, used to test the Spark plans.
 
-The files live beside the operators in ``folio/operators/sql``. Reports are written against the
-names ``clean_bookings``, the cleaned bookings as a table, and ``analytics_view``, whose definition
-``compose`` puts in front.
+The files live beside the operators in ``folio/operators/sql``. Reports are written against the raw tables and
+the names ``clean_bookings`` and ``analytics_view``, which have tests of their own and are given as tables.
 """
 
 from __future__ import annotations
 
 from importlib import resources
 
-CLEANED, VIEW = "clean_bookings", "analytics_view"
+GIVEN = ("clean_bookings", "analytics_view")
 
 
-def _text(name: str) -> str:
-    body = resources.files("folio.operators").joinpath("sql", f"{name}.sql").read_text()
-    return "\n".join(line for line in body.strip().splitlines() if not line.lstrip().startswith("--"))
-
-
-def available() -> list[str]:
+def reference_queries(given: bool = True) -> dict[str, str]:
+    """Statements by query name; without ``given``, only those that read nothing but raw tables."""
     folder = resources.files("folio.operators").joinpath("sql")
-    return sorted(p.name[:-4] for p in folder.iterdir() if p.name.endswith(".sql"))
-
-
-def compose(name: str) -> str:
-    """The full statement for ``name`` over the raw tables and ``clean_bookings``."""
-    body = _text(name)
-    return f"WITH {VIEW} AS ({_text(VIEW)})\n{body}" if name != VIEW and VIEW in body else body
-
-
-def reference_queries(cleaned: bool = True) -> dict[str, str]:
-    """Statements by query name; without ``cleaned``, only those that read nothing but raw tables."""
-    found = {name: compose(name) for name in available()}
-    return found if cleaned else {name: sql for name, sql in found.items() if CLEANED not in sql}
+    found = {p.name.removesuffix(".sql"): p.read_text() for p in sorted(folder.iterdir(), key=str) if p.name.endswith(".sql")}
+    return {name: sql for name, sql in found.items() if given or not any(table in sql for table in GIVEN)}

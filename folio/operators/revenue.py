@@ -207,7 +207,7 @@ def monthly_confirmed(v: DataFrame, by: str = "Municipality") -> DataFrame:
     m = (
         v.filter(F.col("Booking_Date").isNotNull())
         .groupBy(by, F.trunc("Booking_Date", "month").alias("Month"))
-        .agg(rows().alias("Bookings"), revenue_where(status_is("Success")).alias("Revenue_Confirmed"))
+        .agg(rows().alias("Bookings"), F.coalesce(revenue_where(status_is("Success")), F.lit(0)).cast("decimal(20,2)").alias("Revenue_Confirmed"))
     )
     w = Window.partitionBy(by).orderBy("Month").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     return m.withColumn("Running_Confirmed", F.sum("Revenue_Confirmed").over(w).cast("decimal(30,2)"))
