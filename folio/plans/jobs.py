@@ -17,11 +17,12 @@ from pyspark.sql import functions as F
 
 from folio.operators import cleaning, quality, view
 from folio.operators.feed import merge_status
+from folio.operators.history import earned_by_night, month_end_revenue, payment_features
 from folio.operators.review import settle
 from folio.plans.catalog import NEEDS, REPORTS, Sources, csv_ready
 from folio.plans.merge import flat, latest_versions
 from folio.sources import tables as T
-from folio.sources.releases import publish
+from folio.sources.releases import publish, read_release
 
 
 class RowCountMismatch(RuntimeError):
@@ -96,6 +97,37 @@ def settled_bookings_job(spark: SparkSession, raw: DataFrame, payments: DataFram
     return publish(spark, out_dir, tables, check)["ledger"]
 
 
+def month_end_revenue_job(spark: SparkSession, raw: DataFrame, payments: DataFrame, events: DataFrame, out_dir: str) -> DataFrame:
+    """Publish revenue by outcome as it was known at each month's end. Months before the last one published are
+    closed: they stay as they are, whatever changes later in any table."""
+    bookings = flat(latest_versions(raw))
+    months = month_end_revenue(bookings, payments, events)
+    before = read_release(spark, out_dir).get("months")
+    if before is not None:
+        open_month = before.agg(F.max("Month")).scalar()
+        months = before.filter(F.col("Month") < open_month).unionByName(months.filter(F.coalesce(F.col("Month") >= open_month, F.lit(True))))
+    return publish(spark, out_dir, {"months": months})["months"]
+
+
+def earned_revenue_job(spark: SparkSession, raw: DataFrame, payments: DataFrame, events: DataFrame, reservations: DataFrame, out_dir: str) -> DataFrame:
+    """Publish the calendar of occupied rooms and earned revenue, after a check that it earns what the ledger says."""
+
+    def check(written: dict[str, DataFrame]) -> None:
+        for outcome, column in (("Success", "Revenue_Confirmed"), ("Chargeback", "Revenue_At_Risk")):
+            booked = written["ledger"].filter(F.col("Outcome") == outcome).agg(F.coalesce(F.sum("Total_Amount"), F.lit(0))).first()[0]
+            earned = written["calendar"].agg(F.coalesce(F.sum(column), F.lit(0))).first()[0]
+            if booked != earned:
+                raise TotalMismatch(f"the calendar has {earned} of outcome {outcome}, the ledger {booked}")
+
+    tables = {"ledger": settle(flat(latest_versions(raw)), payments, events), "calendar": lambda written: earned_by_night(written["ledger"], reservations)}
+    return publish(spark, out_dir, tables, check)["calendar"]
+
+
+def payment_features_job(spark: SparkSession, raw: DataFrame, payments: DataFrame, events: DataFrame, out_dir: str) -> DataFrame:
+    """Publish what was known of each payment's address, hotel and guest when it was made, for models to train on."""
+    return publish(spark, out_dir, {"features": payment_features(flat(latest_versions(raw)), payments, events)})["features"]
+
+
 def csv_intake_job(spark: SparkSession, csv_paths: dict[str, str], out_dir: str) -> DataFrame:
     """Load headered CSV files by table name and publish them as tables that every report can read.
 

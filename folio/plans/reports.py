@@ -10,11 +10,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from folio.operators import cleaning, fraud, quality, revenue, review, view
+from folio.operators import cleaning, fraud, patterns, quality, revenue, review, view
 from folio.operators.feed import chargeback_lag, current_status, pending_aging, status_mismatches
 from folio.operators.graph import ip_clusters
 from folio.operators.model import chargeback_risk
 from folio.operators.synthetic import synthetic_bookings, synthetic_payments
+from folio.plans.merge import flat, latest_versions
 from folio.session import work_dir
 from folio.sources import tables as T
 
@@ -371,3 +372,18 @@ def stand_in_bookings(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def stand_in_payments(spark: SparkSession, base_dir: str) -> DataFrame:
     return synthetic_payments(T.bookings_raw(spark, base_dir), T.hotels(spark, base_dir))
+
+
+# ----- patterns of chargebacks --------------------------------------------------------------
+
+def chargeback_pattern_search(spark: SparkSession, base_dir: str) -> DataFrame:
+    return patterns.chargeback_patterns(_view(spark, base_dir, "Nights", "Total_Amount"))
+
+
+def chargeback_outbreaks(spark: SparkSession, base_dir: str) -> DataFrame:
+    return patterns.chargeback_outbreaks(_view(spark, base_dir, "Booking_Date"))
+
+
+def chargeback_forecast(spark: SparkSession, base_dir: str) -> DataFrame:
+    bookings = flat(latest_versions(T.bookings_raw(spark, base_dir)))
+    return patterns.chargeback_forecast(bookings, T.transactions_raw(spark, base_dir), T.payment_events(spark, base_dir))

@@ -50,6 +50,21 @@ def settled_bookings_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return jobs.settled_bookings_job(spark, *sources, state_path(spark, "settled_bookings", base_dir))
 
 
+def month_end_revenue_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    sources = (T.bookings_raw(spark, base_dir), T.transactions_raw(spark, base_dir), T.payment_events(spark, base_dir))
+    return jobs.month_end_revenue_job(spark, *sources, state_path(spark, "month_end_revenue", base_dir))
+
+
+def earned_revenue_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    sources = (T.bookings_raw(spark, base_dir), T.transactions_raw(spark, base_dir), T.payment_events(spark, base_dir), T.reservations(spark, base_dir))
+    return jobs.earned_revenue_job(spark, *sources, state_path(spark, "earned_revenue", base_dir))
+
+
+def payment_features_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    sources = (T.bookings_raw(spark, base_dir), T.transactions_raw(spark, base_dir), T.payment_events(spark, base_dir))
+    return jobs.payment_features_job(spark, *sources, state_path(spark, "payment_features", base_dir))
+
+
 def csv_intake_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """Write the base tables as CSV, take them in again and publish them under the work folder."""
     out = state_path(spark, "csv_intake", base_dir)
@@ -88,3 +103,10 @@ def chargeback_alert_stream(spark: SparkSession, base_dir: str) -> DataFrame:
     payments = T.transactions_raw(spark, base_dir)
     v = view.enrich(clean(spark, base_dir), T.hotels(spark, base_dir), payments)
     return S.chargeback_alert_stream(spark, T.table_path(base_dir, "payment_events"), payments, v, state)
+
+
+def blocked_payments_stream(spark: SparkSession, base_dir: str) -> DataFrame:
+    state = state_path(spark, "blocked_payments_stream", base_dir)
+    payments = T.transactions_raw(spark, base_dir)
+    v = view.enrich(clean(spark, base_dir, "Hotel_ID"), T.hotels(spark, base_dir), payments)
+    return S.blocked_payments_stream(spark, T.table_path(base_dir, "payment_events"), payments, v, state)

@@ -9,11 +9,14 @@ and returns its result as a batch DataFrame.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from folio.functions.expressions import MICROS_PER_HOUR, MICROS_PER_SECOND, utc_date, whole_units_between
 from folio.operators.feed import current_status, first_received, is_status, payment_addresses
+from folio.operators.history import one_event_each, refused_payments
 from folio.sources.schemas import PAYMENT_EVENTS_SCHEMA
 from folio.streaming.tables import BATCH, init_table, read_all, write_batch
 
@@ -35,8 +38,9 @@ def read_feed(spark: SparkSession, path: str, max_files_per_trigger: int | None
     return reader.parquet(stream_path(path))
 
 
-def received_events(spark: SparkSession, feed_path: str, state_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """All events that the feed has delivered so far, each by its first received copy.
+def received_events(spark: SparkSession, feed_path: str, state_dir: str, max_files_per_trigger: int | None = None,
+                    once: Callable[[DataFrame], DataFrame] = first_received) -> DataFrame:
+    """All events that the feed has delivered so far, each once: by its first received copy, or as ``once`` tells.
 
     Takes in the files that arrived since the last call. Each micro-batch logs its earliest copy
     of every event, and reading the log picks the earliest of all batches. So neither the order
@@ -45,13 +49,13 @@ def received_events(spark: SparkSession, feed_path: str, state_dir: str, max_fil
     init_table(spark, log, PAYMENT_EVENTS_SCHEMA)
     query = (
         read_feed(spark, feed_path, max_files_per_trigger).writeStream
-        .foreachBatch(lambda events, batch: write_batch(first_received(events), log, batch))
+        .foreachBatch(lambda events, batch: write_batch(once(events), log, batch))
         .option("checkpointLocation", f"{state_dir}/checkpoint")
         .trigger(availableNow=True)
         .start()
     )
     query.awaitTermination()
-    return first_received(read_all(spark, log, PAYMENT_EVENTS_SCHEMA).drop(BATCH))
+    return once(read_all(spark, log, PAYMENT_EVENTS_SCHEMA).drop(BATCH))
 
 
 def payment_status_stream(spark: SparkSession, feed_path: str, state_dir: str) -> DataFrame:
@@ -107,3 +111,10 @@ def event_lateness_stream(spark: SparkSession, feed_path: str, state_dir: str, l
         F.count_if(delay > F.lit(late_micros)).cast("long").alias("Late_Events"),
         F.max(whole_units_between("Event_Time", "Received_At", MICROS_PER_SECOND)).cast("long").alias("Max_Delay_Seconds"),
     )
+
+
+def blocked_payments_stream(spark: SparkSession, feed_path: str, payments: DataFrame, v: DataFrame, state_dir: str) -> DataFrame:
+    """Payments for luxury hotels to refuse, since their address had a chargeback in the 90 days before. A block
+    ends by itself, as only chargebacks of that time count. Every payment is judged by what was received before it
+    was attempted, so a restart or a late file neither loses nor repeats a refusal."""
+    return refused_payments(received_events(spark, feed_path, state_dir, once=one_event_each), payments, v)
