@@ -2,8 +2,9 @@
 
 Each table projects the unit vectors at random to eight dimensions and rounds them to points of
 the E8 lattice. A vector is filed under its nearest cell and three neighbouring ones, so close
-vectors that fall on two sides of a border still meet. Vectors in one cell are compared by
-cosine, and those that reach the threshold are linked to groups.
+vectors that fall on two sides of a border still meet. A cell also holds vectors that are far apart. A
+sketch of each vector, the signs of some random projections, tells most of them apart, so that only vectors with a
+likely neighbour are sent on. These are compared by cosine, and those that reach the threshold are linked to groups.
 
 The links of a vector are then counted inside its group, against every member. A group whose
 members all lie within half the threshold's angle of one of them is linked throughout, and its
@@ -14,6 +15,7 @@ one vector from the start.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from itertools import chain
 from math import sqrt
 
 import numpy as np
@@ -30,9 +32,15 @@ THRESHOLD = 0.9
 # Narrower cells hold fewer chance neighbours and need more tables. With these, none of 48,000
 # random pairs at cosines of 0.90 to 0.92 failed to share a cell; with half the tables 1 in 1,200 did.
 TABLES, PROBES, CELL_WIDTH = 40, 3, 1.0
+# At a cosine of 0.9 about 18 of the signs differ, and more than 44 in one of a billion pairs; of unrelated vectors, 64.
+SIGNS, MOST_UNLIKE = 128, 44
+# Cells with more vectors are sent on whole, since comparing their sketches would cost more than it saves.
+CROWDED = 4096
 # Vectors of a cell or group that are compared at once; larger ones are compared block by block.
 BLOCK = 1024
 
+FILED = ["node", "cell", "signs", "more_signs"]
+
 
 def _matrix(column: pa.Array) -> np.ndarray:
     """Vectors of one length as unit rows in double precision."""
@@ -50,17 +58,53 @@ def _file_in_cells(tables: int, probes: int, width: float, seed: int = 0) -> Cal
             for d in np.unique(lengths):
                 rows = np.nonzero(lengths == d)[0]
                 unit = _matrix(vector.take(pa.array(rows)))
+                signs = np.packbits(unit @ np.random.default_rng([seed, int(d), tables]).normal(size=(d, SIGNS)) > 0, axis=1).view(np.int64)
+                sketch = [pa.array(np.repeat(half, 1 + probes)) for half in signs.T]
                 draw = np.random.default_rng([seed, int(d)])
                 for t in range(tables):
                     spread, shift = draw.normal(size=(d, 8)) / width, draw.uniform(0, 2, 8)
                     points = nearest_cells(unit @ spread + shift, probes)
                     mix = np.random.default_rng([seed, int(d), t]).integers(1, 1 << 62, 8, np.int64) | 1
                     key = ((points * mix).sum(axis=2) ^ (points * np.roll(mix, 3)).sum(axis=2) >> 17) + t
-                    yield pa.RecordBatch.from_arrays([pa.array(np.repeat(node[rows], 1 + probes)), pa.array(key.ravel())], names=["node", "cell"])
+                    yield pa.RecordBatch.from_arrays([pa.array(np.repeat(node[rows], 1 + probes)), pa.array(key.ravel()), *sketch], names=FILED)
 
     return cells
 
 
+def _likely_neighbours(most_unlike: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """From rows in order of their cells, those whose sketch is like that of another vector in the cell."""
+
+    def near(node: np.ndarray, cell: np.ndarray, signs: np.ndarray) -> np.ndarray:
+        starts = np.nonzero(np.concatenate([[True], cell[1:] != cell[:-1]]))[0]
+        sizes = np.diff(starts, append=len(cell))
+        keep, longest = np.repeat(sizes > CROWDED, sizes), int(sizes[sizes <= CROWDED].max(initial=1))
+        # Every row with the one that comes so many places behind it, as long as some cell has as many.
+        at = np.nonzero(np.repeat(sizes > 1, sizes) & ~keep)[0]
+        for behind in range(1, longest):
+            at = at[at + behind < len(cell)]
+            at = at[cell[at] == cell[at + behind]]
+            unlike = np.bitwise_count((signs[at] ^ signs[at + behind]).view(np.uint64)).sum(axis=1)
+            like = at[(unlike <= most_unlike) & (node[at] != node[at + behind])]
+            keep[like] = keep[like + behind] = True
+        return keep
+
+    def select(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held: list[list[np.ndarray]] = []
+        for batch in chain(batches, [None]):
+            if batch is not None and batch.num_rows:
+                held.append([c.to_numpy() for c in batch.columns])
+            if not held or (batch is not None and (sum(len(h[0]) for h in held) < 100_000 or held[0][1][0] == held[-1][1][-1])):
+                continue
+            node, cell, *signs = (np.concatenate(c) for c in zip(*held))
+            # The last cell may go on in the next batch.
+            end = len(cell) if batch is None else int(np.searchsorted(cell, cell[-1]))
+            keep = near(node[:end], cell[:end], np.stack(signs, axis=1)[:end])
+            yield pa.RecordBatch.from_arrays([pa.array(node[:end][keep]), pa.array(cell[:end][keep])], names=FILED[:2])
+            held = [[c[end:] for c in (node, cell, *signs)]]
+
+    return select
+
+
 def _runs(batches: Iterator[pa.RecordBatch], keys: int) -> Iterator[pa.Table]:
     """The rows of each key, from batches sorted by the first ``keys`` columns."""
     held: list[pa.RecordBatch] = []
@@ -132,7 +176,10 @@ def _block(blocks: str) -> Column:
 
 def _links(nodes: DataFrame, threshold: float) -> DataFrame:
     """(left, right) links that connect all vectors found within the threshold of each other."""
-    filed = nodes.select("node", "vector").mapInArrow(_file_in_cells(TABLES, PROBES, CELL_WIDTH), "node long, cell long").distinct()
+    filed = (
+        nodes.select("node", "vector").mapInArrow(_file_in_cells(TABLES, PROBES, CELL_WIDTH), ", ".join(f"{c} long" for c in FILED))
+        .repartition("cell").sortWithinPartitions("cell").mapInArrow(_likely_neighbours(MOST_UNLIKE), "node long, cell long").distinct()
+    )
     shared = filed.groupBy("cell").count().filter("count > 1").select("cell", F.ceil(F.col("count") / BLOCK).alias("blocks"))
     # Each block of a crowded cell meets each other one; a usual cell is a single block.
     meets = F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1))
