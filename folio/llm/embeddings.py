@@ -178,7 +178,7 @@ def _links(nodes: DataFrame, threshold: float) -> DataFrame:
     """(left, right) links that connect all vectors found within the threshold of each other."""
     filed = (
         nodes.select("node", "vector").mapInArrow(_file_in_cells(TABLES, PROBES, CELL_WIDTH), ", ".join(f"{c} long" for c in FILED))
-        .repartition("cell").sortWithinPartitions("cell").mapInArrow(_likely_neighbours(MOST_UNLIKE), "node long, cell long").distinct()
+        .repartition("cell").sortWithinPartitions("cell").mapInArrow(_likely_neighbours(MOST_UNLIKE), "node long, cell long").distinct().checkpoint()
     )
     shared = filed.groupBy("cell").count().filter("count > 1").select("cell", F.ceil(F.col("count") / BLOCK).alias("blocks"))
     # Each block of a crowded cell meets each other one; a usual cell is a single block.
