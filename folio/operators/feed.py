@@ -50,15 +50,24 @@ def payment_addresses(payments: DataFrame) -> DataFrame:
     )
 
 
+def timed_events(events: DataFrame) -> DataFrame:
+    """The events with an event time, status in canonical spelling."""
+    return events.filter(F.col("Event_Time").isNotNull()).withColumn("Status", canonical_status("Status"))
+
+
 def usable_events(events: DataFrame) -> DataFrame:
     """Deduplicated events with an event time, status in canonical spelling."""
-    return first_received(events).filter(F.col("Event_Time").isNotNull()).withColumn("Status", canonical_status("Status"))
+    return timed_events(first_received(events))
 
 
 def current_status(events: DataFrame) -> DataFrame:
     """Per payment: the latest status and its time, the first event time and the event count."""
-    e = usable_events(events)
-    g = e.groupBy("Transaction_ID").agg(
+    return latest_status(first_received(events))
+
+
+def latest_status(events: DataFrame) -> DataFrame:
+    """``current_status`` of events that are there once each."""
+    g = timed_events(events).groupBy("Transaction_ID").agg(
         F.max(F.struct("Event_Time", "Event_ID", "Status")).alias("last"),
         F.min("Event_Time").alias("First_Event_Time"),
         F.count(F.lit(1)).alias("Events"),

@@ -1,9 +1,8 @@
 """Structured Streaming jobs over the payment status feed.
 
 The feed is read as a file stream with a declared schema. Delivery is at least once and may be
-weeks late, so every micro-batch goes to an event log as it is, and the first received copy of
-each event is picked when the log is read. The checkpoint plus per-batch folders make a restart
-resume without loss or double counting. Each job runs until the available input is consumed
+weeks late, so an event log keeps the first received copy of each event, whenever its copies come.
+The checkpoint plus per-batch folders make a restart resume without loss or double counting. Each job runs until the available input is consumed
 and returns its result as a batch DataFrame.
 """
 
@@ -15,10 +14,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from folio.functions.expressions import MICROS_PER_HOUR, MICROS_PER_SECOND, utc_date, whole_units_between
-from folio.operators.feed import current_status, first_received, is_status, payment_addresses
+from folio.operators.feed import first_received, is_status, latest_status, payment_addresses
 from folio.operators.history import one_event_each, refused_payments
 from folio.sources.schemas import PAYMENT_EVENTS_SCHEMA
-from folio.streaming.tables import BATCH, init_table, read_all, write_batch
+from folio.streaming.tables import init_table, merge_batches, write_batch
 
 # Events later than this (Received_At minus Event_Time) count as late.
 LATE_LIMIT_MICROS = MICROS_PER_HOUR
@@ -42,26 +41,26 @@ def received_events(spark: SparkSession, feed_path: str, state_dir: str, max_fil
                     once: Callable[[DataFrame], DataFrame] = first_received) -> DataFrame:
     """All events that the feed has delivered so far, each once: by its first received copy, or as ``once`` tells.
 
-    Takes in the files that arrived since the last call. Each micro-batch logs its earliest copy
-    of every event, and reading the log picks the earliest of all batches. So neither the order
-    of files nor how late a copy comes makes a difference, and nothing is held in stream state."""
-    log = f"{state_dir}/events"
-    init_table(spark, log, PAYMENT_EVENTS_SCHEMA)
+    Takes in the files that arrived since the last call, and merges their events into the log of all.
+    So neither the order of files nor how late a copy comes makes a difference, and nothing is held
+    in stream state."""
+    batches = f"{state_dir}/events"
+    init_table(spark, batches, PAYMENT_EVENTS_SCHEMA)
     query = (
         read_feed(spark, feed_path, max_files_per_trigger).writeStream
-        .foreachBatch(lambda events, batch: write_batch(once(events), log, batch))
+        .foreachBatch(lambda events, batch: write_batch(once(events), batches, batch))
         .option("checkpointLocation", f"{state_dir}/checkpoint")
         .trigger(availableNow=True)
         .start()
     )
     query.awaitTermination()
-    return once(read_all(spark, log, PAYMENT_EVENTS_SCHEMA).drop(BATCH))
+    return merge_batches(spark, batches, f"{state_dir}/log", PAYMENT_EVENTS_SCHEMA, once)
 
 
 def payment_status_stream(spark: SparkSession, feed_path: str, state_dir: str) -> DataFrame:
     """Current status of every payment from the feed: latest event by event time (ties to
     the greater Event_ID), first event time and number of distinct events."""
-    return current_status(received_events(spark, feed_path, state_dir))
+    return latest_status(received_events(spark, feed_path, state_dir))
 
 
 def chargebacks_per_day_stream(spark: SparkSession, feed_path: str, state_dir: str) -> DataFrame:

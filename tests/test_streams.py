@@ -5,9 +5,11 @@ import datetime as dt
 import tempfile
 
 from compare import bag
-from folio.operators.feed import current_status
+from folio.operators.feed import current_status, first_received
+from folio.sources.releases import current_release
 from folio.sources.schemas import PAYMENT_EVENTS_SCHEMA
 from folio.streaming import feed as S
+from folio.streaming.tables import merge_batches, write_batch
 
 
 def t(minutes):
@@ -90,3 +92,22 @@ def test_late_files_and_differing_copies(spark):
     write(spark, feed, "part2", [(1, "TR_A", "Success", t(0), t(1)), (3, "TR_C", "Chargeback", t(5), t(6))])
     days = S.chargebacks_per_day_stream(spark, f"{feed}/*", state).collect()
     assert [(r.Day, r.Chargebacks, r.Payments) for r in days] == [(dt.date(2025, 10, 1), 1, 1)]
+
+
+def test_log_keeps_events_once_and_rewrites_only_touched_parts(spark):
+    batches, log = (tempfile.mkdtemp(prefix="run-", dir="/tmp") for _ in range(2))
+
+    def merge(number, rows):
+        write_batch(spark.createDataFrame(rows, PAYMENT_EVENTS_SCHEMA), batches, number)
+        got = merge_batches(spark, batches, log, PAYMENT_EVENTS_SCHEMA, first_received, run=10, parts=4)
+        return {r.Event_ID: r.Received_At for r in got.collect()}, got.count(), current_release(spark, log)
+
+    got, rows, (first, before) = merge(0, [(i, "TR_A", "Success", t(i), t(i + 5)) for i in (1, 2, 11, 25, 41)])
+    assert rows == 5 and set(before) == {"part=0", "part=1", "part=2", "merged"}
+    # A new event, and an earlier and a later copy of event 11.
+    got, rows, (second, after) = merge(1, [(31, "TR_B", "Failed", t(31), t(32)), (11, "TR_A", "Success", t(11), t(12)), (11, "TR_A", "Success", t(11), t(99))])
+    assert rows == 6 and got[11] == t(12) and got[31] == t(32)
+    assert {name for name in after if after[name] != before.get(name)} == {"part=1", "part=3", "merged"}
+    # Without anything new, nothing is written.
+    assert merge_batches(spark, batches, log, PAYMENT_EVENTS_SCHEMA, first_received, run=10, parts=4).count() == 6
+    assert current_release(spark, log) == (second, after) and second == first + 1
