@@ -6,17 +6,20 @@ For each block of bytes a shift table says how far the search may jump without m
 pattern; where the jump is zero, the block picks the few patterns that end there (looking only
 at the length of the shortest pattern), and a direct comparison confirms each.
 
-The patterns go to every task, so they are cut into shards of bounded size. Documents are
-searched once per shard and the spans of the shards are merged by document; the usual
-benchmark fits one shard and needs no merge.
+The patterns go to every task, so they are cut into shards of bounded size, whose tables are built one
+after the other for each group of documents. Documents are read once for every 128 MB of benchmark
+text; only a larger benchmark needs its results merged by document.
 """
 
 from __future__ import annotations
 
+import operator
 from collections import defaultdict
 from collections.abc import Callable, Iterator
+from typing import TypeVar
 
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -25,6 +28,12 @@ from folio.llm.tables import encoded, table
 WINDOW = 10
 # Bytes of benchmark text in one shard; its tables take a few dozen times as much in a task.
 SHARD_BYTES = 1_000_000
+# Bytes of benchmark text that go to every task for one reading of the documents.
+PASS_BYTES = 128_000_000
+# Bytes of documents that a task holds while it searches them for one shard after the other.
+GROUP_BYTES = 64_000_000
+
+T = TypeVar("T")
 
 # Words are runs of a-z, 0-9 and bytes outside ASCII; A-Z turns to lower case, the rest to blanks.
 NORMAL = bytes(
@@ -114,44 +123,91 @@ def merged(spans: list[tuple[int, int]]) -> list[tuple[int, int]]:
     return out
 
 
-SPANS = "doc_id long, row long, text_words long, spans array<struct<start:long,end:long>>, items array<string>"
-
-
-def _shards(benchmark: DataFrame, item_id: str, text: str, shard_bytes: int) -> Iterator[list[tuple[str, bytes]]]:
-    """The items in lists of about ``shard_bytes`` bytes, one list in memory at a time."""
-    rows = benchmark.select(F.col(item_id).cast("string").alias("item_id"), F.encode(text, "UTF-8").alias("text")).dropna()
+def shards(items: list[tuple[str, bytes]], size: int) -> Iterator[list[tuple[str, bytes]]]:
+    """The items in lists of about ``size`` bytes of text; one empty list if there are none."""
     shard, held = [], 0
-    for r in rows.toLocalIterator():
-        shard.append((r.item_id, bytes(r.text)))
-        held += len(r.text)
-        if held >= shard_bytes:
+    for item in items:
+        shard.append(item)
+        held += len(item[1])
+        if held >= size:
             yield shard
             shard, held = [], 0
-    if shard:
+    if shard or not items:
         yield shard
 
 
-def _search_shard(items: list[tuple[str, bytes]], size: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+def _groups(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[list[pa.RecordBatch]]:
+    """The batches in lists of about ``size`` bytes."""
+    group, held = [], 0
+    for batch in batches:
+        group.append(batch)
+        held += batch.nbytes
+        if held >= size:
+            yield group
+            group, held = [], 0
+    if group:
+        yield group
+
+
+def searched(batches: Iterator[pa.RecordBatch], text: int, items: list[tuple[str, bytes]], size: int, shard_bytes: int,
+             look: Callable[[PatternSet, bytes], T], both: Callable[[T, T], T]) -> Iterator[tuple[pa.RecordBatch, list[T]]]:
+    """Each batch with what ``look`` finds in each of its texts. The tables of one shard are in memory at
+    a time, for as many batches as are worth building them; ``both`` joins what two shards gave."""
+    parts = list(shards(items, shard_bytes))
+    patterns = PatternSet(parts[0], size)
+    for group in _groups(batches, GROUP_BYTES if len(parts) > 1 else 0):
+        found: list[list[T]] = []
+        for number, part in enumerate(parts):
+            if len(parts) > 1:
+                patterns = PatternSet(part, size)
+            for at, batch in enumerate(group):
+                seen = [look(patterns, normalised(words)) for words in encoded(batch.column(text))]
+                if number:
+                    found[at] = [both(x, y) for x, y in zip(found[at], seen)]
+                else:
+                    found.append(seen)
+        yield from zip(group, found)
+
+
+def _passes(benchmark: DataFrame, item_id: str, text: str) -> Iterator[Broadcast]:
+    """The items for one reading of the documents after the other, with one list on the driver at a time."""
+    rows = benchmark.select(F.col(item_id).cast("string").alias("item_id"), F.encode(text, "UTF-8").alias("text")).dropna()
+    context, held, size = benchmark.sparkSession.sparkContext, [], 0
+    for r in rows.toLocalIterator():
+        held.append((r.item_id, bytes(r.text)))
+        size += len(r.text)
+        if size >= PASS_BYTES:
+            yield context.broadcast(held)
+            held, size = [], 0
+    if held:
+        yield context.broadcast(held)
+
+
+FOUND = "doc_id long, row long, text_words long, spans array<struct<start:long,end:long>>, items array<string>"
+
+
+def _words_hit(patterns: PatternSet, words: bytes) -> tuple[int, list[tuple[int, int]], set[str]]:
+    """(number of words, spans in words, items) of a normalised text."""
+    found, items = patterns.find(words)
+    # A span of n words holds n + 1 blanks.
+    placed, at, before = [], 0, 0
+    for start, end in found:
+        before += words.count(b" ", at, start)
+        placed.append((before, before + words.count(b" ", start, end) - 1))
+        at = start
+    return max(0, words.count(b" ") - 1), placed, items
+
+
+def _search(items: Broadcast | None, size: int, shard_bytes: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    def both(x: tuple, y: tuple) -> tuple:
+        return x[0], x[1] + y[1], x[2] | y[2]
+
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        patterns = PatternSet(items, size)
-        for batch in batches:
-            n_words, spans, hit_items = [], [], []
-            for text in encoded(batch.column(2)):
-                words = normalised(text)
-                found, of = patterns.find(words)
-                n_words.append(max(0, words.count(b" ") - 1))
-                # Spans in words rather than bytes: a span of n words holds n + 1 blanks.
-                placed, at, before = [], 0, 0
-                for start, end in found:
-                    before += words.count(b" ", at, start)
-                    n = words.count(b" ", start, end) - 1
-                    placed.append({"start": before, "end": before + n})
-                    at = start
-                spans.append(placed)
-                hit_items.append(sorted(of))
+        for batch, found in searched(batches, 2, items.value if items else [], size, shard_bytes, _words_hit, both):
+            spans = [[{"start": start, "end": end} for start, end in sorted(placed)] for _, placed, _ in found]
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), batch.column(1), pa.array(n_words, pa.int64()),
-                 pa.array(spans, pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))), pa.array(hit_items, pa.list_(pa.string()))],
+                [batch.column(0), batch.column(1), pa.array([n for n, _, _ in found], pa.int64()),
+                 pa.array(spans, pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))), pa.array([sorted(of) for _, _, of in found], pa.list_(pa.string()))],
                 names=["doc_id", "row", "text_words", "spans", "items"],
             )
 
@@ -177,10 +233,9 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, doc_id: str = "doc
     """One row per document: doc_id, n_words, spans (first word and the word after the last of
     each hit, in order) and items (ids of the benchmark items with a window in the document, as
     sorted strings). A NULL text has no words; an item without words, id or text has no windows."""
-    shards = list(_shards(benchmark, item_id, item_text, shard_bytes)) or [[]]
-    # The row number only tells apart rows with the same id when several shards are merged.
-    rows = docs.select(F.col(doc_id).cast("long").alias("doc_id"), (F.monotonically_increasing_id() if len(shards) > 1 else F.lit(0).cast("long")).alias("row"), F.col(text).alias("text"))
-    parts = [rows.mapInArrow(_search_shard(items, size), SPANS) for items in shards]
+    # The row number only tells apart rows with the same id when several readings are merged.
+    rows = docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.monotonically_increasing_id().alias("row"), F.col(text).alias("text"))
+    parts = [rows.mapInArrow(_search(items, size, shard_bytes), FOUND) for items in [*_passes(benchmark, item_id, item_text)] or [None]]
     if len(parts) == 1:
         return parts[0].select("doc_id", F.col("text_words").alias("n_words"), "spans", "items")
     every = parts[0]
@@ -211,14 +266,13 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, base_dir: str) -> Da
     streams by, so ids don't matter and no text is shuffled."""
     at = docs.columns.index("text")
 
-    def without(items: list[tuple[str, bytes]]) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    def without(items: Broadcast) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
         def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            patterns = PatternSet(items)
-            for batch in batches:
-                yield batch.filter(pa.array([not patterns.occurs(normalised(text)) for text in encoded(batch.column(at))], pa.bool_()))
+            for batch, found in searched(batches, at, items.value, WINDOW, SHARD_BYTES, PatternSet.occurs, operator.or_):
+                yield batch.filter(pa.array([not hit for hit in found], pa.bool_()))
 
         return keep
 
-    for items in _shards(table(spark, base_dir, "benchmark"), "item_id", "text", SHARD_BYTES):
+    for items in _passes(table(spark, base_dir, "benchmark"), "item_id", "text"):
         docs = docs.mapInArrow(without(items), docs.schema)
     return docs
