@@ -8,10 +8,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
-from folio.operators import feed, fraud, quality, revenue, review
+from folio.operators import feed, fraud, patterns, quality, revenue, review
 from folio.operators.graph import ip_clusters
 from folio.operators.model import chargeback_risk
+from folio.operators.spelling import surname_repairs
 from folio.operators.view import PAYMENTS, enrich
+from folio.plans.merge import flat, latest_versions
 
 
 def csv_ready(df: DataFrame) -> DataFrame:
@@ -99,6 +101,10 @@ REPORTS = {
     "duplicate_transactions": lambda s: quality.duplicates(s.payments, "Transaction_ID"),
     "ip_booking_clusters": lambda s: ip_clusters(s.payments),
     "chargeback_risk_model": lambda s: chargeback_risk(s.view),
+    "chargeback_pattern_search": lambda s: patterns.chargeback_patterns(s.view),
+    "chargeback_outbreaks": lambda s: patterns.chargeback_outbreaks(s.view),
+    "chargeback_forecast": lambda s: patterns.chargeback_forecast(flat(latest_versions(s.raw)), s.payments, s.events),
+    "surname_repairs": lambda s: surname_repairs(s.bookings),
     "booking_issues": lambda s: quality.booking_issues(s.raw),
     "payment_issues": lambda s: quality.payment_issues(s.payments, s.raw),
     "pending_payments_aging": lambda s: feed.pending_aging(s.events),
@@ -110,6 +116,6 @@ REPORTS = {
 }
 # Reports that need a source which not every folder has.
 NEEDS = {
-    **dict.fromkeys(("pending_payments_aging", "status_mismatch_audit", "chargeback_lag", "blacklist_hits_by_day", "ip_payment_velocity"), "events"),
+    **dict.fromkeys(("pending_payments_aging", "status_mismatch_audit", "chargeback_lag", "blacklist_hits_by_day", "ip_payment_velocity", "chargeback_forecast"), "events"),
     "booking_lead_time": "reservations",
 }

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from folio.operators import cleaning, fraud, patterns, quality, revenue, review, view
+from folio.operators import cleaning, fraud, patterns, quality, revenue, review, spelling, view
 from folio.operators.feed import chargeback_lag, current_status, pending_aging, status_mismatches
 from folio.operators.graph import ip_clusters
 from folio.operators.model import chargeback_risk
@@ -147,6 +147,10 @@ def surname_candidates(spark: SparkSession, base_dir: str) -> DataFrame:
     return quality.surname_candidates(T.bookings_raw(spark, base_dir))
 
 
+def surname_repairs(spark: SparkSession, base_dir: str) -> DataFrame:
+    return spelling.surname_repairs(clean(spark, base_dir, "Customer_Name"))
+
+
 def distinct_values(spark: SparkSession, base_dir: str) -> DataFrame:
     return quality.distinct_values(T.bookings_raw(spark, base_dir), T.transactions_raw(spark, base_dir))
 
