@@ -8,6 +8,7 @@ from math import log
 
 import pytest
 
+from folio.operators import patterns
 from folio.plans import reports, runs
 from folio.plans.merge import flat, latest_versions
 from folio.sources import tables as T
@@ -201,3 +202,10 @@ def test_forecast(spark, tables):
             row[i] += value
     got = {r.Month: list(r)[1:] for r in reports.chargeback_forecast(spark, tables.base).collect()}
     assert got == {month: [pytest.approx(x) for x in row] for month, row in want.items()}
+
+
+def test_pattern_search_keeps_one_booking_of_each_kind_without_id(spark):
+    # Made-up bookings: 300 without an ID are of 3 kinds, and two share an ID.
+    rows = [("", "H1", 1 + i % 3, 100 + i) for i in range(200)] + [("", "H1", 9, 100)] * 50 + [("", "H2", None, 5000)] * 50 + [("BK_1", "H1", 1, 100)] * 2
+    kept = patterns.one_of_each_kind(spark.createDataFrame(rows, "Booking_ID string, Hotel_ID string, Nights int, Total_Amount int")).collect()
+    assert len(kept) == 5 and sum(r.Booking_ID == "" for r in kept) == 3
