@@ -100,9 +100,8 @@ def dynamic_ip_blacklist_stream(spark: SparkSession, base_dir: str) -> DataFrame
 
 def chargeback_alert_stream(spark: SparkSession, base_dir: str) -> DataFrame:
     state = state_path(spark, "chargeback_alert_stream", base_dir)
-    payments = T.transactions_raw(spark, base_dir)
-    v = view.enrich(clean(spark, base_dir), T.hotels(spark, base_dir), payments)
-    return S.chargeback_alert_stream(spark, T.table_path(base_dir, "payment_events"), payments, v, state)
+    bookings = clean(spark, base_dir, "Hotel_ID", "Total_Amount")
+    return S.chargeback_alert_stream(spark, T.table_path(base_dir, "payment_events"), T.transactions_raw(spark, base_dir), bookings, T.hotels(spark, base_dir), state)
 
 
 def blocked_payments_stream(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -16,11 +16,14 @@ from pyspark.sql import functions as F
 from folio.functions.expressions import MICROS_PER_HOUR, MICROS_PER_SECOND, utc_date, whole_units_between
 from folio.operators.feed import first_received, is_status, latest_status, payment_addresses
 from folio.operators.history import one_event_each, refused_payments
+from folio.operators.view import broadcast_if_small, enrich
 from folio.sources.schemas import PAYMENT_EVENTS_SCHEMA
 from folio.streaming.tables import init_table, merge_batches, write_batch
 
 # Events later than this (Received_At minus Event_Time) count as late.
 LATE_LIMIT_MICROS = MICROS_PER_HOUR
+# Up to so many IDs of charged-back payments are sent to every executor, about 100 MB.
+ALERT_BROADCAST = 2_000_000
 
 
 def stream_path(path: str) -> str:
@@ -93,10 +96,11 @@ def alert_context(payments: DataFrame, v: DataFrame) -> DataFrame:
     return in_view.unionByName(only_payment)
 
 
-def chargeback_alert_stream(spark: SparkSession, feed_path: str, payments: DataFrame, v: DataFrame, state_dir: str) -> DataFrame:
-    """One alert per chargeback event (per matching view or payment row)."""
+def chargeback_alert_stream(spark: SparkSession, feed_path: str, payments: DataFrame, bookings: DataFrame, hotels: DataFrame, state_dir: str) -> DataFrame:
+    """One alert per chargeback event (per matching view or payment row). The view is made of charged-back payments only."""
     events = received_events(spark, feed_path, state_dir).filter(is_status("Status", "Chargeback"))
-    return events.join(alert_context(payments, v), "Transaction_ID", "left").select(
+    charged = payments.join(broadcast_if_small(events.select("Transaction_ID").distinct(), ALERT_BROADCAST), "Transaction_ID", "left_semi")
+    return events.join(alert_context(charged, enrich(bookings, hotels, charged)), "Transaction_ID", "left").select(
         "Event_ID", "Transaction_ID", "Event_Time", "Booking_ID", "IP_Address", "Country", "Municipality", "Expected_Revenue")
 
 

@@ -111,3 +111,18 @@ def test_log_keeps_events_once_and_rewrites_only_touched_parts(spark):
     # Without anything new, nothing is written.
     assert merge_batches(spark, batches, log, PAYMENT_EVENTS_SCHEMA, first_received, run=10, parts=4).count() == 6
     assert current_release(spark, log) == (second, after) and second == first + 1
+
+
+def test_alerts_join_only_charged_back_payments(spark, monkeypatch):
+    feed, joined, enrich = tempfile.mkdtemp(prefix="run-", dir="/tmp"), [], S.enrich
+    write(spark, feed, "part1", FIRST)
+    monkeypatch.setattr(S, "enrich", lambda bookings, hotels, payments: joined.extend(r.Transaction_ID for r in payments.collect()) or enrich(bookings, hotels, payments))
+    # Made-up payments, of which those of TR_B and TR_C were charged back.
+    payments = spark.createDataFrame(
+        [(p, b, "PayPal", "US", "Success", "10.0.0.1") for p, b in (("TR_A", ""), ("TR_B", ""), ("TR_C", "BK_9"))],
+        "Transaction_ID string, Booking_ID string, Payment_Method string, Country string, Status string, IP_Address string")
+    bookings = spark.createDataFrame([("", "H1"), ("", "H1")], "Booking_ID string, Hotel_ID string").selectExpr("*", "cast(5 as decimal(10,2)) as Total_Amount")
+    hotels = spark.createDataFrame([("H1", "Town", "Hotel", "Low")], "Hotel_ID string, Municipality string, Type string, Price_Range string")
+    got = S.chargeback_alert_stream(spark, f"{feed}/*", payments, bookings, hotels, tempfile.mkdtemp(prefix="run-", dir="/tmp")).collect()
+    assert sorted(joined) == ["TR_B", "TR_C"]
+    assert sorted((r.Transaction_ID, r.Municipality or "") for r in got) == [("TR_B", "Town"), ("TR_B", "Town"), ("TR_C", "")]
