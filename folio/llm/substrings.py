@@ -29,10 +29,12 @@ are equal, whatever their number, and its automaton holds 20 words.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
+from itertools import compress
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -42,6 +44,8 @@ WINDOW = 20
 ANCHOR = 6
 # Occurrences beyond which the windows of an anchor are matched one by one.
 COMMON_ANCHOR = 4000
+# Texts are hashed together up to so many bytes: short ones cost little each, and the arrays fit the processor's cache.
+CHUNK = 1 << 18
 
 # Odd multipliers of the polynomial hashes over bytes and over words, modulo 2^64.
 BYTE_BASE, WORD_BASE = 0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F
@@ -96,23 +100,64 @@ def gram_hashes(words: np.ndarray, size: int) -> np.ndarray:
     return _ranges(words, starts, starts + size, _WORDS)
 
 
-def repeats_within(words: np.ndarray) -> np.ndarray:
-    """For each window of one document, whether its words already started further up in it."""
-    again = np.ones(max(0, len(words) - WINDOW + 1), bool)
-    if len(again):
-        again[np.unique(gram_hashes(words, WINDOW), return_index=True)[1]] = False
-    return again
-
-
-def anchors(words: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def in_chunks(texts: Iterable[bytes | None]) -> Iterator[list[bytes]]:
+    """The texts in order, as many together as make up ``CHUNK`` bytes; a NULL text is an empty one."""
+    chunk, size = [], 0
+    for text in texts:
+        chunk.append(text or b"")
+        size += len(chunk[-1])
+        if size >= CHUNK:
+            yield chunk
+            chunk, size = [], 0
+    if chunk:
+        yield chunk
+
+
+def hashed_words(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    """The hashes of all words of the texts, and where the words of each text begin, with their number at the end."""
+    joined = b"\n".join(texts)
+    starts, ends = word_places(joined)
+    begins = np.cumsum([0, *(len(text) + 1 for text in texts)])
+    return word_hashes(joined, starts, ends), np.searchsorted(starts, begins)
+
+
+def windows(words: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For each run of as many words as a window has, whether it lies within one text, and whether its words then
+    already started further up in that text."""
+    if len(words) < WINDOW:
+        return np.zeros(0, bool), np.zeros(0, bool)
+    text = np.repeat(np.arange(len(bounds) - 1, dtype=np.int32), np.diff(bounds))
+    inside = text[: 1 - WINDOW] == text[WINDOW - 1 :]
+    hashes = gram_hashes(words, WINDOW)
+    again = np.zeros(len(inside), bool)
+    ordered = np.sort(hashes)
+    twice = ordered[1:][ordered[1:] == ordered[:-1]]
+    if len(twice):
+        at = np.nonzero(inside & np.isin(hashes, twice))[0]
+        at = at[np.argsort(hashes[at], kind="stable")]
+        again[at[1:][(hashes[at[1:]] == hashes[at[:-1]]) & (text[at[1:]] == text[at[:-1]])]] = True
+    return inside, again
+
+
+def _first_least(values: np.ndarray, size: int) -> np.ndarray:
+    """Where the least value of each run of ``size`` values stands, the first one of equals."""
+    at, reach = np.arange(len(values)), 1
+    while reach < size:
+        step = min(reach, size - reach)
+        later = values[step:] < values[:-step]
+        at, values = np.where(later, at[step:], at[:-step]), np.where(later, values[step:], values[:-step])
+        reach += step
+    return at
+
+
+def anchors(words: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """(hash, first window, number of windows) of each run of windows with the same anchor. Of
-    equal grams in a window the first counts. Windows that repeat within the document are left out."""
-    again = repeats_within(words)
-    if not len(again):
+    equal grams in a window the first counts. Windows that repeat within their text are left out."""
+    inside, again = windows(words, bounds)
+    if not len(inside):
         return np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, np.int64)
     grams = gram_hashes(words, ANCHOR)
-    at = np.lib.stride_tricks.sliding_window_view(grams, WINDOW - ANCHOR + 1).argmin(axis=1) + np.arange(len(again))
-    at[again] = -1
+    at = np.where(inside & ~again, _first_least(grams, WINDOW - ANCHOR + 1), -1)
     first = np.nonzero(np.diff(at, prepend=-2))[0]
     size = np.diff(first, append=len(at))
     new = at[first] >= 0
@@ -190,36 +235,48 @@ SIZE_BITS = 4
 
 def _anchor_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        parts = []
-        for doc, version, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), encoded(batch.column(2))):
-            gram, first, size = anchors(word_hashes(text, *word_places(text)) if text else np.zeros(0, np.uint64))
-            parts.append((gram.view(np.int64), np.full(len(gram), doc), np.full(len(gram), version), first << SIZE_BITS | size - 1))
-        for k in range(0, len(parts), 500):
-            columns = [np.concatenate(x).astype(np.int64) for x in zip(*parts[k : k + 500])]
+        docs, versions = (batch.column(i).to_numpy() for i in (0, 1))
+        done = 0
+        for texts in in_chunks(encoded(batch.column(2))):
+            words, bounds = hashed_words(texts)
+            gram, first, size = anchors(words, bounds)
+            text = np.searchsorted(bounds, first, side="right") - 1
+            columns = (gram.view(np.int64), docs[done + text], versions[done + text], first - bounds[text] << SIZE_BITS | size - 1)
             yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=["gram", "__doc", "__version", "place"])
+            done += len(texts)
+
+
+def _listed(column: pa.ListArray, *fields: str) -> tuple[np.ndarray, list[np.ndarray]]:
+    """For a column of lists of structs, the row that each struct belongs to, and its fields."""
+    structs = pc.list_flatten(column)
+    return pc.list_parent_indices(column).to_numpy(), [structs.field(f).to_numpy(zero_copy_only=False) for f in fields]
 
 
 def _cut_contexts(text: str) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     """The text around each recurring anchor; windows of a common one each go under their own hash."""
 
-    def rows_of(doc: int, version: int, words: bytes, places: list[dict]) -> Iterator[tuple]:
+    def rows_of(doc: int, version: int, words: bytes, places: set[tuple]) -> Iterator[tuple]:
         starts, ends = word_places(words)
-        for gram, place, common in sorted({tuple(x.values()) for x in places}):
+        begins, stops = starts.tolist(), ends.tolist()
+        for gram, place, common in sorted(places):
             first, size = place >> SIZE_BITS, (place & (1 << SIZE_BITS) - 1) + 1
             after = first + size + WINDOW - 1
             if common:
                 hashes = gram_hashes(word_hashes(words, starts[first:after], ends[first:after]), WINDOW)
                 for i, own in enumerate(hashes.view(np.int64).tolist(), first):
-                    yield own, doc, version, i, words[starts[i] : ends[i + WINDOW - 1]]
+                    yield own, doc, version, i, words[begins[i] : stops[i + WINDOW - 1]]
             else:
-                yield gram, doc, version, first, words[starts[first] : ends[after - 1]]
+                yield gram, doc, version, first, words[begins[first] : stops[after - 1]]
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows: list[tuple] = []
-            docs, versions, places = (batch.column(name) for name in ("__doc", "__version", "__places"))
-            for doc, version, words, own in zip(docs.to_pylist(), versions.to_pylist(), encoded(batch.column(text)), places):
-                rows += rows_of(doc, version, words, own.as_py())
+            row, fields = _listed(batch.column("__places"), "gram", "place", "common")
+            places = list(zip(*(f.tolist() for f in fields)))
+            reach = np.searchsorted(row, np.arange(batch.num_rows + 1)).tolist()
+            docs, versions = (batch.column(name).to_pylist() for name in ("__doc", "__version"))
+            for i, words in enumerate(encoded(batch.column(text))):
+                rows += rows_of(docs[i], versions[i], words, set(places[reach[i] : reach[i + 1]]))
                 if len(rows) > 20_000:
                     yield _context_batch(rows)
                     rows = []
@@ -298,20 +355,19 @@ def repeated_spans(numbered: DataFrame, text: str, common: int = COMMON_ANCHOR)
     return repeats.groupBy("__doc", "__version").agg(F.collect_list(F.struct("start", "end")).alias("__spans"))
 
 
-def _kept_words(text: bytes | None, spans: list[dict] | None) -> tuple[int, list[bytes]]:
-    """(number of words, the words outside the spans and outside repeats within the text)."""
-    words = text.split() if text else []
-    runs = [(s["start"], s["end"]) for s in spans or ()]
-    if len(words) > WINDOW:
-        again = np.nonzero(np.diff(repeats_within(word_hashes(text, *word_places(text))), prepend=False, append=False))[0]
-        runs += zip(again[::2].tolist(), (again[1::2] + WINDOW - 1).tolist())
-    if not runs:
-        return len(words), words
-    keep, reach = [], 0
-    for start, end in sorted(runs):
-        keep += words[reach:start]
-        reach = max(reach, end)
-    return len(words), keep + words[reach:]
+def _without_repeats(texts: list[bytes], row: np.ndarray, start: np.ndarray, end: np.ndarray) -> Iterator[tuple[int, int, bytes]]:
+    """For each text, (number of words, number removed, the others joined by blanks): those in its spans and in repeats
+    within the text are removed. A span is the number of its text, its first word and the one after its last."""
+    words, bounds = hashed_words(texts)
+    again = np.nonzero(np.diff(windows(words, bounds)[1], prepend=False, append=False))[0]
+    # How many runs begin at each word, less those that ended before it.
+    opened = np.bincount(np.append(bounds[row] + start, again[::2]), minlength=len(words) + 1)
+    closed = np.bincount(np.append(bounds[row] + end, again[1::2] + WINDOW - 1), minlength=len(words) + 1)
+    keep = np.cumsum(opened - closed)[:-1] == 0
+    kept = np.diff(np.append(0, np.cumsum(keep))[bounds]).tolist()
+    for text, first, after, n in zip(texts, bounds[:-1].tolist(), bounds[1:].tolist(), kept):
+        stay = text.split()
+        yield after - first, after - first - n, b" ".join(stay if n == len(stay) else compress(stay, keep[first:after].tolist()))
 
 
 def remove_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
@@ -326,14 +382,15 @@ def remove_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text")
 
     def rewrite(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            totals, removed, texts = [], [], []
-            for words, found in zip(encoded(batch.column(text)), batch.column("__spans")):
-                total, kept = _kept_words(words, found.as_py())
-                totals.append(total)
-                removed.append(total - len(kept))
-                texts.append(b" ".join(kept))
+            row, spans = _listed(batch.column("__spans"), "start", "end")
+            found, done = [], 0
+            for texts in in_chunks(encoded(batch.column(text))):
+                own = slice(*np.searchsorted(row, (done, done + len(texts))))
+                found += _without_repeats(texts, row[own] - done, *(s[own] for s in spans))
+                done += len(texts)
+            totals, removed, kept = zip(*found) if found else ((), (), ())
             yield pa.RecordBatch.from_arrays(
-                [*(batch.column(2 + i) for i in range(len(names))), pa.array(totals, pa.int64()), pa.array(removed, pa.int64()), pa.array(texts, pa.binary()).cast(pa.string())],
+                [*(batch.column(2 + i) for i in range(len(names))), pa.array(totals, pa.int64()), pa.array(removed, pa.int64()), pa.array(kept, pa.binary()).cast(pa.string())],
                 names=[*names, "n_words", "n_removed", "kept"],
             )
 
