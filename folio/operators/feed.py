@@ -39,15 +39,15 @@ def first_received(events: DataFrame) -> DataFrame:
     return first.select("Event_ID", *[F.col(f"e.{c}").alias(c) for c in cols])
 
 
+def usable_address() -> Column:
+    """The trimmed address of a payment; NULL if it is empty or holds a comma."""
+    ip = F.trim(F.col("IP_Address"))
+    return F.when((ip != F.lit("")) & ~F.contains(ip, F.lit(",")), ip)
+
+
 def payment_addresses(payments: DataFrame) -> DataFrame:
     """Distinct (payment, trimmed address) pairs with a usable address."""
-    ip = F.trim(F.col("IP_Address"))
-    return (
-        payments.select("Transaction_ID", ip.alias("IP_Address"))
-        .filter(F.col("Transaction_ID").isNotNull() & F.col("IP_Address").isNotNull() & (F.col("IP_Address") != F.lit(""))
-                & ~F.contains(F.col("IP_Address"), F.lit(",")))
-        .distinct()
-    )
+    return payments.select("Transaction_ID", usable_address().alias("IP_Address")).dropna().distinct()
 
 
 def timed_events(events: DataFrame) -> DataFrame:

@@ -7,8 +7,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from folio.functions.expressions import MICROS_PER_DAY, blank, utc_date
-from folio.operators.asof import known_before
-from folio.operators.feed import canonical_status, is_status, payment_addresses
+from folio.operators.asof import frequent_values, known_before
+from folio.operators.feed import canonical_status, is_status, payment_addresses, usable_address
 from folio.operators.review import OUTCOMES
 
 # An address stays blocked for so long after a chargeback.
@@ -89,31 +89,45 @@ def earned_by_night(ledger: DataFrame, reservations: DataFrame) -> DataFrame:
         *[(F.col(o).cast("decimal(20,0)") / 100).cast("decimal(20,2)").alias(name) for o, name in (("Success", "Revenue_Confirmed"), ("Chargeback", "Revenue_At_Risk"))])
 
 
-def payment_features(bookings: DataFrame, payments: DataFrame, events: DataFrame) -> DataFrame:
-    """For each payment, how many others from its address, for its hotel and of its guest were known when it was made,
-    and how many of them had failed or been charged back by then. Its own later chargeback is the label."""
+def payment_facts(bookings: DataFrame, payments: DataFrame, events: DataFrame) -> DataFrame:
+    """One row per payment with an event time: when it was made, when the feed first told of it, of its failure and of its
+    chargeback (microseconds), and its address, hotel and guest."""
     first = lambda status: F.unix_micros(F.min(F.when(is_status("Status", status), F.col("Received_At"))))
     times = events.groupBy("Transaction_ID").agg(
         F.unix_micros(F.min("Event_Time")).alias("at"), F.unix_micros(F.min("Received_At")).alias("seen"),
         first("Failed").alias("failed"), first("Chargeback").alias("charged"))
-    ids = payments.select("Transaction_ID").dropna().distinct().join(times.filter("at IS NOT NULL"), "Transaction_ID")
-    address = payment_addresses(payments).groupBy("Transaction_ID").agg(F.min("IP_Address").alias("Address"))
-    booked = (
-        payments.select("Transaction_ID", "Booking_ID").dropna().distinct().join(bookings.select("Booking_ID", "Hotel_ID", "Customer_Name"), "Booking_ID")
-        .groupBy("Transaction_ID").agg(F.min_by(F.struct("Hotel_ID", "Customer_Name"), "Booking_ID").alias("b"))
+    # Payments without a booking are dealt by their own ID, or all of them would meet in one task.
+    no_booking = blank("Booking_ID")
+    paid = payments.filter("Transaction_ID IS NOT NULL").select(
+        "Transaction_ID", usable_address().alias("Address"), no_booking.alias("alone"), F.when(no_booking, F.col("Transaction_ID")).otherwise(F.col("Booking_ID")).alias("ref"))
+    booked = bookings.select(F.col("Booking_ID").alias("found"), "Hotel_ID", "Customer_Name")
+    return (
+        paid.join(booked, F.col("ref") == F.col("found"), "left").groupBy("Transaction_ID")
+        .agg(F.min("Address").alias("Address"), F.min_by(F.struct("Hotel_ID", "Customer_Name"), F.when(~F.col("alone"), F.col("found"))).alias("b"))
+        .join(times.filter("at IS NOT NULL"), "Transaction_ID")
+        .select(*times.columns, "Address", F.col("b.Hotel_ID").alias("Hotel"), F.col("b.Customer_Name").alias("Guest"))
     )
-    facts = ids.join(address, "Transaction_ID", "left").join(booked, "Transaction_ID", "left").select(*ids.columns, "Address", F.col("b.Hotel_ID").alias("Hotel"), F.col("b.Customer_Name").alias("Guest"))
-    found = facts
+
+
+def payment_features(facts: DataFrame) -> DataFrame:
+    """For each payment, how many others from its address, for its hotel and of its guest were known when it was made,
+    and how many of them had failed or been charged back by then. Its own later chargeback is the label.
+
+    ``facts`` are those of ``payment_facts``; they are read several times, so they should be a written table."""
     kinds = {"Payments": "seen", "Failures": "failed", "Chargebacks": "charged"}
-    for key, wanted in (("Address", tuple(kinds)), ("Hotel", ("Payments", "Chargebacks")), ("Guest", ("Payments", "Chargebacks"))):
-        names = [f"{key}_{kind}" for kind in wanted]
+    wanted = {"Address": tuple(kinds), "Hotel": ("Payments", "Chargebacks"), "Guest": ("Payments", "Chargebacks")}
+    frequent = frequent_values(facts, list(wanted))
+    own = {f"own_{kind}": F.coalesce((F.col(time) < F.col("at")).cast("int"), F.lit(0)) for kind, time in kinds.items()}
+    found = facts.select("Transaction_ID", "at", *wanted, F.col("charged").isNotNull().alias("Charged_Back"), *[c.alias(name) for name, c in own.items()])
+    for key, counted in wanted.items():
+        names = [f"{key}_{kind}" for kind in counted]
         marks = facts.select(key, F.inline(F.array(*[
-            F.struct(F.col(kinds[kind]).alias("at"), *[F.lit(int(kind == other)).cast("long").alias(f"{key}_{other}") for other in wanted]) for kind in wanted]))).filter("at IS NOT NULL")
+            F.struct(F.col(kinds[kind]).alias("at"), *[F.lit(int(kind == other)).cast("long").alias(f"{key}_{other}") for other in counted]) for kind in counted]))).filter("at IS NOT NULL")
         # The payment itself is no other payment.
-        others = {name: F.coalesce(F.col(name) - F.coalesce((F.col(kinds[kind]) < F.col("at")).cast("int"), F.lit(0)), F.lit(0)).cast("long") for name, kind in zip(names, wanted)}
-        found = known_before(found, marks, key, names).withColumns(others)
-    counts = [c for c in found.columns if "_" in c and c != "Transaction_ID"]
-    return found.select("Transaction_ID", F.timestamp_micros("at").alias("Paid_At"), *counts, F.col("charged").isNotNull().alias("Charged_Back"))
+        others = {name: F.coalesce(F.col(name) - F.col(f"own_{kind}"), F.lit(0)).cast("long") for name, kind in zip(names, counted)}
+        found = known_before(found, marks, key, names, by_day=F.col(key).isin(frequent[key])).withColumns(others).drop(key)
+    counts = [f"{key}_{kind}" for key, counted in wanted.items() for kind in counted]
+    return found.select("Transaction_ID", F.timestamp_micros("at").alias("Paid_At"), *counts, "Charged_Back")
 
 
 def one_event_each(events: DataFrame) -> DataFrame:

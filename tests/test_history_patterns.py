@@ -7,8 +7,10 @@ from itertools import combinations
 from math import log
 
 import pytest
+from pyspark.sql import functions as F
 
 from folio.operators import patterns
+from folio.operators.asof import frequent_values, known_before
 from folio.plans import reports, runs
 from folio.plans.merge import flat, latest_versions
 from folio.sources import tables as T
@@ -209,3 +211,15 @@ def test_pattern_search_keeps_one_booking_of_each_kind_without_id(spark):
     rows = [("", "H1", 1 + i % 3, 100 + i) for i in range(200)] + [("", "H1", 9, 100)] * 50 + [("", "H2", None, 5000)] * 50 + [("BK_1", "H1", 1, 100)] * 2
     kept = patterns.one_of_each_kind(spark.createDataFrame(rows, "Booking_ID string, Hotel_ID string, Nights int, Total_Amount int")).collect()
     assert len(kept) == 5 and sum(r.Booking_ID == "" for r in kept) == 3
+
+
+def test_known_before_cuts_only_frequent_keys_into_days(spark):
+    hour = 3_600_000_000
+    marks = [("busy", i * 5 * hour, 1) for i in range(40)] + [("rare", 3 * hour, 1), ("rare", 90 * hour, 1), (None, 0, 1)]
+    asks = [(n, key, at * hour) for n, (key, at) in enumerate([("busy", 0), ("busy", 77), ("busy", 300), ("rare", 3), ("rare", 91), ("rare", 400), ("new", 5), (None, 9)])]
+    asked, marked = spark.createDataFrame(asks, "n int, key string, at long"), spark.createDataFrame(marks, "key string, at long, total long")
+    frequent = frequent_values(marked.unionByName(spark.range(5000).selectExpr("concat('one', id) AS key", "id AS at", "1L AS total")), ["key"])["key"]
+    assert frequent == ["busy"] and frequent_values(marked.limit(0), ["key"]) == {"key": []}
+    want = {(n, key, at, sum(k == key and t < at for k, t, _ in marks) or None if key else None) for n, key, at in asks}
+    for by_day in (None, F.col("key").isin(frequent), F.lit(False)):
+        assert {tuple(r) for r in known_before(asked, marked, "key", ["total"], by_day=by_day).collect()} == want
