month_end_revenue_job: shuffle payments once, and of bookings only date and amount

Symptom: The month-end states shuffled all columns of the bookings though only their amounts are added up, and shuffled the payments twice, first to drop repeated rows and then to join them.
Evidence: 0.10 GB of input gave 329 MB of shuffle written and read: 150 MB for the bookings, 92 MB for the payments.
Fix: latest_versions takes the columns that its caller needs, and leaves names, nights and hotels out when only dates and amounts are wanted. Repeated payment rows are no longer dropped first: they count as often when they enter a status as when they leave it, which changes no outcome.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 913 -> 657 s, shuffle 3.42 -> 1.83 GB, spill 0.00 -> 0.00 GB, read 0.97 -> 0.87 GB, longest task 30 -> 16 s, peak JVM execution memory of a task 503 -> 503 MB; at 6 GB of input CPU 3206 -> 2652 s, shuffle 20.84 -> 11.13 GB, spill 0.00 -> 0.00 GB, read 5.83 -> 5.21 GB, longest task 48 -> 28 s, peak JVM execution memory of a task 839 -> 772 MB; with hot keys, at 1 GB of input CPU 752 -> 645 s, shuffle 3.37 -> 1.83 GB, spill 0.00 -> 0.00 GB, read 0.97 -> 0.87 GB, longest task 24 -> 16 s, peak JVM execution memory of a task 503 -> 503 MB.

@@ -34,11 +34,12 @@ def month_end_revenue(bookings: DataFrame, payments: DataFrame, events: DataFram
     )
     so_far = Window.partitionBy("Transaction_ID").orderBy("Month")
     known = latest.withColumn("last", F.max("last").over(so_far)).withColumn("rank", _rank(F.col("last.Status"))).withColumn("before", F.lag("rank").over(so_far))
-    refs = payments.filter(~blank("Booking_ID")).select("Transaction_ID", "Booking_ID").dropna().distinct()
+    # A payment listed twice counts twice wherever it enters or leaves, so whether a status has any payments stays the same.
+    refs = payments.filter(~blank("Booking_ID")).select("Transaction_ID", "Booking_ID").dropna()
     moves = [F.sum((F.col("rank") == i).cast("int") - F.coalesce((F.col("before") == i).cast("int"), F.lit(0))).alias(f"s{i}") for i in range(len(STATES))]
     # The payments that a booking has in each status after a month's changes.
     each = Window.partitionBy("Booking_ID").orderBy("Month")
-    held = known.join(refs, "Transaction_ID").groupBy("Booking_ID", "Month").agg(*moves)
+    held = refs.join(known, "Transaction_ID").groupBy("Booking_ID", "Month").agg(*moves)
     outcome = F.coalesce(*[F.when(F.sum(f"s{i}").over(each) > 0, F.lit(s)) for i, s in enumerate(STATES)])
     changes = held.select("Booking_ID", "Month", outcome.alias("Outcome")).withColumn("left", F.lag("Outcome").over(each)).filter("NOT Outcome <=> left")
     amount = F.coalesce("Total_Amount", F.lit(0))

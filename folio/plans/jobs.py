@@ -103,7 +103,7 @@ def settled_bookings_job(spark: SparkSession, raw: DataFrame, payments: DataFram
 def month_end_revenue_job(spark: SparkSession, raw: DataFrame, payments: DataFrame, events: DataFrame, out_dir: str) -> DataFrame:
     """Publish revenue by outcome as it was known at each month's end. Months before the last one published are
     closed: they stay as they are, whatever changes later in any table."""
-    bookings = flat(latest_versions(raw))
+    bookings = flat(latest_versions(raw, columns=("Total_Amount",)))
     months = month_end_revenue(bookings, payments, events)
     before = read_release(spark, out_dir).get("months")
     if before is not None:

@@ -2,6 +2,7 @@
 over the same rows."""
 
 import datetime as dt
+import re
 from collections import defaultdict
 from itertools import combinations
 from math import log
@@ -11,6 +12,7 @@ from pyspark.sql import functions as F
 
 from folio.operators import patterns
 from folio.operators.asof import frequent_values, known_before
+from folio.operators.history import month_end_revenue
 from folio.plans import reports, runs
 from folio.plans.merge import flat, latest_versions
 from folio.sources import tables as T
@@ -65,6 +67,27 @@ def test_month_end_revenue(spark, tables):
         assert {(r.Month, r.Outcome): (r.Bookings, r.Revenue) for r in runs.month_end_revenue_job(spark, tables.base).collect()} == want
 
 
+def test_month_ends_shuffle_payments_once_and_count_repeats_once(spark):
+    # Made-up tables: payment T1 is charged back in February; T2 succeeds, for the same booking and another.
+    at = dt.datetime
+    events = spark.createDataFrame([
+        (1, "T1", "Success", at(2025, 1, 5), at(2025, 1, 5)), (2, "T1", "chargeback ", at(2025, 2, 5), at(2025, 2, 6)), (3, "T2", "Success", at(2025, 2, 7), at(2025, 2, 7)),
+        (4, None, "Success", at(2025, 1, 5), at(2025, 1, 5))], "Event_ID long, Transaction_ID string, Status string, Event_Time timestamp, Received_At timestamp")
+    rows = [("T1", "BK_1"), ("T2", "BK_1"), ("T2", "BK_2"), (None, "BK_2"), ("T2", None), ("T2", "")]
+    bookings = spark.createDataFrame([("BK_1", 10), ("BK_2", None)], "Booking_ID string, Total_Amount int").withColumn("Total_Amount", F.col("Total_Amount").cast("decimal(10,2)"))
+    want = {(dt.date(2025, 1, 1), "Success", 1, 10), (dt.date(2025, 2, 1), "Chargeback", 1, 10), (dt.date(2025, 2, 1), "Success", 1, 0)}
+    for payments in (rows, rows * 3 + rows[:1]):
+        months = month_end_revenue(bookings, spark.createDataFrame(payments, "Transaction_ID string, Booking_ID string"), events)
+        assert {tuple(r) for r in months.collect()} == want
+    assert not re.search(r"hashpartitioning\(Transaction_ID#\d+, Booking_ID", months._jdf.queryExecution().executedPlan().toString())
+
+
+def test_amounts_of_latest_versions_need_no_texts(spark, tables):
+    amounts = flat(latest_versions(T.bookings_raw(spark, tables.base), columns=("Total_Amount",)))
+    assert {r.Booking_ID: (r.Total_Amount, r.Versions) for r in amounts.collect()} == {b: (r.Total_Amount, r.Versions) for b, r in tables.bookings.items()}
+    assert "Customer_Name" not in amounts._jdf.queryExecution().executedPlan().toString()
+
+
 def test_payment_features(spark, tables):
     facts = {}
     for e in tables.events:
