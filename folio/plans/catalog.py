chargeback_forecast: shuffle payments once less, and of bookings only date and amount

Symptom: The forecast shuffled all columns of the bookings for the sake of their amounts, and shuffled the payments an extra time to drop repeated rows.
Evidence: 0.10 GB of input gave 291 MB of shuffle written and 310 MB read: 150 MB for the bookings, 46 MB for dropping repeats.
Fix: It asks latest_versions for amounts only. Repeated payment rows stay, as they don't change the greatest amount of a payment. The nightly export of the forecast does the same.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 729 -> 622 s, shuffle 3.01 -> 1.41 GB, spill 0.00 -> 0.00 GB, read 0.91 -> 0.80 GB, longest task 26 -> 16 s, peak JVM execution memory of a task 843 -> 843 MB; at 6 GB of input CPU 3580 -> 2279 s, shuffle 18.33 -> 8.57 GB, spill 0.00 -> 0.00 GB, read 5.45 -> 4.83 GB, longest task 58 -> 34 s, peak JVM execution memory of a task 1511 -> 1511 MB; with hot keys, at 1 GB of input CPU 836 -> 597 s, shuffle 2.95 -> 1.41 GB, spill 0.00 -> 0.00 GB, read 0.90 -> 0.80 GB, longest task 32 -> 16 s, peak JVM execution memory of a task 843 -> 843 MB.

@@ -103,7 +103,7 @@ REPORTS = {
     "chargeback_risk_model": lambda s: chargeback_risk(s.view),
     "chargeback_pattern_search": lambda s: patterns.chargeback_patterns(enrich(patterns.one_of_each_kind(s.bookings), s.hotels, s.payments)),
     "chargeback_outbreaks": lambda s: patterns.chargeback_outbreaks(s.view),
-    "chargeback_forecast": lambda s: patterns.chargeback_forecast(flat(latest_versions(s.raw)), s.payments, s.events),
+    "chargeback_forecast": lambda s: patterns.chargeback_forecast(flat(latest_versions(s.raw, columns=("Total_Amount",))), s.payments, s.events),
     "surname_repairs": lambda s: surname_repairs(s.bookings),
     "booking_issues": lambda s: quality.booking_issues(s.raw),
     "payment_issues": lambda s: quality.payment_issues(s.payments, s.raw),

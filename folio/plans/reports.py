@@ -390,5 +390,5 @@ def chargeback_outbreaks(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def chargeback_forecast(spark: SparkSession, base_dir: str) -> DataFrame:
-    bookings = flat(latest_versions(T.bookings_raw(spark, base_dir)))
+    bookings = flat(latest_versions(T.bookings_raw(spark, base_dir), columns=("Total_Amount",)))
     return patterns.chargeback_forecast(bookings, T.transactions_raw(spark, base_dir), T.payment_events(spark, base_dir))

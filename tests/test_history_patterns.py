@@ -229,6 +229,16 @@ def test_forecast(spark, tables):
     assert got == {month: [pytest.approx(x) for x in row] for month, row in want.items()}
 
 
+def test_forecast_shuffles_payments_once_without_texts_of_bookings(spark, tables):
+    forecast = reports.chargeback_forecast(spark, tables.base)
+    plan = forecast._jdf.queryExecution().executedPlan().toString()
+    assert "Customer_Name" not in plan and not re.search(r"hashpartitioning\(Transaction_ID#\d+, Booking_ID", plan)
+    # Payments listed twice have the same losses.
+    bookings, payments = flat(latest_versions(T.bookings_raw(spark, tables.base))), T.transactions_raw(spark, tables.base)
+    twice = patterns.chargeback_forecast(bookings, payments.unionByName(payments), T.payment_events(spark, tables.base))
+    assert {r.Month: pytest.approx(tuple(r)[1:]) for r in forecast.collect()} == {r.Month: tuple(r)[1:] for r in twice.collect()}
+
+
 def test_pattern_search_keeps_one_booking_of_each_kind_without_id(spark):
     # Made-up bookings: 300 without an ID are of 3 kinds, and two share an ID.
     rows = [("", "H1", 1 + i % 3, 100 + i) for i in range(200)] + [("", "H1", 9, 100)] * 50 + [("", "H2", None, 5000)] * 50 + [("BK_1", "H1", 1, 100)] * 2
